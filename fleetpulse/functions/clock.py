@@ -46,14 +46,22 @@ def lenient_clock_seconds(text: Column) -> Column:
     return F.when(text.rlike(LENIENT_CLOCK_PATTERN), _hms_seconds(text))
 
 
+def _two_digits(n: Column) -> Column:
+    """At least two digits: zero-padded below 10, unchanged above 99."""
+    text = n.cast("string")
+    return F.when(n < 10, F.concat(F.lit("0"), text)).otherwise(text)
+
+
 def clock_label(seconds: Column) -> Column:
-    """Seconds as ``HH:MM:SS``, each part at least two digits, hours unwrapped."""
-    return F.format_string(
-        "%02d:%02d:%02d",
-        F.floor(seconds / 3600),
-        F.floor(F.pmod(seconds, F.lit(3600)) / 60),
-        F.pmod(seconds, F.lit(60)),
-    )
+    """Seconds as ``HH:MM:SS``, each part at least two digits, hours unwrapped.
+
+    Built from integer arithmetic and string concatenation, which stay in
+    generated code (``format_string`` would call a formatter per row).
+    """
+    hours = F.floor(seconds / 3600)
+    minutes = F.floor(F.pmod(seconds, F.lit(3600)) / 60)
+    secs = F.pmod(seconds, F.lit(60))
+    return F.concat_ws(":", _two_digits(hours), _two_digits(minutes), _two_digits(secs))
 
 
 def wrapped_clock_label(seconds: Column) -> Column:

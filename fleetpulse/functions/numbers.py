@@ -12,22 +12,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# White space trimmed around a measure: space, tab, line feed, vertical tab,
-# form feed, carriage return.
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
-
-# Decimal number: sign, digits with optional fraction or a bare fraction,
-# optional exponent. Anchored on the whole text.
-NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Decimal number with optional white space (space, tab, line feed, vertical
+# tab, form feed, carriage return) around it: sign, digits with optional
+# fraction or a bare fraction, optional exponent. Anchored on the whole text.
+NUMBER_PATTERN = (
+    r"\A[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*\z"
+)
 
 _INF = float("inf")
 
 
 def parse_number(text: Column) -> Column:
-    """Text to a finite double, or NULL when the text is not a number."""
-    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
-    value = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    """Text to a finite double, or NULL when the text is not a number.
+
+    The pattern decides what is a number; Spark's cast (which trims white
+    space) gives the nearest double; overflow to infinity gives NULL.
+    """
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
+
+
+def measure_value(column: Column, data_type) -> Column:
+    """A measure as a finite double whether it arrives as text or as a number."""
+    if isinstance(data_type, T.StringType):
+        return parse_number(column)
+    value = column.cast("double")
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 

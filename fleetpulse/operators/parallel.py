@@ -1,0 +1,23 @@
+"""Keeping CPU-heavy stages spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+
+    Large inputs arrive in many file splits and pass through untouched. A
+    small or unsplittable input (one Parquet row group, one server list that
+    expands into a large grid) would otherwise run its CPU-heavy expressions
+    in a single task. The default is the cluster's default parallelism. An
+    explicit partition count is not coalesced away by adaptive execution.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

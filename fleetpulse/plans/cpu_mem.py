@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.alerts import CPU_MEM_RULE, AlertRule, classify
 from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
-from fleetpulse.functions.numbers import parse_number, round_half_up, to_float32
+from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
+from fleetpulse.operators.parallel import spread
 from fleetpulse.session import materialize
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, window_grid
 from fleetpulse.sources.landed import scan_cpu_data, scan_mem_data
@@ -42,7 +43,7 @@ def rounded_side(raw: DataFrame, measure: str) -> DataFrame:
     float, rounded half up to 2 decimals and kept as a float. Rows with a
     NULL clock or id can never pair and are dropped here.
     """
-    value = F.round(to_float32(parse_number(F.col(measure))), 2)
+    value = F.round(to_float32(measure_value(F.col(measure), raw.schema[measure].dataType)), 2)
     return raw.select(
         strict_clock_seconds(F.col("ts")).alias("t"),
         F.col("server_id"),
@@ -104,7 +105,9 @@ def window_cells(
     servers = keys.groupBy("server_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     first_t = servers.select(F.min("lo")).scalar()
     last_t = servers.select(F.max("hi")).scalar()
-    grid = window_grid(servers, first_t, last_t, slide)
+    # The server list is tiny next to the grid it expands into; spread it so
+    # the expansion, join and labelling run in parallel.
+    grid = window_grid(spread(servers), first_t, last_t, slide)
     cells = grid.join(windowed, ["server_id", "window_start_sec"], "left")
     return cells.select(
         "server_id",

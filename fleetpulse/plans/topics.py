@@ -19,6 +19,7 @@ from fleetpulse.functions.messages import (
     reject_reason,
     value_text,
 )
+from fleetpulse.operators.parallel import spread
 from fleetpulse.operators.runs import blocked_gaps
 from fleetpulse.sources.families import FAMILIES, MEASURES
 from fleetpulse.sources.tables import read_table
@@ -29,13 +30,13 @@ DECODED_COLUMNS = ("topic", "partition", "offset", "timestamp", "ts", "server_id
 
 
 def checked_messages(log: DataFrame, topics: tuple[str, ...] = METRIC_TOPICS) -> DataFrame:
-    """Messages of ``topics`` with their parsed payload and reject reason."""
-    msgs = log.where(F.col("topic").isin(*topics))
+    """Messages of ``topics`` with their parsed payload ``_p`` and reject ``reason``."""
+    msgs = spread(log.where(F.col("topic").isin(*topics)))
     parsed = msgs.withColumn("_p", parse_payload(F.col("value")))
     return parsed.withColumn("reason", reject_reason(F.col("topic"), F.col("value"), F.col("_p")))
 
 
-def decoded_columns(checked: DataFrame) -> list:
+def decoded_columns() -> list:
     """Typed columns of a checked message: the topic's own measures, others NULL."""
     cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp")]
     cols.append(payload_text(F.col("_p.ts")).alias("ts"))
@@ -46,18 +47,27 @@ def decoded_columns(checked: DataFrame) -> list:
     return cols
 
 
+def classified_messages(log: DataFrame, topics: tuple[str, ...] = METRIC_TOPICS) -> DataFrame:
+    """Every message of ``topics`` decoded once: typed columns, raw text and ``reason``.
+
+    The row is produced by a generator (``inline``), which filters cannot be
+    pushed through, so a later split into valid rows and rejects does not
+    re-parse the payload or move the parsing ahead of the repartition.
+    """
+    checked = checked_messages(log, topics)
+    row = F.struct(*decoded_columns(), value_text(F.col("value")).alias("value"), F.col("reason"))
+    return checked.select(F.inline(F.array(row)))
+
+
 def decode_messages(log: DataFrame, topics: tuple[str, ...] = METRIC_TOPICS) -> DataFrame:
     """One typed row per valid message on the metric topics."""
-    checked = checked_messages(log, topics)
-    return checked.where(F.col("reason").isNull()).select(*decoded_columns(checked))
+    return classified_messages(log, topics).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def quarantine_messages(log: DataFrame, topics: tuple[str, ...] = METRIC_TOPICS) -> DataFrame:
     """Every message of the metric topics that cannot be landed, with the reason."""
-    checked = checked_messages(log, topics)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", value_text(F.col("value")).alias("value"), "reason"
-    )
+    rows = classified_messages(log, topics).where(F.col("reason").isNotNull())
+    return rows.select("topic", "partition", "offset", "value", "reason")
 
 
 def topic_message_counts(log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import lenient_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
-from fleetpulse.functions.numbers import parse_number
+from fleetpulse.functions.numbers import measure_value
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
 from fleetpulse.sources.families import FAMILIES, FAMILY_BY_NAME, Family
 from fleetpulse.sources.tables import read_table
@@ -35,7 +35,7 @@ def clean_family(raw: DataFrame, family: Family) -> DataFrame:
         F.col("ts"),
         normalize_server_id(F.col("server_id")).alias("server_id"),
         lenient_clock_seconds(F.col("ts")).alias("t"),
-        *[parse_number(F.col(m)).alias(m) for m in family.measures],
+        *[measure_value(F.col(m), raw.schema[m].dataType).alias(m) for m in family.measures],
     ).where(F.col("server_id").isNotNull())
 
 
