@@ -280,3 +280,64 @@ def scan_cpu_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_mem_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_mem_data(read_table(spark, data_dir, "mem_data"))
+
+
+# Reference SQL (DuckDB dialect) for the report over tables named cpu_data and
+# mem_data, pairing rows explicitly and joining them to the grid by range.
+# Rounding goes through the shortest decimal text of each double.
+CPU_MEM_ALERTS_SQL = r"""
+WITH side AS (
+  SELECT 'cpu' AS family, ts, server_id, cpu_pct AS x FROM cpu_data
+  UNION ALL
+  SELECT 'mem', ts, server_id, mem_pct FROM mem_data
+),
+typed AS (
+  SELECT family, server_id,
+         CASE WHEN regexp_full_match(ts, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN CAST(substr(ts, 1, 2) AS BIGINT) * 3600 + CAST(substr(ts, 4, 2) AS BIGINT) * 60
+                 + CAST(substr(ts, 7, 2) AS BIGINT) END AS t,
+         CASE WHEN regexp_full_match(x, '[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*')
+              THEN TRY_CAST(trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS d
+  FROM side
+),
+f32 AS (
+  SELECT family, server_id, t,
+         CASE WHEN isfinite(CAST(d AS FLOAT)) THEN CAST(CAST(d AS FLOAT) AS DOUBLE) END AS e
+  FROM typed WHERE t IS NOT NULL AND server_id IS NOT NULL AND (d IS NULL OR isfinite(d))
+),
+r AS (
+  SELECT family, server_id, t,
+         CAST(CAST(round(TRY_CAST(CAST(e AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS FLOAT) AS v
+  FROM f32
+),
+pairs AS (
+  SELECT c.t, c.server_id, CAST(c.v AS DOUBLE) AS cpu, CAST(m.v AS DOUBLE) AS mem
+  FROM (SELECT * FROM r WHERE family = 'cpu') c
+  JOIN (SELECT * FROM r WHERE family = 'mem') m ON c.t = m.t AND c.server_id = m.server_id
+),
+bounds AS (SELECT (min(t) // 10) * 10 AS lo, max(t) AS hi FROM pairs),
+grid AS (
+  SELECT s.server_id, g.s
+  FROM (SELECT DISTINCT server_id FROM pairs) s, bounds,
+       LATERAL (SELECT unnest(range(bounds.lo, bounds.hi + 1, 10)) AS s) g
+),
+agg AS (
+  SELECT g.server_id, g.s, avg(p.cpu) AS ac, avg(p.mem) AS am
+  FROM grid g LEFT JOIN pairs p ON p.server_id = g.server_id AND p.t >= g.s AND p.t < g.s + 30
+  GROUP BY g.server_id, g.s
+),
+rounded AS (
+  SELECT server_id, s,
+         CAST(round(TRY_CAST(CAST(ac AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_cpu,
+         CAST(round(TRY_CAST(CAST(am AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_mem
+  FROM agg
+)
+SELECT server_id,
+       strftime(TIMESTAMP '1970-01-01' + to_seconds(s % 86400), '%H:%M:%S') AS window_start,
+       strftime(TIMESTAMP '1970-01-01' + to_seconds((s + 30) % 86400), '%H:%M:%S') AS window_end,
+       avg_cpu, avg_mem,
+       CASE WHEN avg_cpu > 81.73 AND avg_mem > 78.31 THEN 'High CPU + Memory stress'
+            WHEN avg_cpu > 81.73 AND avg_mem <= 78.31 THEN 'CPU spike suspected'
+            WHEN avg_mem > 78.31 AND avg_cpu <= 81.73 THEN 'Memory saturation suspected' END AS alert
+FROM rounded
+"""

@@ -105,3 +105,57 @@ def scan_net_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_disk_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_disk_data(read_table(spark, data_dir, "disk_data"))
+
+
+# Reference SQL (DuckDB dialect) for the uncapped report over tables named
+# net_data and disk_data. Rounding goes through the shortest decimal text of
+# each double, as the report does.
+NET_DISK_ALERTS_UNCAPPED_SQL = r"""
+WITH fam AS (
+  SELECT 'net' AS family, ts, server_id, net_in AS a, net_out AS b FROM net_data
+  UNION ALL
+  SELECT 'disk', ts, server_id, disk_io, NULL FROM disk_data
+),
+clean AS (
+  SELECT family,
+         lower(regexp_replace(server_id, '[ \t\n\x0B\f\r]', '', 'g')) AS server_id,
+         CASE WHEN regexp_full_match(ts, '[0-9]+:[0-9]+:[0-9]+')
+              THEN CAST(split_part(ts, ':', 1) AS BIGINT) * 3600
+                 + CAST(split_part(ts, ':', 2) AS BIGINT) * 60
+                 + CAST(split_part(ts, ':', 3) AS BIGINT) END AS t,
+         CASE WHEN regexp_full_match(a, '[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*')
+              THEN TRY_CAST(trim(a, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS v
+  FROM fam WHERE server_id IS NOT NULL
+),
+win AS (
+  SELECT family, server_id, w AS s, CASE WHEN isfinite(v) THEN v END AS v
+  FROM clean, unnest([(t // 10) * 10, (t // 10) * 10 - 10, (t // 10) * 10 - 20]) AS u(w)
+  WHERE t IS NOT NULL
+),
+agg AS (
+  SELECT server_id, s,
+         max(v) FILTER (WHERE family = 'net') AS mn,
+         max(v) FILTER (WHERE family = 'disk') AS md,
+         count(*) FILTER (WHERE family = 'net') AS cn,
+         count(*) FILTER (WHERE family = 'disk') AS cd
+  FROM win GROUP BY server_id, s
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY server_id ORDER BY s) AS rn
+  FROM agg WHERE cn > 0 AND cd > 0
+),
+lab AS (
+  SELECT server_id, s, mn, md,
+         CASE WHEN mn > 5534.73 AND md > 1737.83 THEN 'Network flood + Disk thrash suspected'
+              WHEN mn > 5534.73 AND md <= 1737.83 THEN 'Possible DDoS'
+              WHEN md > 1737.83 AND mn <= 5534.73 THEN 'Disk thrash suspected' END AS alert
+  FROM ranked WHERE rn > 2
+)
+SELECT server_id,
+       lpad(CAST(s // 3600 AS VARCHAR), 2, '0') || ':' || lpad(CAST((s % 3600) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(s % 60 AS VARCHAR), 2, '0') AS window_start,
+       lpad(CAST((s + 30) // 3600 AS VARCHAR), 2, '0') || ':' || lpad(CAST(((s + 30) % 3600) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST((s + 30) % 60 AS VARCHAR), 2, '0') AS window_end,
+       coalesce(CAST(round(TRY_CAST(CAST(mn AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE), round(mn, 2)) AS max_net_in,
+       coalesce(CAST(round(TRY_CAST(CAST(md AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE), round(md, 2)) AS max_disk_io,
+       alert
+FROM lab
+"""

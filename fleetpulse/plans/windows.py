@@ -177,3 +177,26 @@ def unmatched_net_disk_windows_from(spark: SparkSession, data_dir: str) -> DataF
 def all_metric_window_stats_from(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {f.name: read_table(spark, data_dir, f.table) for f in FAMILIES}
     return all_metric_window_stats(tables)
+
+
+def approx_net_in_quantiles_hourly(net_raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Fleet-wide sketch quantiles (50th, 95th, 99th) of inbound rate per clock hour.
+
+    Uses the strict clock; server ids play no part. ``percentile_approx``
+    merges per-partition sketches, so an hour is never gathered in one task.
+    """
+    from fleetpulse.functions.clock import strict_clock_seconds
+
+    rows = net_raw.select(
+        strict_clock_seconds(F.col("ts")).alias("t"),
+        measure_value(F.col("net_in"), net_raw.schema["net_in"].dataType).alias("net_in"),
+    ).where(F.col("t").isNotNull() & F.col("net_in").isNotNull())
+    agg = rows.groupBy(F.floor(F.col("t") / 3600).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("net_in", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+    )
+    return agg.select("hour", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
+
+
+def approx_net_in_quantiles_hourly_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_net_in_quantiles_hourly(read_table(spark, data_dir, "net_data"))
