@@ -44,7 +44,7 @@ def rounded_side(raw: DataFrame, measure: str) -> DataFrame:
     NULL clock or id can never pair and are dropped here.
     """
     value = F.round(to_float32(measure_value(F.col(measure), raw.schema[measure].dataType)), 2)
-    return raw.select(
+    return spread(raw).select(
         strict_clock_seconds(F.col("ts")).alias("t"),
         F.col("server_id"),
         value.alias(measure),
