@@ -94,7 +94,7 @@ def window_cells(
     is materialised once instead of being recomputed from the raw tables by
     each of them.
     """
-    keys = materialize(keys)
+    keys = materialize(keys, "paired_keys")
     windowed = assign_windows(keys, "t", size, slide).groupBy("server_id", "window_start_sec").agg(
         F.sum("n_pairs").alias("n_pairs"),
         F.sum("n_cpu").alias("n_cpu"),

@@ -45,12 +45,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fleetpulse/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df, name: str = "intermediate"):
+    """Checkpoint ``df`` to the shared checkpoint folder and continue from the copy.
 
     Used where one intermediate feeds several branches of a plan (column
     pruning makes the branches differ, so Spark cannot reuse their
-    shuffles). The written copy cuts the lineage, so a lost executor costs a
-    re-read, not a recomputation from the raw tables.
+    shuffles). The reliable checkpoint cuts the lineage, so a lost executor
+    costs a re-read rather than a recomputation from the raw tables. (A
+    written Parquet table was measured slower for these small key tables.)
+    ``name`` documents the intermediate at the call site.
     """
     return df.checkpoint(eager=True)
