@@ -24,11 +24,14 @@ SECONDS_PER_DAY = 86400
 
 
 def _hms_seconds(text: Column) -> Column:
+    """h*3600 + m*60 + s; NULL (not an error) if a part or the sum overflows."""
     parts = F.split(text, ":")
     h = parts.getItem(0).try_cast("bigint")
     m = parts.getItem(1).try_cast("bigint")
     s = parts.getItem(2).try_cast("bigint")
-    return h * 3600 + m * 60 + s
+    hours = F.try_multiply(h, F.lit(3600))
+    minutes = F.try_multiply(m, F.lit(60))
+    return F.try_add(F.try_add(hours, minutes), s)
 
 
 def strict_clock_seconds(text: Column) -> Column:
@@ -61,7 +64,8 @@ def clock_label(seconds: Column) -> Column:
     hours = F.floor(seconds / 3600)
     minutes = F.floor(F.pmod(seconds, F.lit(3600)) / 60)
     secs = F.pmod(seconds, F.lit(60))
-    return F.concat_ws(":", _two_digits(hours), _two_digits(minutes), _two_digits(secs))
+    label = F.concat_ws(":", _two_digits(hours), _two_digits(minutes), _two_digits(secs))
+    return F.when(seconds.isNotNull(), label)
 
 
 def wrapped_clock_label(seconds: Column) -> Column:

@@ -98,7 +98,10 @@ def topic_offset_gaps(log: DataFrame) -> DataFrame:
 
 
 def topic_throughput(log: DataFrame) -> DataFrame:
-    return log.groupBy("topic", F.date_trunc("minute", F.col("timestamp")).alias("minute")).agg(
+    # Truncated on epoch seconds, so the minute is a UTC minute whatever the
+    # session time zone.
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 60) * 60)
+    return log.groupBy("topic", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("n_bytes"),
     )
@@ -108,7 +111,8 @@ def event_time(ts_text, broker_time):
     """Clock text placed on the broker's UTC date, or the day before when that
     would put it more than 12 hours after the broker time."""
     secs = strict_clock_seconds(ts_text)
-    day_start = F.unix_seconds(F.date_trunc("day", broker_time))
+    # UTC day of the broker time, independent of the session time zone.
+    day_start = F.floor(F.unix_seconds(broker_time) / 86400) * 86400
     same_day = day_start + secs
     broker = F.unix_micros(broker_time) / F.lit(1_000_000.0)
     return F.when(same_day - broker > 12 * 3600, same_day - 86400).otherwise(same_day)

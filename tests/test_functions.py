@@ -80,3 +80,13 @@ def test_classify_needs_both_signals(spark):
     got = [r[0] for r in df.select(classify(F.col("a"), F.col("b"), CPU_MEM_RULE)).collect()]
     assert got == ["High CPU + Memory stress", "CPU spike suspected", "Memory saturation suspected", None, None]
     assert not math.isnan(81.73)
+
+
+def test_labels_of_null_are_null(spark):
+    assert _one(spark, clock_label, None, "bigint") is None
+    assert _one(spark, wrapped_clock_label, None, "bigint") is None
+
+
+def test_lenient_clock_overflow_is_null_not_an_error(spark):
+    assert _one(spark, lenient_clock_seconds, "99999999999999999:0:0") is None
+    assert _one(spark, lenient_clock_seconds, "999999999999999999999:0:0") is None
