@@ -14,6 +14,7 @@ from fleetpulse.functions.clock import clock_label, lenient_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import parse_number
 from fleetpulse.operators.runs import consecutive_gaps
+from fleetpulse.plans import sql_rules as sql
 from fleetpulse.plans.samples import usable_samples
 from fleetpulse.plans.topics import checked_messages
 from fleetpulse.plans.windows import clean_family
@@ -215,3 +216,92 @@ def ingest_reconciliation_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_baseline_anomalies_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_baseline_anomalies(read_table(spark, data_dir, "cpu_data"))
+
+
+# Reference SQL (DuckDB dialect) over tables named as in a data folder.
+_FAMILY_ROWS = """
+  SELECT 'cpu' AS family, ts, server_id FROM cpu_data UNION ALL
+  SELECT 'mem', ts, server_id FROM mem_data UNION ALL
+  SELECT 'net', ts, server_id FROM net_data UNION ALL
+  SELECT 'disk', ts, server_id FROM disk_data
+"""
+
+SERVER_ID_VARIANTS_SQL = f"""
+WITH ids AS ({_FAMILY_ROWS})
+SELECT {sql.normalized('server_id')} AS server_id,
+       count(DISTINCT server_id) AS n_spellings,
+       count(*) AS n_rows
+FROM ids WHERE server_id IS NOT NULL
+GROUP BY 1
+"""
+
+PARSE_CLOCK_TEXT_SQL = f"""
+WITH texts AS (SELECT ts FROM net_data UNION ALL SELECT ts FROM disk_data),
+per AS (SELECT ts, count(*) AS n_rows FROM texts GROUP BY ts)
+SELECT ts,
+       {sql.lenient_seconds('ts')} IS NOT NULL AS valid,
+       {sql.lenient_seconds('ts')} AS seconds,
+       {sql.label(sql.lenient_seconds('ts'))} AS label,
+       n_rows
+FROM per
+"""
+
+LANDED_ROW_COUNTS_SQL = """
+SELECT 'server_samples' AS table_name, (SELECT count(*) FROM server_samples) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM server_samples)) AS n_distinct,
+       (SELECT count(*) FROM server_samples WHERE ts IS NULL) AS n_null_ts,
+       (SELECT count(*) FROM server_samples WHERE server_id IS NULL) AS n_null_server
+UNION ALL
+SELECT 'topic_log', (SELECT count(*) FROM topic_log),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM topic_log)), NULL, NULL
+UNION ALL
+SELECT 'cpu_data', (SELECT count(*) FROM cpu_data), (SELECT count(*) FROM (SELECT DISTINCT * FROM cpu_data)),
+       (SELECT count(*) FROM cpu_data WHERE ts IS NULL), (SELECT count(*) FROM cpu_data WHERE server_id IS NULL)
+UNION ALL
+SELECT 'mem_data', (SELECT count(*) FROM mem_data), (SELECT count(*) FROM (SELECT DISTINCT * FROM mem_data)),
+       (SELECT count(*) FROM mem_data WHERE ts IS NULL), (SELECT count(*) FROM mem_data WHERE server_id IS NULL)
+UNION ALL
+SELECT 'net_data', (SELECT count(*) FROM net_data), (SELECT count(*) FROM (SELECT DISTINCT * FROM net_data)),
+       (SELECT count(*) FROM net_data WHERE ts IS NULL), (SELECT count(*) FROM net_data WHERE server_id IS NULL)
+UNION ALL
+SELECT 'disk_data', (SELECT count(*) FROM disk_data), (SELECT count(*) FROM (SELECT DISTINCT * FROM disk_data)),
+       (SELECT count(*) FROM disk_data WHERE ts IS NULL), (SELECT count(*) FROM disk_data WHERE server_id IS NULL)
+"""
+
+DUPLICATE_SAMPLE_KEYS_SQL = """
+WITH per_row AS (
+  SELECT 'cpu' AS family, ts, server_id, count(*) AS c FROM cpu_data
+  WHERE ts IS NOT NULL AND server_id IS NOT NULL GROUP BY ts, server_id, cpu_pct
+  UNION ALL
+  SELECT 'mem', ts, server_id, count(*) FROM mem_data
+  WHERE ts IS NOT NULL AND server_id IS NOT NULL GROUP BY ts, server_id, mem_pct
+  UNION ALL
+  SELECT 'net', ts, server_id, count(*) FROM net_data
+  WHERE ts IS NOT NULL AND server_id IS NOT NULL GROUP BY ts, server_id, net_in, net_out
+  UNION ALL
+  SELECT 'disk', ts, server_id, count(*) FROM disk_data
+  WHERE ts IS NOT NULL AND server_id IS NOT NULL GROUP BY ts, server_id, disk_io
+)
+SELECT family, ts, server_id, sum(c) AS n_rows, count(*) AS n_distinct
+FROM per_row GROUP BY family, ts, server_id HAVING sum(c) >= 2
+"""
+
+SAMPLE_GAPS_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('ts')} AS t
+  FROM cpu_data WHERE server_id IS NOT NULL AND {sql.lenient_seconds('ts')} IS NOT NULL
+),
+nxt AS (SELECT server_id, t, lead(t) OVER (PARTITION BY server_id ORDER BY t) AS t2 FROM times)
+SELECT server_id, t AS gap_from, t2 AS gap_to, t2 - t AS gap_sec FROM nxt WHERE t2 - t > 30
+"""
+
+SERVER_ACTIVITY_SQL = f"""
+WITH rows AS ({_FAMILY_ROWS}),
+clean AS (
+  SELECT family, {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('ts')} AS t
+  FROM rows WHERE server_id IS NOT NULL
+)
+SELECT server_id, family, count(*) AS n_rows, count(*) FILTER (WHERE t IS NULL) AS n_bad_clock,
+       min(t) AS first_sec, max(t) AS last_sec
+FROM clean GROUP BY server_id, family
+"""

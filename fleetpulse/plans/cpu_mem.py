@@ -28,6 +28,7 @@ from fleetpulse.functions.alerts import CPU_MEM_RULE, AlertRule, classify
 from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
 from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
 from fleetpulse.operators.parallel import spread
+from fleetpulse.plans import sql_rules as sql
 from fleetpulse.session import materialize
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, window_grid
 from fleetpulse.sources.landed import scan_cpu_data, scan_mem_data
@@ -341,3 +342,60 @@ SELECT server_id,
             WHEN avg_mem > 78.31 AND avg_cpu <= 81.73 THEN 'Memory saturation suspected' END AS alert
 FROM rounded
 """
+
+_TYPED_SIDES = f"""
+typed AS (
+  SELECT 'cpu' AS family, {sql.strict_seconds('ts')} AS t, server_id FROM cpu_data
+  UNION ALL
+  SELECT 'mem', {sql.strict_seconds('ts')}, server_id FROM mem_data
+),
+keys AS (
+  SELECT t, server_id, count(*) FILTER (WHERE family = 'cpu') AS c, count(*) FILTER (WHERE family = 'mem') AS m
+  FROM typed WHERE t IS NOT NULL AND server_id IS NOT NULL GROUP BY t, server_id
+)
+"""
+
+UNMATCHED_CPU_MEM_SQL = f"""
+WITH {_TYPED_SIDES}
+SELECT CASE WHEN m = 0 THEN 'cpu' ELSE 'mem' END AS family, {sql.wrapped_label('t')} AS ts, server_id,
+       CASE WHEN m = 0 THEN c ELSE m END AS n_rows
+FROM keys WHERE c = 0 OR m = 0
+"""
+
+CPU_MEM_TIME_BOUNDS_SQL = f"""
+WITH {_TYPED_SIDES}
+SELECT {sql.wrapped_label('min(t)')} AS min_ts, {sql.wrapped_label('max(t)')} AS max_ts,
+       coalesce(sum(c * m), 0) AS n_pairs, count(DISTINCT server_id) AS n_servers
+FROM keys WHERE c > 0 AND m > 0
+"""
+
+_SIDE_VALUES = f"""
+vals AS (
+  SELECT 'cpu' AS family, {sql.strict_seconds('ts')} AS t, server_id, {sql.number('cpu_pct')} AS d FROM cpu_data
+  UNION ALL
+  SELECT 'mem', {sql.strict_seconds('ts')}, server_id, {sql.number('mem_pct')} FROM mem_data
+),
+f32 AS (
+  SELECT family, t, server_id, CASE WHEN isfinite(CAST(d AS FLOAT)) THEN 1 END AS has_value
+  FROM vals WHERE t IS NOT NULL AND server_id IS NOT NULL
+),
+pairs AS (
+  SELECT c.t, c.server_id, c.has_value AS hc, m.has_value AS hm
+  FROM (SELECT * FROM f32 WHERE family = 'cpu') c
+  JOIN (SELECT * FROM f32 WHERE family = 'mem') m ON c.t = m.t AND c.server_id = m.server_id
+)
+"""
+
+CPU_MEM_WINDOW_COUNTS_SQL = f"""
+WITH {_SIDE_VALUES},
+bounds AS (SELECT (min(t) // 10) * 10 AS lo, max(t) AS hi FROM pairs),
+grid AS (
+  SELECT s.server_id, g.s
+  FROM (SELECT DISTINCT server_id FROM pairs) s, bounds,
+       LATERAL (SELECT unnest(range(bounds.lo, bounds.hi + 1, 10)) AS s) g
+)
+SELECT g.server_id, {sql.wrapped_label('g.s')} AS window_start, {sql.wrapped_label('g.s + 30')} AS window_end,
+       count(p.t) AS n_pairs, count(p.hc) AS n_cpu, count(p.hm) AS n_mem
+FROM grid g LEFT JOIN pairs p ON p.server_id = g.server_id AND p.t >= g.s AND p.t < g.s + 30
+GROUP BY g.server_id, g.s
+"""

@@ -226,3 +226,97 @@ def combined_server_health_from(spark: SparkSession, data_dir: str) -> DataFrame
 
 def busiest_net_windows_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_net_windows(read_table(spark, data_dir, "net_data"))
+
+
+# Reference SQL (DuckDB dialect), each over the report's own reference SQL.
+def _over_cpu_mem(body: str) -> str:
+    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
+
+    return f"WITH report AS ({CPU_MEM_ALERTS_SQL}) {body}"
+
+
+def _over_net_disk(body: str) -> str:
+    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
+
+    return f"WITH report AS ({NET_DISK_ALERTS_UNCAPPED_SQL}) {body}"
+
+
+_CPU_MEM_TALLIES = """
+  count(*) FILTER (WHERE alert = 'High CPU + Memory stress') AS n_both,
+  count(*) FILTER (WHERE alert = 'CPU spike suspected') AS n_cpu_spike,
+  count(*) FILTER (WHERE alert = 'Memory saturation suspected') AS n_mem_saturation,
+  count(*) FILTER (WHERE avg_cpu IS NOT NULL AND avg_mem IS NOT NULL AND alert IS NULL) AS n_quiet,
+  count(*) FILTER (WHERE avg_cpu IS NULL OR avg_mem IS NULL) AS n_incomplete
+"""
+
+_NET_DISK_TALLIES = """
+  count(*) FILTER (WHERE alert = 'Network flood + Disk thrash suspected') AS n_both,
+  count(*) FILTER (WHERE alert = 'Possible DDoS') AS n_ddos,
+  count(*) FILTER (WHERE alert = 'Disk thrash suspected') AS n_disk_thrash,
+  count(*) FILTER (WHERE alert IS NULL) AS n_none
+"""
+
+SERVER_ALERT_SUMMARY_CPU_MEM_SQL = _over_cpu_mem(
+    f"SELECT server_id, count(*) AS n_windows, {_CPU_MEM_TALLIES} FROM report GROUP BY server_id"
+)
+
+SERVER_ALERT_SUMMARY_NET_DISK_SQL = _over_net_disk(
+    f"SELECT server_id, count(*) AS n_windows, {_NET_DISK_TALLIES} FROM report GROUP BY server_id"
+)
+
+FLEET_CPU_MEM_TIMELINE_SQL = _over_cpu_mem(
+    f"SELECT window_start, window_end, count(*) AS n_servers, {_CPU_MEM_TALLIES} FROM report GROUP BY window_start, window_end"
+)
+
+FLEET_NET_DISK_TIMELINE_SQL = _over_net_disk(
+    f"SELECT window_start, window_end, count(*) AS n_servers, {_NET_DISK_TALLIES} FROM report GROUP BY window_start, window_end"
+)
+
+TOP_ALERTING_SERVERS_SQL = _over_cpu_mem(
+    """
+    , per AS (
+      SELECT server_id, count(alert) AS n_alerts,
+             count(*) FILTER (WHERE alert = 'High CPU + Memory stress') AS n_both
+      FROM report GROUP BY server_id HAVING count(alert) > 0
+    )
+    SELECT CAST(row_number() OVER (ORDER BY n_alerts DESC, n_both DESC, server_id) AS INTEGER) AS rank,
+           server_id, n_alerts, n_both
+    FROM per ORDER BY rank LIMIT 10
+    """
+)
+
+THRESHOLD_EXCEEDANCE_RATES_SQL = _over_cpu_mem(
+    """
+    SELECT server_id,
+           count(avg_cpu) AS n_cpu_windows,
+           CASE WHEN count(avg_cpu) > 0 THEN count(*) FILTER (WHERE avg_cpu > 81.73) / count(avg_cpu) END AS cpu_share,
+           count(avg_mem) AS n_mem_windows,
+           CASE WHEN count(avg_mem) > 0 THEN count(*) FILTER (WHERE avg_mem > 78.31) / count(avg_mem) END AS mem_share
+    FROM report GROUP BY server_id
+    """
+)
+
+SERVER_PEAK_CPU_WINDOW_SQL = _over_cpu_mem(
+    """
+    , ranked AS (
+      SELECT *, row_number() OVER (PARTITION BY server_id ORDER BY avg_cpu DESC, window_start) AS rn
+      FROM report WHERE avg_cpu IS NOT NULL
+    )
+    SELECT server_id, window_start, avg_cpu, avg_mem, alert FROM ranked WHERE rn = 1
+    """
+)
+
+ALERT_EPISODES_CPU_MEM_SQL = _over_cpu_mem(
+    """
+    , flagged AS (
+      SELECT *, CASE WHEN alert IS NOT DISTINCT FROM lag(alert) OVER w AND alert IS NOT NULL THEN 0 ELSE 1 END AS new_run
+      FROM report WINDOW w AS (PARTITION BY server_id ORDER BY window_start)
+    ),
+    runs AS (
+      SELECT *, sum(new_run) OVER (PARTITION BY server_id ORDER BY window_start) AS run FROM flagged
+    )
+    SELECT server_id, any_value(alert) AS alert, min(window_start) AS first_start,
+           arg_max(window_end, window_start) AS last_end, count(*) AS n_windows
+    FROM runs WHERE alert IS NOT NULL GROUP BY server_id, run
+    """
+)

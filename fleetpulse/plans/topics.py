@@ -201,3 +201,11 @@ def late_messages_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_messages_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_messages(_log(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect).
+TOPIC_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+n AS (SELECT topic, "partition", "offset" AS a, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS b FROM o)
+SELECT topic, "partition" AS partition, a + 1 AS gap_from, b - 1 AS gap_to, b - a - 1 AS n_missing FROM n WHERE b > a + 1
+"""

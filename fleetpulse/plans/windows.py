@@ -20,6 +20,7 @@ from fleetpulse.functions.clock import lenient_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import measure_value
 from fleetpulse.operators.parallel import spread
+from fleetpulse.plans import sql_rules as sql
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
 from fleetpulse.sources.families import FAMILIES, FAMILY_BY_NAME, Family
 from fleetpulse.sources.tables import read_table
@@ -201,3 +202,33 @@ def approx_net_in_quantiles_hourly(net_raw: DataFrame, accuracy: int = 10000) ->
 
 def approx_net_in_quantiles_hourly_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_net_in_quantiles_hourly(read_table(spark, data_dir, "net_data"))
+
+
+# Reference SQL (DuckDB dialect).
+NET_WINDOW_MEMBERSHIP_SQL = f"""
+WITH clean AS (
+  SELECT {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('ts')} AS t,
+         {sql.number('net_in')} AS net_in, {sql.number('net_out')} AS net_out
+  FROM net_data WHERE server_id IS NOT NULL
+)
+SELECT server_id, t, w AS window_start_sec, w + 30 AS window_end_sec, net_in, net_out
+FROM clean, unnest({sql.windows('t')}) AS u(w)
+WHERE t IS NOT NULL
+"""
+
+UNMATCHED_NET_DISK_WINDOWS_SQL = f"""
+WITH rows AS (
+  SELECT 'net' AS family, ts, server_id FROM net_data UNION ALL SELECT 'disk', ts, server_id FROM disk_data
+),
+clean AS (
+  SELECT family, {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('ts')} AS t
+  FROM rows WHERE server_id IS NOT NULL
+),
+win AS (
+  SELECT server_id, w AS s, count(*) FILTER (WHERE family = 'net') AS n_net, count(*) FILTER (WHERE family = 'disk') AS n_disk
+  FROM clean, unnest({sql.windows('t')}) AS u(w) WHERE t IS NOT NULL GROUP BY server_id, w
+)
+SELECT server_id, s AS window_start_sec, CASE WHEN n_disk = 0 THEN 'net' ELSE 'disk' END AS family,
+       CASE WHEN n_disk = 0 THEN n_net ELSE n_disk END AS n_rows
+FROM win WHERE n_net = 0 OR n_disk = 0
+"""
