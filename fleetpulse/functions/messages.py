@@ -30,8 +30,8 @@ _PARSE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
-# One object: optional JSON white space, braces at both ends.
-_ONE_OBJECT = r"\A[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# JSON white space around a payload.
+_JSON_SPACE = " \t\n\r"
 
 _INF = float("inf")
 
@@ -63,12 +63,17 @@ def _measures_of(topic: Column) -> list[tuple[Column, str]]:
 def reject_reason(topic: Column, value: Column, payload: Column) -> Column:
     """First failed check for a message on a metric topic, NULL when valid."""
     text = value.cast("string")
+    # The reader stops after the first object, so a payload must also be
+    # braced at both ends (no trailing text). Checked on the trimmed ends
+    # rather than with a pattern over the whole payload.
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    one_object = core.startswith("{") & core.endswith("}")
     not_json = (
         value.isNull()
         | ~F.is_valid_utf8(text)
         | payload.isNull()
         | payload.getField("_corrupt").isNotNull()
-        | ~text.rlike(_ONE_OBJECT)
+        | ~one_object
     )
     missing = payload.getField("ts").isNull() | payload.getField("server_id").isNull()
     bad_type = ~_is_text_or_null(payload.getField("ts")) | ~_is_text_or_null(payload.getField("server_id"))

@@ -20,6 +20,10 @@ CASES = [
     (b'{"ts": null, "server_id": null, "cpu_pct": null}', None),
     (b'{"ts": "1", "server_id": "a", "cpu_pct": NaN, "agent": "x"}', None),
     (b'{"ts": "1", "server_id": "a", "cpu_pct": Infinity}', None),
+    (b'{"ts": "1", "server_id": "a", "cpu_pct": 1} trailing', "not_json"),
+    (b' \n{"ts": "1", "server_id": "a", "cpu_pct": 1}\t', None),
+    (b'{"ts": "1", "server_id": "a", "cpu_pct": true}', "bad_type"),
+    (b'{"ts": "1", "server_id": {"x": 1}, "cpu_pct": 1}', "bad_type"),
 ]
 
 
