@@ -13,6 +13,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     expands into a large grid) would otherwise run its CPU-heavy expressions
     in a single task. The default is the cluster's default parallelism. An
     explicit partition count is not coalesced away by adaptive execution.
+    Meant for scans and row-wise steps over them: asking a plan with
+    exchanges for its partition count would run those exchanges early.
     """
     if df.isStreaming:
         return df

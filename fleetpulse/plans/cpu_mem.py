@@ -106,9 +106,11 @@ def window_cells(
     servers = keys.groupBy("server_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     first_t = servers.select(F.min("lo")).scalar()
     last_t = servers.select(F.max("hi")).scalar()
-    # The server list is tiny next to the grid it expands into; spread it so
-    # the expansion, join and labelling run in parallel.
-    grid = window_grid(spread(servers), first_t, last_t, slide)
+    # The server list is tiny next to the grid it expands into; an explicit
+    # round-robin over the shuffle partitions (which adaptive execution does
+    # not coalesce) lets the expansion, join and labelling run in parallel.
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = window_grid(servers.repartition(partitions), first_t, last_t, slide)
     cells = grid.join(windowed, ["server_id", "window_start_sec"], "left")
     return cells.select(
         "server_id",
