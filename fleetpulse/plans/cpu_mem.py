@@ -83,6 +83,30 @@ def pair_key_stats(cpu_side: DataFrame, mem_side: DataFrame) -> DataFrame:
     )
 
 
+def _window_sums(keys: DataFrame, size: int, slide: int) -> DataFrame:
+    return assign_windows(keys, "t", size, slide).groupBy("server_id", "window_start_sec").agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        F.sum("n_cpu").alias("n_cpu"),
+        F.sum("sum_cpu").alias("sum_cpu"),
+        F.sum("n_mem").alias("n_mem"),
+        F.sum("sum_mem").alias("sum_mem"),
+    )
+
+
+def _fill_cells(cells: DataFrame, sums: DataFrame, size: int) -> DataFrame:
+    joined = cells.join(sums, ["server_id", "window_start_sec"], "left")
+    return joined.select(
+        "server_id",
+        "window_start_sec",
+        (F.col("window_start_sec") + size).alias("window_end_sec"),
+        F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"),
+        F.coalesce(F.col("n_cpu"), F.lit(0)).alias("n_cpu"),
+        "sum_cpu",
+        F.coalesce(F.col("n_mem"), F.lit(0)).alias("n_mem"),
+        "sum_mem",
+    )
+
+
 def window_cells(
     keys: DataFrame,
     size: int = WINDOW_SIZE,
@@ -96,13 +120,7 @@ def window_cells(
     each of them.
     """
     keys = materialize(keys, "paired_keys")
-    windowed = assign_windows(keys, "t", size, slide).groupBy("server_id", "window_start_sec").agg(
-        F.sum("n_pairs").alias("n_pairs"),
-        F.sum("n_cpu").alias("n_cpu"),
-        F.sum("sum_cpu").alias("sum_cpu"),
-        F.sum("n_mem").alias("n_mem"),
-        F.sum("sum_mem").alias("sum_mem"),
-    )
+    windowed = _window_sums(keys, size, slide)
     servers = keys.groupBy("server_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     first_t = servers.select(F.min("lo")).scalar()
     last_t = servers.select(F.max("hi")).scalar()
@@ -111,19 +129,30 @@ def window_cells(
     # not coalesce) lets the expansion, join and labelling run in parallel.
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grid = window_grid(servers.repartition(partitions), first_t, last_t, slide)
-    cells = grid.join(windowed, ["server_id", "window_start_sec"], "left")
-    return cells.select(
+    return _fill_cells(grid, windowed, size)
+
+
+def pairs_from_state(state: DataFrame) -> DataFrame:
+    """Paired keys from per-key side totals (rows, non-NULL values, sums)."""
+    return state.where((F.col("c_rows") > 0) & (F.col("m_rows") > 0)).select(
+        "t",
         "server_id",
-        "window_start_sec",
-        (F.col("window_start_sec") + size).alias("window_end_sec"),
-        F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"),
-        F.coalesce(F.col("n_cpu"), F.lit(0)).alias("n_cpu"),
-        "sum_cpu",
-        F.coalesce(F.col("n_mem"), F.lit(0)).alias("n_mem"),
-        "sum_mem",
+        (F.col("c_rows") * F.col("m_rows")).alias("n_pairs"),
+        (F.col("c_vals") * F.col("m_rows")).alias("n_cpu"),
+        (F.col("c_sum") * F.col("m_rows")).alias("sum_cpu"),
+        (F.col("m_vals") * F.col("c_rows")).alias("n_mem"),
+        (F.col("m_sum") * F.col("c_rows")).alias("sum_mem"),
     )
 
 
+def cells_from_state(state: DataFrame, cells: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
+    """Pair sums and counts of the given cells from per-key side totals.
+
+    ``state`` must hold every key whose windows overlap the cells.
+    """
+    return _fill_cells(cells, _window_sums(pairs_from_state(state), size, slide), size)
+
+
 def cells_to_report(cells: DataFrame, rule: AlertRule = CPU_MEM_RULE) -> DataFrame:
     """Rounded averages, alert label and wrapped clock labels per cell."""
     avg_cpu = round_half_up(F.when(F.col("n_cpu") > 0, F.col("sum_cpu") / F.col("n_cpu")), 2)

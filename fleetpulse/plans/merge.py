@@ -31,38 +31,30 @@ from fleetpulse.plans.cpu_mem import rounded_side
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
 from fleetpulse.plans.net_disk import stats_to_report
 from fleetpulse.plans.windows import usable_family
-from fleetpulse.session import run_folder
+from fleetpulse.session import materialize, run_folder
 from fleetpulse.sources.families import FAMILY_BY_NAME
 from fleetpulse.sources.tables import read_table
-from fleetpulse.streaming.live import cpu_mem_report_from_state
+from fleetpulse.plans.cpu_mem import cells_from_state, cells_to_report
 
 REPORT_KEY = ["server_id", "window_start"]
 NOON = 12 * 3600
+# The report table is stored in this many server buckets; a batch rewrites
+# only the buckets of the servers it affects.
+REPORT_BUCKETS = 16
+
+
+def _bucket(server_id: Column) -> Column:
+    return F.pmod(F.xxhash64(server_id), F.lit(REPORT_BUCKETS)).cast("int")
 
 
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def merge_report(
-    spark: SparkSession,
-    table_root: str,
-    version: int,
-    new_report: DataFrame,
-    key: list[str],
-    columns: tuple[str, ...],
-) -> dict[str, int]:
-    """Merge ``new_report`` into version ``version - 1`` of the table; write version ``version``.
-
-    Returns the number of inserted, updated, deleted and untouched keys.
-    """
-    values = [c for c in columns if c not in key]
-    if version == 0:
-        old = spark.createDataFrame([], new_report.select(*columns).schema)
-    else:
-        old = spark.read.parquet(f"{table_root}/v={version - 1}")
+def diff_rows(old: DataFrame, new: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Key-level changes between two row sets: insert, update, delete or same."""
     o = old.select(*key, *[F.col(c).alias(f"o_{c}") for c in values], F.lit(True).alias("_in_old"))
-    n = new_report.select(*key, *[F.col(c).alias(f"n_{c}") for c in values], F.lit(True).alias("_in_new"))
+    n = new.select(*key, *[F.col(c).alias(f"n_{c}") for c in values], F.lit(True).alias("_in_new"))
     joined = o.join(n, key, "full_outer")
     unchanged = reduce(lambda acc, c: acc & _same(F.col(f"o_{c}"), F.col(f"n_{c}")), values, F.lit(True))
     change = (
@@ -71,22 +63,51 @@ def merge_report(
         .when(unchanged, F.lit("same"))
         .otherwise(F.lit("update"))
     )
-    classified = joined.withColumn("change", change)
-    # Untouched rows keep the stored values; changed and new rows take the new ones.
-    kept = classified.where(F.col("change") != F.lit("delete")).select(
-        *key,
-        *[
-            F.when(F.col("change") == F.lit("same"), F.col(f"o_{c}")).otherwise(F.col(f"n_{c}")).alias(c)
-            for c in values
-        ],
+    return joined.select(*key, change.alias("change"))
+
+
+def merge_into_table(
+    spark: SparkSession,
+    table_path: str,
+    version: int,
+    replaced: DataFrame,
+    recomputed: DataFrame,
+    key: list[str],
+    columns: list[str],
+) -> dict[str, int]:
+    """MERGE ``recomputed`` rows into the bucketed report table.
+
+    ``replaced`` names the keys whose stored rows the batch may have changed
+    (any of them missing from ``recomputed`` is deleted). Only the buckets
+    holding such keys are rewritten, through dynamic partition overwrite;
+    every other bucket keeps its files. The key-level change log of the
+    batch is written beside the table, and its counts are returned.
+    """
+    values = [c for c in columns if c not in key]
+    new_rows = materialize(recomputed.select(*columns).withColumn("bucket", _bucket(F.col("server_id"))), "merge_rows")
+    if version == 0:
+        stored = spark.createDataFrame([], new_rows.schema)
+    else:
+        stored = spark.read.parquet(table_path)
+    touched_keys = replaced.select(*key).unionByName(new_rows.select(*key)).distinct()
+    old_rows = stored.join(touched_keys, key, "left_semi")
+    changes = materialize(diff_rows(old_rows, new_rows, key, values), "merge_changes")
+    buckets = touched_keys.select(_bucket(F.col("server_id")).alias("bucket")).distinct()
+    kept = stored.join(buckets, "bucket", "left_semi").join(touched_keys, key, "left_anti")
+    # The change log and the new contents of the touched buckets are both
+    # taken from the stored files before those files are replaced.
+    changed = changes.where(F.col("change") != F.lit("same"))
+    changed.write.mode("errorifexists").parquet(f"{table_path}_changes/v={version}")
+    counts = {"insert": 0, "update": 0, "delete": 0, "same": 0}
+    counts.update({r["change"]: int(r["count"]) for r in changes.groupBy("change").count().collect()})
+    rewritten = materialize(kept.select(*columns, "bucket").unionByName(new_rows), "report_buckets")
+    (
+        rewritten.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
     )
-    kept.select(*columns).write.mode("errorifexists").parquet(f"{table_root}/v={version}")
-    changes = classified.where(F.col("change") != F.lit("same")).select(*key, "change")
-    changes.write.mode("errorifexists").parquet(f"{table_root}/_changes/v={version}")
-    counts = classified.groupBy("change").count().collect()
-    out = {"insert": 0, "update": 0, "delete": 0, "same": 0}
-    out.update({r["change"]: int(r["count"]) for r in counts})
-    return out
+    return counts
 
 
 # -- CPU and memory state --------------------------------------------------------
@@ -162,15 +183,72 @@ def net_disk_report_from_merged_state(state: DataFrame) -> DataFrame:
 # -- batch drivers -----------------------------------------------------------------
 
 
-def _run_batches(spark: SparkSession, root: str, batches, batch_state, merge_state, report_of, columns):
-    state = None
-    history = []
-    for version, raw in enumerate(batches):
-        merged = merge_state(state, batch_state(*raw))
-        merged.write.mode("errorifexists").parquet(f"{root}/state/v={version}")
-        state = spark.read.parquet(f"{root}/state/v={version}")
-        history.append(merge_report(spark, f"{root}/report", version, report_of(state), REPORT_KEY, columns))
-    return spark.read.parquet(f"{root}/report/v={len(batches) - 1}"), history
+def _grid_starts(lo: int, hi: int, slide: int = 10) -> tuple[int, int]:
+    return (lo // slide) * slide, hi
+
+
+def cpu_mem_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, bounds, batch: DataFrame):
+    """Apply one batch of CPU and memory rows; returns the new state, bounds and change counts.
+
+    Recomputed cells: every cell of the servers whose keys the batch touched,
+    plus the cells at grid starts the batch added (the grid is shared, so a
+    new earliest or latest pair extends it for every server).
+    """
+    new_state = merge_cpu_mem_state(state, batch)
+    new_state.write.mode("errorifexists").parquet(f"{root}/state/v={version}")
+    new_state = spark.read.parquet(f"{root}/state/v={version}")
+    paired = new_state.where((F.col("c_rows") > 0) & (F.col("m_rows") > 0))
+    row = paired.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if row["lo"] is None:
+        return new_state, bounds, {"insert": 0, "update": 0, "delete": 0, "same": 0}
+    first, last = _grid_starts(int(row["lo"]), int(row["hi"]))
+    touched = batch.select("server_id").distinct().join(paired.select("server_id").distinct(), "server_id", "left_semi")
+    servers = paired.select("server_id").distinct()
+    grid_all = touched.select("server_id", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(10))).alias("window_start_sec"))
+    edge_ranges = []
+    if bounds is not None:
+        old_first, old_last = bounds
+        if first < old_first:
+            edge_ranges.append((first, old_first - 10))
+        if last // 10 * 10 > old_last // 10 * 10:
+            edge_ranges.append((old_last // 10 * 10 + 10, last // 10 * 10))
+    cells = grid_all
+    sel_keys = paired.join(touched, "server_id", "left_semi")
+    for lo_s, hi_s in edge_ranges:
+        edge = servers.select("server_id", F.explode(F.sequence(F.lit(lo_s), F.lit(hi_s), F.lit(10))).alias("window_start_sec"))
+        cells = cells.unionByName(edge)
+        sel_keys = sel_keys.unionByName(paired.where((F.col("t") >= lo_s) & (F.col("t") < hi_s + 30)))
+    cells = cells.distinct()
+    recomputed = cells_to_report(cells_from_state(sel_keys.distinct(), cells)).select(*CPU_MEM_COLUMNS, "window_start_sec")
+    counts = merge_into_table(
+        spark, f"{root}/report", version, recomputed.select(*REPORT_KEY), recomputed, REPORT_KEY,
+        [*CPU_MEM_COLUMNS, "window_start_sec"],
+    )
+    return new_state, (first, last), counts
+
+
+def net_disk_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, batch: DataFrame):
+    """Apply one batch of network and disk rows; returns the new state and change counts.
+
+    A touched server's rows are all recomputed: new early windows can move
+    which two windows are dropped as warm-up.
+    """
+    new_state = merge_net_disk_state(state, batch)
+    new_state.write.mode("errorifexists").parquet(f"{root}/state/v={version}")
+    new_state = spark.read.parquet(f"{root}/state/v={version}")
+    touched = batch.select("server_id").distinct()
+    recomputed = net_disk_report_from_merged_state(new_state.join(touched, "server_id", "left_semi"))
+    replaced = (
+        spark.read.parquet(f"{root}/report").join(touched, "server_id", "left_semi").select(*REPORT_KEY)
+        if version > 0
+        else recomputed.select(*REPORT_KEY)
+    )
+    counts = merge_into_table(spark, f"{root}/report", version, replaced, recomputed, REPORT_KEY, list(NET_DISK_COLUMNS))
+    return new_state, counts
+
+
+def read_report_table(spark: SparkSession, root: str, columns) -> DataFrame:
+    return spark.read.parquet(f"{root}/report").select(*columns)
 
 
 def cpu_mem_stand_in_batches(cpu: DataFrame, mem: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
@@ -191,15 +269,31 @@ def net_disk_stand_in_batches(net: DataFrame, disk: DataFrame) -> list[tuple[Dat
     return [(net.where(first(net)), disk.where(first(disk))), (net.where(~first(net)), disk.where(~first(disk)))]
 
 
+def run_cpu_mem_batches(spark: SparkSession, root: str, batches) -> list[dict[str, int]]:
+    state, bounds, history = None, None, []
+    for version, (cpu, mem) in enumerate(batches):
+        state, bounds, counts = cpu_mem_batch_update(spark, root, version, state, bounds, cpu_mem_batch_state(cpu, mem))
+        history.append(counts)
+    return history
+
+
+def run_net_disk_batches(spark: SparkSession, root: str, batches) -> list[dict[str, int]]:
+    state, history = None, []
+    for version, (net, disk) in enumerate(batches):
+        state, counts = net_disk_batch_update(spark, root, version, state, net_disk_batch_state(net, disk))
+        history.append(counts)
+    return history
+
+
 def merge_cpu_mem_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "merge_cpu_mem_report")
     batches = cpu_mem_stand_in_batches(read_table(spark, data_dir, "cpu_data"), read_table(spark, data_dir, "mem_data"))
-    table, _ = _run_batches(spark, root, batches, cpu_mem_batch_state, merge_cpu_mem_state, cpu_mem_report_from_state, CPU_MEM_COLUMNS)
-    return table
+    run_cpu_mem_batches(spark, root, batches)
+    return read_report_table(spark, root, CPU_MEM_COLUMNS)
 
 
 def merge_net_disk_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "merge_net_disk_report")
     batches = net_disk_stand_in_batches(read_table(spark, data_dir, "net_data"), read_table(spark, data_dir, "disk_data"))
-    table, _ = _run_batches(spark, root, batches, net_disk_batch_state, merge_net_disk_state, net_disk_report_from_merged_state, NET_DISK_COLUMNS)
-    return table
+    run_net_disk_batches(spark, root, batches)
+    return read_report_table(spark, root, NET_DISK_COLUMNS)

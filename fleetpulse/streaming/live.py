@@ -34,7 +34,7 @@ from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import round_half_up, to_float32
 from fleetpulse.operators.windows import WINDOW_SIZE, assign_windows
 from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
-from fleetpulse.plans.cpu_mem import cells_to_report, window_cells
+from fleetpulse.plans.cpu_mem import cells_to_report, pairs_from_state, window_cells
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
 from fleetpulse.plans.net_disk import stats_to_report
 from fleetpulse.plans.topics import classified_messages, event_time, server_heartbeat
@@ -113,16 +113,7 @@ def cpu_mem_key_state(messages: DataFrame) -> DataFrame:
 
 def cpu_mem_report_from_state(state: DataFrame) -> DataFrame:
     """The CPU and memory report from the key state (keys present on both sides)."""
-    keys = state.where((F.col("c_rows") > 0) & (F.col("m_rows") > 0)).select(
-        "t",
-        "server_id",
-        (F.col("c_rows") * F.col("m_rows")).alias("n_pairs"),
-        (F.col("c_vals") * F.col("m_rows")).alias("n_cpu"),
-        (F.col("c_sum") * F.col("m_rows")).alias("sum_cpu"),
-        (F.col("m_vals") * F.col("c_rows")).alias("n_mem"),
-        (F.col("m_sum") * F.col("c_rows")).alias("sum_mem"),
-    )
-    return cells_to_report(window_cells(keys)).select(*CPU_MEM_COLUMNS)
+    return cells_to_report(window_cells(pairs_from_state(state))).select(*CPU_MEM_COLUMNS)
 
 
 def start_cpu_mem_alerts(spark: SparkSession, source, out_root: str, checkpoint: str, available_now: bool = True,
