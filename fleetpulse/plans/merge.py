@@ -19,6 +19,7 @@ untouched rows are carried over unchanged.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,16 @@ def diff_rows(old: DataFrame, new: DataFrame, key: list[str], values: list[str])
     return joined.select(*key, change.alias("change"))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the bucketed table has been written (its folder holds a bucket)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(st.getPath().getName().startswith("bucket=") for st in fs.listStatus(hpath))
+
+
 def merge_into_table(
     spark: SparkSession,
     table_path: str,
@@ -75,20 +86,21 @@ def merge_into_table(
     key: list[str],
     columns: list[str],
 ) -> dict[str, int]:
-    """MERGE ``recomputed`` rows into the bucketed report table.
+    """MERGE ``recomputed`` rows into the bucketed table at ``table_path``.
 
     ``replaced`` names the keys whose stored rows the batch may have changed
     (any of them missing from ``recomputed`` is deleted). Only the buckets
     holding such keys are rewritten, through dynamic partition overwrite;
-    every other bucket keeps its files. The key-level change log of the
-    batch is written beside the table, and its counts are returned.
+    every other bucket keeps its files. Applying the same rows twice leaves
+    the same table. The key-level change log of the batch is written beside
+    the table (one folder per attempt), and its counts are returned.
     """
     values = [c for c in columns if c not in key]
     new_rows = materialize(recomputed.select(*columns).withColumn("bucket", _bucket(F.col("server_id"))), "merge_rows")
-    if version == 0:
-        stored = spark.createDataFrame([], new_rows.schema)
-    else:
+    if table_exists(spark, table_path):
         stored = spark.read.parquet(table_path)
+    else:
+        stored = spark.createDataFrame([], new_rows.schema)
     touched_keys = replaced.select(*key).unionByName(new_rows.select(*key)).distinct()
     old_rows = stored.join(touched_keys, key, "left_semi")
     changes = materialize(diff_rows(old_rows, new_rows, key, values), "merge_changes")
@@ -97,7 +109,7 @@ def merge_into_table(
     # The change log and the new contents of the touched buckets are both
     # taken from the stored files before those files are replaced.
     changed = changes.where(F.col("change") != F.lit("same"))
-    changed.write.mode("errorifexists").parquet(f"{table_path}_changes/v={version}")
+    changed.write.mode("errorifexists").parquet(f"{table_path}_changes/v={version}-{uuid.uuid4().hex}")
     counts = {"insert": 0, "update": 0, "delete": 0, "same": 0}
     counts.update({r["change"]: int(r["count"]) for r in changes.groupBy("change").count().collect()})
     rewritten = materialize(kept.select(*columns, "bucket").unionByName(new_rows), "report_buckets")
@@ -187,24 +199,78 @@ def _grid_starts(lo: int, hi: int, slide: int = 10) -> tuple[int, int]:
     return (lo // slide) * slide, hi
 
 
+def _committed(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Committed versions under ``folder``: attempt folders ``v=N-<id>`` holding ``_SUCCESS``.
+
+    Each write of a version goes to a new attempt folder, so a write that
+    failed half way is never overwritten or removed, only passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out[int(name[2:].split("-")[0])] = status.getPath().toString()
+    return out
+
+
+def _attempt(folder: str, version: int) -> str:
+    return f"{folder}/v={version:012d}-{uuid.uuid4().hex}"
+
+
+def latest_state(spark: SparkSession, root: str, before: int | None = None):
+    """The newest committed state below version ``before``, with its grid bounds, or (None, None, None)."""
+    states = _committed(spark, f"{root}/state")
+    versions = sorted(v for v in states if before is None or v < before)
+    if not versions:
+        return None, None, None
+    v = versions[-1]
+    bounds = None
+    bounds_path = _committed(spark, f"{root}/bounds").get(v)
+    if bounds_path:
+        row = spark.read.parquet(bounds_path).first()
+        bounds = (int(row["first"]), int(row["last"]))
+    return spark.read.parquet(states[v]), bounds, v
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return version in _committed(spark, f"{root}/state")
+
+
+def _commit_state(spark: SparkSession, root: str, version: int, state: DataFrame, bounds) -> DataFrame:
+    """Write the state version last: its ``_SUCCESS`` marks the batch as applied."""
+    if bounds is not None:
+        spark.createDataFrame([bounds], "first long, last long").write.mode("errorifexists").parquet(
+            _attempt(f"{root}/bounds", version)
+        )
+    path = _attempt(f"{root}/state", version)
+    state.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cpu_mem_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, bounds, batch: DataFrame):
     """Apply one batch of CPU and memory rows; returns the new state, bounds and change counts.
 
     Recomputed cells: every cell of the servers whose keys the batch touched,
     plus the cells at grid starts the batch added (the grid is shared, so a
-    new earliest or latest pair extends it for every server).
+    new earliest or latest pair extends it for every server). Rows are
+    recomputed from the whole new state, so applying a batch again after a
+    failure gives the same table; the state is committed last.
     """
-    new_state = merge_cpu_mem_state(state, batch)
-    new_state.write.mode("errorifexists").parquet(f"{root}/state/v={version}")
-    new_state = spark.read.parquet(f"{root}/state/v={version}")
+    new_state = materialize(merge_cpu_mem_state(state, batch), "cpu_mem_state")
     paired = new_state.where((F.col("c_rows") > 0) & (F.col("m_rows") > 0))
     row = paired.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     if row["lo"] is None:
-        return new_state, bounds, {"insert": 0, "update": 0, "delete": 0, "same": 0}
+        return _commit_state(spark, root, version, new_state, bounds), bounds, {"insert": 0, "update": 0, "delete": 0, "same": 0}
     first, last = _grid_starts(int(row["lo"]), int(row["hi"]))
     touched = batch.select("server_id").distinct().join(paired.select("server_id").distinct(), "server_id", "left_semi")
     servers = paired.select("server_id").distinct()
-    grid_all = touched.select("server_id", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(10))).alias("window_start_sec"))
+    cells = touched.select("server_id", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(10))).alias("window_start_sec"))
+    sel_keys = paired.join(touched, "server_id", "left_semi")
     edge_ranges = []
     if bounds is not None:
         old_first, old_last = bounds
@@ -212,8 +278,6 @@ def cpu_mem_batch_update(spark: SparkSession, root: str, version: int, state: Da
             edge_ranges.append((first, old_first - 10))
         if last // 10 * 10 > old_last // 10 * 10:
             edge_ranges.append((old_last // 10 * 10 + 10, last // 10 * 10))
-    cells = grid_all
-    sel_keys = paired.join(touched, "server_id", "left_semi")
     for lo_s, hi_s in edge_ranges:
         edge = servers.select("server_id", F.explode(F.sequence(F.lit(lo_s), F.lit(hi_s), F.lit(10))).alias("window_start_sec"))
         cells = cells.unionByName(edge)
@@ -224,7 +288,7 @@ def cpu_mem_batch_update(spark: SparkSession, root: str, version: int, state: Da
         spark, f"{root}/report", version, recomputed.select(*REPORT_KEY), recomputed, REPORT_KEY,
         [*CPU_MEM_COLUMNS, "window_start_sec"],
     )
-    return new_state, (first, last), counts
+    return _commit_state(spark, root, version, new_state, (first, last)), (first, last), counts
 
 
 def net_disk_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, batch: DataFrame):
@@ -233,18 +297,15 @@ def net_disk_batch_update(spark: SparkSession, root: str, version: int, state: D
     A touched server's rows are all recomputed: new early windows can move
     which two windows are dropped as warm-up.
     """
-    new_state = merge_net_disk_state(state, batch)
-    new_state.write.mode("errorifexists").parquet(f"{root}/state/v={version}")
-    new_state = spark.read.parquet(f"{root}/state/v={version}")
+    new_state = materialize(merge_net_disk_state(state, batch), "net_disk_state")
     touched = batch.select("server_id").distinct()
     recomputed = net_disk_report_from_merged_state(new_state.join(touched, "server_id", "left_semi"))
-    replaced = (
-        spark.read.parquet(f"{root}/report").join(touched, "server_id", "left_semi").select(*REPORT_KEY)
-        if version > 0
-        else recomputed.select(*REPORT_KEY)
-    )
+    if table_exists(spark, f"{root}/report"):
+        replaced = spark.read.parquet(f"{root}/report").join(touched, "server_id", "left_semi").select(*REPORT_KEY)
+    else:
+        replaced = recomputed.select(*REPORT_KEY)
     counts = merge_into_table(spark, f"{root}/report", version, replaced, recomputed, REPORT_KEY, list(NET_DISK_COLUMNS))
-    return new_state, counts
+    return _commit_state(spark, root, version, new_state, None), counts
 
 
 def read_report_table(spark: SparkSession, root: str, columns) -> DataFrame:

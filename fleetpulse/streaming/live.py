@@ -1,18 +1,17 @@
 """Live reports straight from the message topics.
 
-The state each report needs is an ordinary streaming aggregation, kept by
-Spark in its checkpointed state store:
-
-- the CPU and memory report keeps, per exact key ``(t, server_id)``, each
-  side's row count, non-NULL count and sum; pairs follow by arithmetic;
-- the network and disk report keeps per-family statistics per server
-  window.
-
-After every micro-batch the full report is derived from that state (the
-window grid and warm-up trimming need the whole picture) and written as a
-new snapshot folder. Snapshot folders are only ever added; readers take the
-latest complete one, so a restart from the checkpoint neither loses nor
-double counts a message.
+Every live report is maintained incrementally, so the work of a micro-batch
+grows with the batch, not with everything seen so far:
+
+- the CPU and memory and the network and disk reports fold each micro-batch
+  of decoded messages into an additive key state (versioned tables) and
+  MERGE the rows of the servers the batch touched into a bucketed report
+  table; rows are recomputed from the whole new state, so replaying a batch
+  after a failure gives the same table, and the state version is committed
+  last;
+- the network window statistics and the server heartbeat are streaming
+  aggregations in update mode (Spark keeps their state in its checkpointed
+  state store) whose changed rows are upserted into a bucketed table.
 
 ``live_cpu_mem_alerts`` is the event-time variant: with a watermark, two
 chained aggregations emit each server window once, when event time has
@@ -21,31 +20,28 @@ passed it, and drop its state.
 
 from __future__ import annotations
 
-import re
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.alerts import CPU_MEM_RULE, classify
-from fleetpulse.functions.clock import lenient_clock_seconds, strict_clock_seconds
+from fleetpulse.functions.clock import lenient_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import round_half_up, to_float32
 from fleetpulse.operators.windows import WINDOW_SIZE, assign_windows
+from fleetpulse.plans import merge
 from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
-from fleetpulse.plans.cpu_mem import cells_to_report, pairs_from_state, window_cells
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
-from fleetpulse.plans.net_disk import stats_to_report
 from fleetpulse.plans.topics import classified_messages, event_time, server_heartbeat
 from fleetpulse.sources.families import MEASURES
+from fleetpulse.session import run_folder
+from fleetpulse.sources.tables import table_path
 from fleetpulse.sources.topics import subscribe
 from fleetpulse.streaming.landing import CPU_MEM_TOPICS, NET_DISK_TOPICS
 
 ALL_TOPICS = CPU_MEM_TOPICS + NET_DISK_TOPICS
 
-_SNAPSHOT = re.compile(r"^batch=(\d+)-[0-9a-f]+$")
-
 
 def valid_messages(spark: SparkSession, source, topics: tuple[str, ...], max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of valid decoded messages of ``topics``."""
@@ -53,32 +49,6 @@ def valid_messages(spark: SparkSession, source, topics: tuple[str, ...], max_fil
     return classified_messages(stream, topics).where(F.col("reason").isNull())
 
 
-# -- snapshots ---------------------------------------------------------------
-
-
-def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one report version; a retried batch writes a new attempt folder."""
-    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex}")
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot under ``root`` (one with a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        m = _SNAPSHOT.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            key = int(m.group(1))
-            if best is None or key > best[0]:
-                best = (key, status.getPath().toString())
-    if best is None:
-        raise FileNotFoundError(f"no complete snapshot under {root}")
-    return spark.read.parquet(best[1])
-
-
 def _run(query_df: DataFrame, on_batch, checkpoint: str, mode: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if processing_time:
@@ -91,83 +61,53 @@ def _run(query_df: DataFrame, on_batch, checkpoint: str, mode: str, available_no
 # -- CPU and memory ------------------------------------------------------------
 
 
-def cpu_mem_key_state(messages: DataFrame) -> DataFrame:
-    """Per exact key: each side's rows, non-NULL values and sum of rounded floats."""
-    is_cpu = F.col("topic") == F.lit("topic-cpu")
-    measure = F.when(is_cpu, F.col("cpu_pct")).otherwise(F.col("mem_pct"))
-    rows = messages.select(
-        strict_clock_seconds(F.col("ts")).alias("t"),
-        F.col("server_id"),
-        is_cpu.alias("is_cpu"),
-        F.round(to_float32(measure), 2).alias("v"),
-    ).where(F.col("t").isNotNull() & F.col("server_id").isNotNull())
-    return rows.groupBy("t", "server_id").agg(
-        F.count(F.when(F.col("is_cpu"), 1)).alias("c_rows"),
-        F.count(F.when(F.col("is_cpu"), F.col("v"))).alias("c_vals"),
-        F.sum(F.when(F.col("is_cpu"), F.col("v"))).alias("c_sum"),
-        F.count(F.when(~F.col("is_cpu"), 1)).alias("m_rows"),
-        F.count(F.when(~F.col("is_cpu"), F.col("v"))).alias("m_vals"),
-        F.sum(F.when(~F.col("is_cpu"), F.col("v"))).alias("m_sum"),
-    )
-
-
-def cpu_mem_report_from_state(state: DataFrame) -> DataFrame:
-    """The CPU and memory report from the key state (keys present on both sides)."""
-    return cells_to_report(window_cells(pairs_from_state(state))).select(*CPU_MEM_COLUMNS)
-
-
 def start_cpu_mem_alerts(spark: SparkSession, source, out_root: str, checkpoint: str, available_now: bool = True,
                          processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    state = cpu_mem_key_state(valid_messages(spark, source, CPU_MEM_TOPICS, max_files_per_trigger))
+    """Keep the CPU and memory report table under ``out_root`` current from the topics."""
+    messages = valid_messages(spark, source, CPU_MEM_TOPICS, max_files_per_trigger).select(
+        "topic", "ts", "server_id", "cpu_pct", "mem_pct"
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(cpu_mem_report_from_state(batch), f"{out_root}/report", batch_id)
+        session = batch.sparkSession
+        if merge.is_committed(session, out_root, batch_id):
+            return
+        state, bounds, _ = merge.latest_state(session, out_root, before=batch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cpu = rows.where(F.col("topic") == "topic-cpu").select("ts", "server_id", "cpu_pct")
+            mem = rows.where(F.col("topic") == "topic-mem").select("ts", "server_id", "mem_pct")
+            merge.cpu_mem_batch_update(session, out_root, batch_id, state, bounds, merge.cpu_mem_batch_state(cpu, mem))
+        finally:
+            rows.unpersist()
 
-    return _run(state, on_batch, checkpoint, "complete", available_now, processing_time)
+    return _run(messages, on_batch, checkpoint, "append", available_now, processing_time)
 
 
 # -- network and disk ------------------------------------------------------------
 
 
-def net_disk_window_state(messages: DataFrame) -> DataFrame:
-    """Per normalised server and window: both families' statistics and row counts."""
-    rows = messages.select(
-        normalize_server_id(F.col("server_id")).alias("server_id"),
-        lenient_clock_seconds(F.col("ts")).alias("t"),
-        (F.col("topic") == F.lit("topic-net")).alias("is_net"),
-        "net_in",
-        "net_out",
-        "disk_io",
-    ).where(F.col("server_id").isNotNull() & F.col("t").isNotNull())
-    windowed = assign_windows(rows, "t")
-    return windowed.groupBy("server_id", "window_start_sec").agg(
-        F.count(F.when(F.col("is_net"), 1)).alias("n_net"),
-        F.count(F.when(~F.col("is_net"), 1)).alias("n_disk"),
-        F.max("net_in").alias("max_net_in"),
-        F.avg("net_in").alias("avg_net_in"),
-        F.max("net_out").alias("max_net_out"),
-        F.avg("net_out").alias("avg_net_out"),
-        F.max("disk_io").alias("max_disk_io"),
-        F.avg("disk_io").alias("avg_disk_io"),
-    )
-
-
-def net_disk_report_from_state(state: DataFrame) -> DataFrame:
-    shared = state.where((F.col("n_net") > 0) & (F.col("n_disk") > 0)).withColumn(
-        "window_end_sec", F.col("window_start_sec") + WINDOW_SIZE
-    )
-    return stats_to_report(shared).select(*NET_DISK_COLUMNS)
-
-
 def start_net_disk_alerts(spark: SparkSession, source, out_root: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    messages = valid_messages(spark, source, NET_DISK_TOPICS, max_files_per_trigger)
-    state = net_disk_window_state(messages)
+    """Keep the uncapped network and disk report table under ``out_root`` current from the topics."""
+    messages = valid_messages(spark, source, NET_DISK_TOPICS, max_files_per_trigger).select(
+        "topic", "ts", "server_id", "net_in", "net_out", "disk_io"
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(net_disk_report_from_state(batch), f"{out_root}/report", batch_id)
+        session = batch.sparkSession
+        if merge.is_committed(session, out_root, batch_id):
+            return
+        state, _, _ = merge.latest_state(session, out_root, before=batch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            net = rows.where(F.col("topic") == "topic-net").select("ts", "server_id", "net_in", "net_out")
+            disk = rows.where(F.col("topic") == "topic-disk").select("ts", "server_id", "disk_io")
+            merge.net_disk_batch_update(session, out_root, batch_id, state, merge.net_disk_batch_state(net, disk))
+        finally:
+            rows.unpersist()
 
-    return _run(state, on_batch, checkpoint, "complete", available_now, processing_time)
+    return _run(messages, on_batch, checkpoint, "append", available_now, processing_time)
 
 
 def start_clock_rejects(spark: SparkSession, source, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -202,11 +142,14 @@ def net_window_state(messages: DataFrame) -> DataFrame:
     ).withColumn("window_end_sec", F.col("window_start_sec") + WINDOW_SIZE)
 
 
-def start_snapshot_query(state: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_upsert_query(state: DataFrame, table: str, key: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, upserting changed rows into ``table``."""
+    columns = state.columns
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, f"{out_root}/report", batch_id)
+        merge.merge_into_table(batch.sparkSession, table, batch_id, batch.select(*key), batch, key, columns)
 
-    return _run(state, on_batch, checkpoint, "complete", available_now, None)
+    return _run(state, on_batch, checkpoint, "update", available_now, None)
 
 
 # -- event-time alerts -------------------------------------------------------------
@@ -268,50 +211,38 @@ def start_live_cpu_mem_alerts(spark: SparkSession, source, out_path: str, checkp
 
 
 def _source(data_dir: str) -> str:
-    from fleetpulse.sources.tables import table_path
-
     return table_path(data_dir, "topic_log")
 
 
 def stream_cpu_mem_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.session import run_folder
-
     root = run_folder(spark, "stream_cpu_mem_alerts")
     start_cpu_mem_alerts(spark, _source(data_dir), root, f"{root}/checkpoint").awaitTermination()
-    return latest_snapshot(spark, f"{root}/report")
+    return merge.read_report_table(spark, root, CPU_MEM_COLUMNS)
 
 
 def stream_net_disk_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.session import run_folder
-
     root = run_folder(spark, "stream_net_disk_alerts")
     start_net_disk_alerts(spark, _source(data_dir), root, f"{root}/checkpoint").awaitTermination()
     start_clock_rejects(spark, _source(data_dir), f"{root}/clock_rejects", f"{root}/checkpoint_rejects").awaitTermination()
-    return latest_snapshot(spark, f"{root}/report")
+    return merge.read_report_table(spark, root, NET_DISK_COLUMNS)
 
 
 def stream_window_net_stats_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.session import run_folder
-
     root = run_folder(spark, "stream_window_net_stats")
     state = net_window_state(valid_messages(spark, _source(data_dir), ("topic-net",)))
-    start_snapshot_query(state, root, f"{root}/checkpoint").awaitTermination()
-    out = latest_snapshot(spark, f"{root}/report")
+    start_upsert_query(state, f"{root}/table", ["server_id", "window_start_sec"], f"{root}/checkpoint").awaitTermination()
+    out = spark.read.parquet(f"{root}/table")
     return out.select("server_id", "window_start_sec", "window_end_sec", "max_net_in", "avg_net_in", "max_net_out", "avg_net_out", "n_rows")
 
 
 def stream_server_heartbeat_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.session import run_folder
-
     root = run_folder(spark, "stream_server_heartbeat")
     state = server_heartbeat(valid_messages(spark, _source(data_dir), ALL_TOPICS))
-    start_snapshot_query(state, root, f"{root}/checkpoint").awaitTermination()
-    return latest_snapshot(spark, f"{root}/report")
+    start_upsert_query(state, f"{root}/table", ["server_id"], f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table").select("server_id", "n_messages", "last_time", "last_ts")
 
 
 def live_cpu_mem_alerts_watermarked_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.session import run_folder
-
     root = run_folder(spark, "live_cpu_mem_alerts")
     start_live_cpu_mem_alerts(spark, _source(data_dir), f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/alerts")

@@ -53,26 +53,50 @@ def test_landing_restart_neither_loses_nor_repeats(spark, small_dir, scratch):
     assert rejects.exceptAll(topics.quarantine_messages(log, topics_).select(*key, "reason")).count() == 0
 
 
-def test_live_reports_equal_batch_reports(spark, small_dir, scratch):
-    source = table_path(small_dir, "topic_log")
-    log = spark.read.parquet(source)
-    root = os.path.join(scratch, "live")
-    live.start_cpu_mem_alerts(spark, source, root, os.path.join(scratch, "c1")).awaitTermination()
-    streamed = live.latest_snapshot(spark, f"{root}/report")
+def test_live_reports_equal_batch_reports_across_restarts(spark, small_dir, scratch):
+    log, parts = _split_log(spark, small_dir, os.path.join(scratch, "parts"))
+    source = os.path.join(scratch, "topics")
+    cm_root, nd_root = os.path.join(scratch, "cm"), os.path.join(scratch, "nd")
+    _stage(spark, parts[:1], source)
+    live.start_cpu_mem_alerts(spark, source, cm_root, os.path.join(scratch, "c1")).awaitTermination()
+    live.start_net_disk_alerts(spark, source, nd_root, os.path.join(scratch, "c2")).awaitTermination()
+    _stage(spark, parts[1:], source)
+    for _ in range(2):
+        live.start_cpu_mem_alerts(spark, source, cm_root, os.path.join(scratch, "c1")).awaitTermination()
+        live.start_net_disk_alerts(spark, source, nd_root, os.path.join(scratch, "c2")).awaitTermination()
+
     msgs = topics.decode_messages(log, landing.CPU_MEM_TOPICS)
     cpu = msgs.where(F.col("topic") == "topic-cpu").select("ts", "server_id", "cpu_pct")
     mem = msgs.where(F.col("topic") == "topic-mem").select("ts", "server_id", "mem_pct")
-    batch = cpu_mem.cpu_mem_alerts(cpu, mem)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    streamed = merge.read_report_table(spark, cm_root, cpu_mem.REPORT_COLUMNS)
+    assert _equal(streamed, cpu_mem.cpu_mem_alerts(cpu, mem))
 
-    root2 = os.path.join(scratch, "live2")
-    live.start_net_disk_alerts(spark, source, root2, os.path.join(scratch, "c2")).awaitTermination()
-    streamed2 = live.latest_snapshot(spark, f"{root2}/report")
     msgs2 = topics.decode_messages(log, landing.NET_DISK_TOPICS)
     net = msgs2.where(F.col("topic") == "topic-net").select("ts", "server_id", "net_in", "net_out")
     disk = msgs2.where(F.col("topic") == "topic-disk").select("ts", "server_id", "disk_io")
-    batch2 = net_disk.net_disk_alerts_uncapped(net, disk)
-    assert streamed2.exceptAll(batch2).count() == 0 and batch2.exceptAll(streamed2).count() == 0
+    streamed2 = merge.read_report_table(spark, nd_root, net_disk.REPORT_COLUMNS)
+    assert _equal(streamed2, net_disk.net_disk_alerts_uncapped(net, disk))
+
+
+def test_live_window_stats_and_heartbeat_equal_batch(spark, small_dir, scratch):
+    log = spark.read.parquet(table_path(small_dir, "topic_log"))
+    stats = live.stream_window_net_stats_from(spark, small_dir)
+    msgs = topics.decode_messages(log, ("topic-net",)).select("ts", "server_id", "net_in", "net_out")
+    from fleetpulse.plans import windows
+
+    want = windows.window_net_stats(msgs).select(*stats.columns)
+    key = ["server_id", "window_start_sec"]
+    got_p = stats.toPandas().sort_values(key).reset_index(drop=True)
+    want_p = want.toPandas().sort_values(key).reset_index(drop=True)
+    assert len(got_p) == len(want_p)
+    assert (got_p[key] == want_p[key]).all().all()
+    for c in ["max_net_in", "max_net_out", "n_rows"]:
+        assert ((got_p[c] == want_p[c]) | (got_p[c].isna() & want_p[c].isna())).all(), c
+    for c in ["avg_net_in", "avg_net_out"]:
+        assert ((got_p[c] - want_p[c]).abs().fillna(0) <= 1e-9 * want_p[c].abs().fillna(1)).all(), c
+
+    beat = live.stream_server_heartbeat_from(spark, small_dir)
+    assert _equal(beat, topics.server_heartbeat(topics.decode_messages(log)))
 
 
 def _equal(a, b):
