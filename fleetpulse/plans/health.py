@@ -15,6 +15,7 @@ from fleetpulse.functions.clock import clock_label, wrapped_clock_label
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.operators.ranking import top_n
 from fleetpulse.operators.runs import label_runs
+from fleetpulse.plans import sql_rules as sql
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE
 from fleetpulse.plans.cpu_mem import cpu_mem_report
 from fleetpulse.plans.net_disk import net_disk_report
@@ -320,3 +321,51 @@ ALERT_EPISODES_CPU_MEM_SQL = _over_cpu_mem(
     FROM runs WHERE alert IS NOT NULL GROUP BY server_id, run
     """
 )
+
+BUSIEST_NET_WINDOWS_SQL = f"""
+WITH clean AS (
+  SELECT {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('ts')} AS t, {sql.number('net_in')} AS v
+  FROM net_data WHERE server_id IS NOT NULL
+),
+win AS (
+  SELECT server_id, w AS s, max(v) AS m
+  FROM clean, unnest({sql.windows('t')}) AS u(w) WHERE t IS NOT NULL GROUP BY server_id, w
+)
+SELECT CAST(row_number() OVER (ORDER BY m DESC, server_id, s) AS INTEGER) AS rank,
+       server_id, s AS window_start_sec, m AS max_net_in
+FROM win WHERE m IS NOT NULL ORDER BY rank LIMIT 10
+"""
+
+
+def _combined_sql() -> str:
+    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
+    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
+
+    return f"""
+WITH cm AS ({CPU_MEM_ALERTS_SQL}), nd AS ({NET_DISK_ALERTS_UNCAPPED_SQL})
+SELECT cm.server_id, cm.window_start, cm.alert AS cpu_mem_alert, nd.alert AS net_disk_alert,
+       nd.server_id IS NOT NULL AS has_net_disk
+FROM cm LEFT JOIN nd ON nd.server_id = {sql.normalized('cm.server_id')} AND nd.window_start = cm.window_start
+"""
+
+
+COMBINED_SERVER_HEALTH_SQL = _combined_sql()
+
+ALERT_EPISODES_NET_DISK_SQL = _over_net_disk(
+    """
+    , secs AS (
+      SELECT *, CAST(split_part(window_start, ':', 1) AS BIGINT) * 3600 + CAST(split_part(window_start, ':', 2) AS BIGINT) * 60
+                + CAST(split_part(window_start, ':', 3) AS BIGINT) AS s
+      FROM report
+    ),
+    flagged AS (
+      SELECT *, CASE WHEN alert IS NOT NULL AND alert IS NOT DISTINCT FROM lag(alert) OVER w
+                      AND s - lag(s) OVER w = 10 THEN 0 ELSE 1 END AS new_run
+      FROM secs WINDOW w AS (PARTITION BY server_id ORDER BY s)
+    ),
+    runs AS (SELECT *, sum(new_run) OVER (PARTITION BY server_id ORDER BY s) AS run FROM flagged)
+    SELECT server_id, any_value(alert) AS alert, arg_min(window_start, s) AS first_start,
+           arg_max(window_end, s) AS last_end, count(*) AS n_windows
+    FROM runs WHERE alert IS NOT NULL GROUP BY server_id, run
+    """
+)

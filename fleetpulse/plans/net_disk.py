@@ -17,6 +17,7 @@ from fleetpulse.functions.alerts import NET_DISK_RULE, AlertRule, classify
 from fleetpulse.functions.clock import clock_label
 from fleetpulse.functions.numbers import round_half_up
 from fleetpulse.operators.ranking import drop_leading
+from fleetpulse.plans import sql_rules as sql
 from fleetpulse.plans.windows import KEY, clock_rejects, family_window_stats
 from fleetpulse.sources.families import FAMILY_BY_NAME
 from fleetpulse.sources.landed import scan_disk_data, scan_net_data
@@ -159,3 +160,15 @@ SELECT server_id,
        alert
 FROM lab
 """
+
+SCAN_NET_DATA_SQL = f"""
+SELECT ts, server_id, {sql.number('net_in')} AS net_in, {sql.number('net_out')} AS net_out FROM net_data
+"""
+
+SCAN_DISK_DATA_SQL = f"""
+SELECT ts, server_id, {sql.number('disk_io')} AS disk_io FROM disk_data
+"""
+
+NET_DISK_ALERTS_SQL = f"""
+SELECT * FROM ({NET_DISK_ALERTS_UNCAPPED_SQL}) r ORDER BY server_id, window_start LIMIT 14400
+"""
