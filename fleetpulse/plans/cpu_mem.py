@@ -317,12 +317,13 @@ def scan_mem_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the report over tables named cpu_data and
 # mem_data, pairing rows explicitly and joining them to the grid by range.
 # Rounding goes through the shortest decimal text of each double.
-CPU_MEM_ALERTS_SQL = r"""
-WITH side AS (
+_CPU_MEM_SIDE = r"""
   SELECT 'cpu' AS family, ts, server_id, cpu_pct AS x FROM cpu_data
   UNION ALL
   SELECT 'mem', ts, server_id, mem_pct FROM mem_data
-),
+"""
+
+_CPU_MEM_REPORT_BODY = r"""
 typed AS (
   SELECT family, server_id,
          CASE WHEN regexp_full_match(ts, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
@@ -374,6 +375,14 @@ SELECT server_id,
 FROM rounded
 """
 
+
+def cpu_mem_alerts_sql(side: str = _CPU_MEM_SIDE) -> str:
+    """The report SQL over ``side``: rows (family, ts, server_id, x) with x as text."""
+    return f"WITH side AS ({side}),\n" + _CPU_MEM_REPORT_BODY
+
+
+CPU_MEM_ALERTS_SQL = cpu_mem_alerts_sql()
+
 _TYPED_SIDES = f"""
 typed AS (
   SELECT 'cpu' AS family, {sql.strict_seconds('ts')} AS t, server_id FROM cpu_data

@@ -111,12 +111,13 @@ def scan_disk_data_from(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the uncapped report over tables named
 # net_data and disk_data. Rounding goes through the shortest decimal text of
 # each double, as the report does.
-NET_DISK_ALERTS_UNCAPPED_SQL = r"""
-WITH fam AS (
+_NET_DISK_FAMILIES = r"""
   SELECT 'net' AS family, ts, server_id, net_in AS a, net_out AS b FROM net_data
   UNION ALL
   SELECT 'disk', ts, server_id, disk_io, NULL FROM disk_data
-),
+"""
+
+_NET_DISK_REPORT_BODY = r"""
 clean AS (
   SELECT family,
          lower(regexp_replace(server_id, '[ \t\n\x0B\f\r]', '', 'g')) AS server_id,
@@ -161,6 +162,14 @@ SELECT server_id,
 FROM lab
 """
 
+
+def net_disk_alerts_uncapped_sql(families: str = _NET_DISK_FAMILIES) -> str:
+    """The uncapped report SQL over ``families``: rows (family, ts, server_id, a, b) with text measures."""
+    return f"WITH fam AS ({families}),\n" + _NET_DISK_REPORT_BODY
+
+
+NET_DISK_ALERTS_UNCAPPED_SQL = net_disk_alerts_uncapped_sql()
+
 SCAN_NET_DATA_SQL = f"""
 SELECT ts, server_id, {sql.number('net_in')} AS net_in, {sql.number('net_out')} AS net_out FROM net_data
 """
