@@ -358,3 +358,15 @@ def merge_net_disk_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = net_disk_stand_in_batches(read_table(spark, data_dir, "net_data"), read_table(spark, data_dir, "disk_data"))
     run_net_disk_batches(spark, root, batches)
     return read_report_table(spark, root, NET_DISK_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): after the last batch each table equals its
+# report over all rows received.
+def _final_table_sql():
+    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
+    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
+
+    return CPU_MEM_ALERTS_SQL, NET_DISK_ALERTS_UNCAPPED_SQL
+
+
+MERGE_CPU_MEM_REPORT_SQL, MERGE_NET_DISK_REPORT_SQL = _final_table_sql()
