@@ -110,14 +110,22 @@ def start_net_disk_alerts(spark: SparkSession, source, out_root: str, checkpoint
     return _run(messages, on_batch, checkpoint, "append", available_now, processing_time)
 
 
-def start_clock_rejects(spark: SparkSession, source, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Append network and disk messages whose clock text is unusable, as rejects."""
-    messages = valid_messages(spark, source, NET_DISK_TOPICS)
-    bad = messages.where(lenient_clock_seconds(F.col("ts")).isNull()).select(
-        "topic", "partition", "offset", "ts", "server_id", *MEASURES, F.lit("bad_clock").alias("reason")
+def start_rejects(spark: SparkSession, source, topics: tuple[str, ...], out_path: str, checkpoint: str) -> StreamingQuery:
+    """Append the messages a live report cannot use, with a reason.
+
+    Invalid payloads keep the reason of the message checks (``not_json``,
+    ``missing_field``, ``bad_type``) and their raw text; valid messages with
+    unusable clock text get ``bad_clock``.
+    """
+    stream = subscribe(spark, source, topics)
+    rows = classified_messages(stream, topics)
+    bad_clock = F.col("reason").isNull() & lenient_clock_seconds(F.col("ts")).isNull()
+    rejects = rows.where(F.col("reason").isNotNull() | bad_clock).select(
+        "topic", "partition", "offset", "ts", "server_id", *MEASURES, "value",
+        F.coalesce(F.col("reason"), F.lit("bad_clock")).alias("reason"),
     )
     return (
-        bad.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+        rejects.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
@@ -223,7 +231,7 @@ def stream_cpu_mem_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_net_disk_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_net_disk_alerts")
     start_net_disk_alerts(spark, _source(data_dir), root, f"{root}/checkpoint").awaitTermination()
-    start_clock_rejects(spark, _source(data_dir), f"{root}/clock_rejects", f"{root}/checkpoint_rejects").awaitTermination()
+    start_rejects(spark, _source(data_dir), NET_DISK_TOPICS, f"{root}/rejects", f"{root}/checkpoint_rejects").awaitTermination()
     return merge.read_report_table(spark, root, NET_DISK_COLUMNS)
 
 

@@ -150,3 +150,18 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/report/bucket=*/*.parquet")}
     unchanged = [p for p in before if after.get(p) == before[p]]
     assert len(unchanged) >= len(before) - 8 and len(unchanged) > 0
+
+
+def test_live_rejects_hold_invalid_messages_and_bad_clocks(spark, odd_dir, scratch):
+    from fleetpulse.functions.clock import lenient_clock_seconds
+
+    source = table_path(odd_dir, "topic_log")
+    live.start_rejects(spark, source, landing.NET_DISK_TOPICS, f"{scratch}/r", f"{scratch}/c").awaitTermination()
+    rejects = spark.read.parquet(f"{scratch}/r")
+    log = spark.read.parquet(source)
+    invalid = topics.quarantine_messages(log, landing.NET_DISK_TOPICS)
+    key = ["topic", "partition", "offset", "reason"]
+    assert _equal(rejects.where(F.col("reason") != "bad_clock").select(*key), invalid.select(*key))
+    valid = topics.decode_messages(log, landing.NET_DISK_TOPICS)
+    bad = valid.where(lenient_clock_seconds(F.col("ts")).isNull()).select("topic", "partition", "offset")
+    assert _equal(rejects.where(F.col("reason") == "bad_clock").select("topic", "partition", "offset"), bad)
