@@ -165,3 +165,23 @@ def test_live_rejects_hold_invalid_messages_and_bad_clocks(spark, odd_dir, scrat
     valid = topics.decode_messages(log, landing.NET_DISK_TOPICS)
     bad = valid.where(lenient_clock_seconds(F.col("ts")).isNull()).select("topic", "partition", "offset")
     assert _equal(rejects.where(F.col("reason") == "bad_clock").select("topic", "partition", "offset"), bad)
+
+
+def test_watermarked_alerts_emit_each_window_once_with_consistent_labels(spark, small_dir, scratch):
+    from fleetpulse.functions.alerts import CPU_MEM_RULE
+
+    live.start_live_cpu_mem_alerts(spark, table_path(small_dir, "topic_log"), f"{scratch}/a", f"{scratch}/c").awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/a").toPandas()
+    assert len(alerts) > 0
+    assert not alerts.duplicated(["server_id", "window_start"]).any()
+    assert ((alerts.window_end - alerts.window_start).dt.total_seconds() == 30).all()
+    assert (alerts.window_start.dt.second % 10 == 0).all()
+    for r in alerts.itertuples():
+        cpu_hi = r.avg_cpu is not None and r.avg_cpu == r.avg_cpu and r.avg_cpu > CPU_MEM_RULE.first_threshold
+        mem_hi = r.avg_mem is not None and r.avg_mem == r.avg_mem and r.avg_mem > CPU_MEM_RULE.second_threshold
+        if r.alert == CPU_MEM_RULE.both_label:
+            assert cpu_hi and mem_hi
+        elif r.alert == CPU_MEM_RULE.first_label:
+            assert cpu_hi and not mem_hi
+        elif r.alert == CPU_MEM_RULE.second_label:
+            assert mem_hi and not cpu_hi
