@@ -17,8 +17,8 @@ from fleetpulse.operators.ranking import top_n
 from fleetpulse.operators.runs import label_runs
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE
-from fleetpulse.plans.cpu_mem import cpu_mem_report
-from fleetpulse.plans.net_disk import net_disk_report
+from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL, cpu_mem_report
+from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL, net_disk_report
 from fleetpulse.plans.windows import window_net_stats
 from fleetpulse.sources.tables import read_table
 
@@ -231,14 +231,10 @@ def busiest_net_windows_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect), each over the report's own reference SQL.
 def _over_cpu_mem(body: str) -> str:
-    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
-
     return f"WITH report AS ({CPU_MEM_ALERTS_SQL}) {body}"
 
 
 def _over_net_disk(body: str) -> str:
-    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
-
     return f"WITH report AS ({NET_DISK_ALERTS_UNCAPPED_SQL}) {body}"
 
 
@@ -338,9 +334,6 @@ FROM win WHERE m IS NOT NULL ORDER BY rank LIMIT 10
 
 
 def _combined_sql() -> str:
-    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
-    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
-
     return f"""
 WITH cm AS ({CPU_MEM_ALERTS_SQL}), nd AS ({NET_DISK_ALERTS_UNCAPPED_SQL})
 SELECT cm.server_id, cm.window_start, cm.alert AS cpu_mem_alert, nd.alert AS net_disk_alert,

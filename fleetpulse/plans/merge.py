@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import lenient_clock_seconds, strict_clock_seconds
 from fleetpulse.operators.windows import WINDOW_SIZE, assign_windows
+from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
 from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
 from fleetpulse.plans.cpu_mem import rounded_side
+from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
 from fleetpulse.plans.net_disk import stats_to_report
 from fleetpulse.plans.windows import usable_family
@@ -362,11 +364,5 @@ def merge_net_disk_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): after the last batch each table equals its
 # report over all rows received.
-def _final_table_sql():
-    from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
-    from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
-
-    return CPU_MEM_ALERTS_SQL, NET_DISK_ALERTS_UNCAPPED_SQL
-
-
-MERGE_CPU_MEM_REPORT_SQL, MERGE_NET_DISK_REPORT_SQL = _final_table_sql()
+MERGE_CPU_MEM_REPORT_SQL = CPU_MEM_ALERTS_SQL
+MERGE_NET_DISK_REPORT_SQL = NET_DISK_ALERTS_UNCAPPED_SQL
