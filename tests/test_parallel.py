@@ -1,0 +1,9 @@
+from fleetpulse.operators.parallel import spread
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    narrow = spark.range(1000).coalesce(1)
+    wide = spark.range(0, 1000, 1, 16)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    assert spread(wide, 4) is wide
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(1000))

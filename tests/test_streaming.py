@@ -185,3 +185,21 @@ def test_watermarked_alerts_emit_each_window_once_with_consistent_labels(spark,
             assert cpu_hi and not mem_hi
         elif r.alert == CPU_MEM_RULE.second_label:
             assert mem_hi and not cpu_hi
+
+
+def test_replaying_a_batch_gives_the_same_table(spark, small_dir):
+    from fleetpulse.session import run_folder
+    from fleetpulse.sources.tables import read_table
+
+    cpu, mem = read_table(spark, small_dir, "cpu_data"), read_table(spark, small_dir, "mem_data")
+    (c1, m1), (c2, m2) = merge.cpu_mem_stand_in_batches(cpu, mem)
+    root = run_folder(spark, "test_merge_replay")
+    state, bounds, _ = merge.cpu_mem_batch_update(spark, root, 0, None, None, merge.cpu_mem_batch_state(c1, m1))
+    second = merge.cpu_mem_batch_state(c2, m2)
+    merge.cpu_mem_batch_update(spark, root, 1, state, bounds, second)
+    # The same batch again from the same committed state, as after a failure
+    # between the table merge and the state commit.
+    _, _, counts = merge.cpu_mem_batch_update(spark, root, 1, state, bounds, second)
+    assert counts["insert"] == counts["update"] == counts["delete"] == 0
+    table = merge.read_report_table(spark, root, cpu_mem.REPORT_COLUMNS)
+    assert _equal(table, cpu_mem.cpu_mem_alerts(cpu, mem))
