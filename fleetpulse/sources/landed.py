@@ -27,7 +27,10 @@ def family_text_schema(family: Family) -> T.StructType:
 def read_family_csv(spark: SparkSession, path: str, family: str) -> DataFrame:
     """Read a headerless landed CSV by position, every field as text.
 
-    White space is kept, since ``" s1"`` and ``"s1"`` are different ids.
+    White space is kept, since ``" s1"`` and ``"s1"`` are different ids. An
+    empty field reads as NULL. Files are read line by line so that large
+    files split across tasks; fields with line breaks inside are not
+    supported.
     """
     fam = FAMILY_BY_NAME[family]
     return (
