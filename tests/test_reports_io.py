@@ -35,3 +35,15 @@ def test_daily_profile_without_valid_clock(spark):
     row = samples.server_daily_profile(raw).where(F.col("server_id") == "a").first()
     assert row.n_rows == 2 and row.first_ts is None and row.last_ts is None
     assert row.avg_cpu == 2.0 and row.max_mem == 2.0
+
+
+def test_single_file_report_keeps_order(spark, small_dir, scratch):
+    import glob
+
+    report = cpu_mem.cpu_mem_alerts_from(spark, small_dir)
+    write_report(report, f"{scratch}/one", single_file=True)
+    parts = glob.glob(f"{scratch}/one/part-*.csv")
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()[1:]
+    keys = [tuple(line.split(",")[:2]) for line in lines]
+    assert keys == sorted(keys) and len(keys) == report.count()
