@@ -81,3 +81,20 @@ def test_offset_gaps_find_holes(spark):
     holes = log.where(~F.col("offset").isin(2, 3))
     gaps = topics.topic_offset_gaps(holes).collect()
     assert [(g.gap_from, g.gap_to, g.n_missing) for g in gaps] == [(2, 3, 2)]
+
+
+def test_publish_appends_with_increasing_offsets(spark, scratch):
+    from fleetpulse.sources.topics import publish, read_log
+
+    # Payloads made up for the test.
+    msgs = spark.createDataFrame([("topic-cpu", b'{"n": %d}' % i) for i in range(50)], "topic string, value binary")
+    target = f"{scratch}/log"
+    publish(msgs.repartition(4), target)
+    first_max = read_log(spark, target).agg(F.max("offset")).first()[0]
+    publish(msgs.repartition(4), target)
+    log = read_log(spark, target)
+    assert log.count() == 100
+    assert log.select("topic", "partition", "offset").distinct().count() == 100
+    second = log.where(F.col("offset") > first_max)
+    assert second.count() == 50
+    assert set(r.partition for r in log.select("partition").distinct().collect()) <= {0, 1, 2}
