@@ -21,3 +21,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def read_documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is not in ``dropped``; rows with a NULL id stay."""
+    return docs.join(written(dropped.select(id_col).distinct(), "dropped-ids"), id_col, "left_anti").select(docs.columns)
