@@ -31,9 +31,12 @@ class WordModel:
     def __init__(self, counts: dict[str, dict[str, int]], longest: int = 5):
         self.languages = sorted(counts)
         self.longest = longest
+        self.rows: list[np.ndarray] = []
         self.words = self._table(counts)
         self.grams = [self._table({lang: self._gram_counts(words, n) for lang, words in counts.items()}) for n in range(1, longest + 1)]
-        self._unseen: dict[str, np.ndarray] = {}
+        self.logs = np.concatenate(self.rows) if counts else np.zeros((0, 0))
+        self.rows = []
+        self._unseen: dict[str, tuple[int, ...]] = {}
 
     @staticmethod
     def _gram_counts(words: dict[str, int], n: int) -> Counter:
@@ -42,41 +45,47 @@ class WordModel:
             padded = f" {word} "
             for i in range(len(padded) - n + 1):
                 found[padded[i : i + n]] += times
+        found.pop(" ", None)
         return found
 
-    def _table(self, counts: dict[str, dict[str, int]]) -> dict[str, np.ndarray]:
-        known = {key for words in counts.values() for key in words}
-        lows = [0.5 / (sum(counts[lang].values()) + 0.5 * len(known) + 1) for lang in self.languages]
-        table = {key: np.log(np.array(lows, np.float32)) for key in known}
+    def _table(self, counts: dict[str, dict[str, int]]) -> dict[str, int]:
+        """Row of each key in the matrix of log frequencies, which grows by the keys."""
+        before = sum(map(len, self.rows))
+        known = {key: before + i for i, key in enumerate(sorted({key for words in counts.values() for key in words}))}
+        seen = np.full((len(known), len(self.languages)), 0.5)
         for i, lang in enumerate(self.languages):
             for key, times in counts[lang].items():
-                table[key][i] = np.log((times + 0.5) * 2 * lows[i])
-        return table
+                seen[known[key] - before, i] += times
+        self.rows.append(np.log(seen / seen.sum(axis=0)))
+        return known
 
-    def _back_off(self, word: str) -> np.ndarray:
+    def _back_off(self, word: str) -> tuple[int, ...]:
+        """Rows of the longest known n-grams of an unseen word; none if no part of it is known."""
         padded = f" {word} "
         for n in range(min(self.longest, len(padded)), 0, -1):
             table = self.grams[n - 1]
-            known = [table[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in table and g != " "]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def score_word(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return known
-        if (cached := self._unseen.get(word)) is None:
-            if len(self._unseen) >= CACHED_WORDS:
-                self._unseen.clear()
-            cached = self._unseen[word] = self._back_off(word)
-        return cached
+            if known := tuple(table[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in table):
+                return known
+        return ()
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Best language and its probability given equal priors."""
         found = Counter(WORD.findall((text or "").lower()))
         if not self.languages or not any(map(str.isalpha, "".join(found))):
             return UNDETERMINED, 0.0
-        likely = np.array(list(found.values()), np.float64) @ np.array([self.score_word(w) for w in found], np.float64)
+        rows, weights = [], []
+        for word, times in found.items():
+            if (row := self.words.get(word)) is not None:
+                rows.append(row)
+                weights.append(times)
+                continue
+            if (parts := self._unseen.get(word)) is None:
+                if len(self._unseen) >= CACHED_WORDS:
+                    self._unseen.clear()
+                parts = self._unseen[word] = self._back_off(word)
+            rows += parts
+            weights += [times / len(parts)] * len(parts) if parts else []
+        likely = np.array(weights, np.float64) @ self.logs[np.array(rows, np.int64)]
         chance = np.exp(likely - likely.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())

@@ -2,10 +2,10 @@
 
 Every distinct shingle set gets a MinHash signature, cut into one label for
 each tree of the forest. Sorted by label, sets that share a prefix are
-neighbours in that tree's trie. Matching starts at long prefixes, which only
-near-identical sets share, and shortens them until the chance that a pair at
-the threshold meets in some tree reaches the target recall. Every candidate
-is verified on its exact shingle sets.
+neighbours in that tree's trie. The matched prefix starts at the whole label
+and is shortened until the chance that a pair at the threshold meets in some
+tree reaches the target recall. Every candidate is verified on its exact
+shingle sets.
 
 Groups of copies are never expanded into all pairs. Sets under one trie node
 are compared with the node's smallest id first. Only sets that this leaves in
@@ -26,39 +26,38 @@ from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.shingles import powers, scramble, shingle_sets
 from fleetpulse.llm.storage import read_documents, written
 
-TREES = 16
-LONGEST_PREFIX = 8
-HASHES_AT_ONCE = 1 << 14
-_factors = scramble(powers(3, TREES * LONGEST_PREFIX)) | np.uint64(1)
+TREES = 40
+LONGEST_PREFIX = 16
+SHINGLES_AT_ONCE = 1 << 11
 
 
-def shortest_prefix(threshold: float, recall: float, trees: int = TREES) -> int:
-    """Longest prefix at which a pair at the threshold still meets with the target recall."""
-    for length in range(LONGEST_PREFIX, 1, -1):
-        if 1 - (1 - threshold**length) ** trees >= recall:
-            return length
-    return 1
+def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
+    """Shorten the prefixes until a pair at the threshold meets with the target recall."""
+    length = LONGEST_PREFIX
+    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
+        length -= 1
+    return length
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Smallest shingle under each of the forest's hash functions."""
-    low = np.full(len(_factors), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), HASHES_AT_ONCE):
-        part = shingles[i : i + HASHES_AT_ONCE]
-        for k, factor in enumerate(_factors):
-            low[k] = min(low[k], (part * factor).min())
-    return low
+def trie_nodes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Node of a shingle set in every tree: the hash of its MinHash prefix there.
 
-
-def prefix_hashes(low: np.ndarray, lengths: list[int]) -> list[list[int]]:
-    """For each prefix length, the hashed trie node of the signature in every tree."""
-    labels = low.reshape(TREES, LONGEST_PREFIX)
-    return [[xxhash.xxh3_64_intdigest(label[:n].tobytes(), seed=n * TREES + t) - (1 << 63) for t, label in enumerate(labels)] for n in lengths]
+    ``factors`` holds a row of hash functions for each tree.
+    """
+    high, low = (shingles >> np.uint64(32)).astype(np.uint32), np.full(factors.size, 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(high), SHINGLES_AT_ONCE):
+        low = np.minimum(low, (high[i : i + SHINGLES_AT_ONCE, None] * factors.ravel()).min(axis=0))
+    mixed = np.arange(len(factors), dtype=np.uint64)
+    for label in low.reshape(factors.shape).T:
+        mixed = scramble(mixed + label)
+    return mixed.view(np.int64)
 
 
-def _nodes(docs: DataFrame, lengths: list[int]) -> DataFrame:
+def _nodes(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, digest, nodes`` of each text with words; digest names the shingle set."""
 
+    factors = (scramble(powers(3, TREES * length)) >> np.uint64(32)).astype(np.uint32).reshape(TREES, length) | np.uint32(1)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, digests, nodes = [], [], []
@@ -66,12 +65,12 @@ def _nodes(docs: DataFrame, lengths: list[int]) -> DataFrame:
                 if len(shingles):
                     ids.append(doc_id)
                     digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                    nodes.append(prefix_hashes(signature(shingles), lengths))
+                    nodes.append(trie_nodes(shingles, factors))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(nodes, pa.list_(pa.list_(pa.int64())))], ["doc_id", "digest", "nodes"]
+                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", "digest", "nodes"]
             )
 
-    return docs.mapInArrow(sign, "doc_id bigint, digest binary, nodes array<array<bigint>>")
+    return docs.mapInArrow(sign, "doc_id bigint, digest binary, nodes array<bigint>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -108,20 +107,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     table gives no rows; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    lengths = [LONGEST_PREFIX, shortest_prefix(threshold, recall)]
-    signed = written(_nodes(texts.where("doc_id IS NOT NULL"), lengths), "signatures")
+    signed = written(_nodes(texts.where("doc_id IS NOT NULL"), prefix_length(threshold, recall)), "signatures")
     sets = signed.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("nodes").alias("nodes"))
     sets = written(sets, "distinct-sets")
     member = signed.select("doc_id", "digest").join(sets.select("digest", "set_id"), "digest").select("doc_id", "set_id")
 
-    under = sets.select("set_id", F.posexplode("nodes").alias("step", "trees")).select("set_id", "step", F.explode("trees").alias("node"))
-    shared = under.groupBy("step", "node").agg(F.min("set_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    under = written(under.join(shared.drop("n"), ["step", "node"]), "trie-nodes")
+    under = sets.select("set_id", F.explode("nodes").alias("node"))
+    shared = under.groupBy("node").agg(F.min("set_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    under = written(under.join(shared.drop("n"), "node"), "trie-nodes")
     stars = verified(under.where("set_id > first_id").select(F.col("first_id").alias("a"), F.col("set_id").alias("b")), texts, threshold)
     stars = written(stars, "links")
     groups = connected_components(stars).toDF("set_id", "part")
 
-    placed = under.where("step = 1").join(groups, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+    placed = under.join(groups, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     parts = placed.groupBy("node", "part").count().groupBy("node").agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("n"))
     placed = written(placed.join(parts.where("n > 1"), "node").select("node", "set_id", "part", "largest"), "split-nodes")
     others = placed.where("part != largest").select("node", F.col("set_id").alias("x"), F.col("part").alias("x_part"))
