@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import read_documents, written
+from fleetpulse.llm.windows import window_hashes
 
 WINDOW_WORDS = 5
 # Units of measure and currency that may follow a number.
@@ -49,12 +50,6 @@ def template(text: Column) -> Column:
     return _tokens(F.lower(text))
 
 
-def _windows(words: Column, n: int) -> Column:
-    """Hash of every run of ``n`` words; none for a shorter text."""
-    starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, n)))
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", coverage: float = 0.8) -> DataFrame:
     """``doc_id, item_id, covered, n_slots, changed`` for each benchmark item found in a document.
@@ -72,12 +67,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.transform(F.arrays_zip(F.col("words").alias("kind"), values(F.col("item_text")).alias("value")), lambda x, i: F.struct(i.alias("at"), x.kind.alias("kind"), x.value.alias("value"))),
         lambda s: s.kind.isin("_unit_", "_num_", "_name_"),
     )
-    hashed = written(items.select("item_id", F.posexplode(_windows(F.col("words"), WINDOW_WORDS)).alias("item_at", "window")), "benchmark-windows")
+    hashed = written(items.select("item_id", F.posexplode(window_hashes(F.col("words"), WINDOW_WORDS)).alias("item_at", "window")), "benchmark-windows")
     sizes = hashed.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     seen = texts.select("doc_id", template(F.col("text")).alias("words"))
-    seen = seen.select("doc_id", F.posexplode(_windows(F.col("words"), WINDOW_WORDS)).alias("at", "window"))
+    seen = seen.select("doc_id", F.posexplode(window_hashes(F.col("words"), WINDOW_WORDS)).alias("at", "window"))
     hits = written(seen.join(hashed, "window").select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")), "benchmark-hits")
     found = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n")).join(sizes, "item_id")
     found = found.withColumn("covered", F.col("n") / F.col("n_windows")).where(F.col("covered") >= coverage)
