@@ -26,10 +26,13 @@ SHINGLE_WORDS = 5
 BANDS = 36
 
 
-def _shingled(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``shingles``. The words are a column of their own, so they are cut once a text."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return texts.withColumn("words", words).withColumn("shingles", window_hashes(F.col("words"), SHINGLE_WORDS)).drop("text", "words")
+def _worded(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``, a column of their own so that they are cut once a text."""
+    return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))).drop("text")
+
+
+def _shingles() -> Column:
+    return window_hashes(F.col("words"), SHINGLE_WORDS)
 
 
 def _bands(shingles: str) -> Column:
@@ -48,14 +51,15 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_col:
     one document. An empty table gives no rows; other columns are not read.
     """
     known = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
-    known = _shingled(known).select("license", F.array_distinct("shingles").alias("wanted")).where(F.size("wanted") > 0)
+    known = _worded(known).select("license", F.array_distinct(_shingles()).alias("wanted"))
+    known = written(known, "notices").where(F.size("wanted") > 0)
     known = known.withColumn("half", F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted")))).cast("int"))
     single = known.select("half", F.explode("wanted").alias("shingle")).groupBy("shingle").agg(F.collect_set("half").alias("halves"))
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    seen = _shingled(texts).select("doc_id", F.explode("shingles").alias("shingle"))
+    seen = _worded(texts).select("doc_id", F.explode(_shingles()).alias("shingle"))
     holding = written(seen.join(F.broadcast(single), "shingle", "left_semi").select("doc_id").distinct(), "notice-candidates")
-    shingled = written(_shingled(texts.join(holding, "doc_id", "left_semi")), "notice-shingles")
+    shingled = written(_worded(texts.join(holding, "doc_id", "left_semi")).select("doc_id", _shingles().alias("shingles")), "notice-shingles")
     hits = shingled.select("doc_id", "shingles", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(single), "shingle")
     near = hits.select("doc_id", "shingles", "at", F.explode("halves").alias("half"))
     near = near.withColumn("place", F.explode(F.array(F.floor(F.col("at") / F.col("half")), F.floor(F.col("at") / F.col("half")) - 1))).where("place >= 0 OR at < half")
