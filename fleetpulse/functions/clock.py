@@ -61,8 +61,9 @@ def clock_label(seconds: Column) -> Column:
     Built from integer arithmetic and string concatenation, which stay in
     generated code (``format_string`` would call a formatter per row).
     """
-    hours = F.floor(seconds / 3600)
-    minutes = F.floor(F.pmod(seconds, F.lit(3600)) / 60)
+    in_hour = F.pmod(seconds, F.lit(3600))
+    hours = F.call_function("div", seconds - in_hour, F.lit(3600))
+    minutes = F.call_function("div", in_hour, F.lit(60))
     secs = F.pmod(seconds, F.lit(60))
     label = F.concat_ws(":", _two_digits(hours), _two_digits(minutes), _two_digits(secs))
     return F.when(seconds.isNotNull(), label)

@@ -26,12 +26,12 @@ _PAYLOAD_SCHEMA = ", ".join(
     ["ts variant", "server_id variant"] + [f"{m} variant" for m in MEASURES] + ["_corrupt string"]
 )
 _PARSE_OPTIONS = {
+    "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
-# JSON white space around a payload.
-_JSON_SPACE = " \t\n\r"
+_ARRAY_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 _INF = float("inf")
 
@@ -63,17 +63,16 @@ def _measures_of(topic: Column) -> list[tuple[Column, str]]:
 def reject_reason(topic: Column, value: Column, payload: Column) -> Column:
     """First failed check for a message on a metric topic, NULL when valid."""
     text = value.cast("string")
-    # The reader stops after the first object, so a payload must also be
-    # braced at both ends (no trailing text). Checked on the trimmed ends
-    # rather than with a pattern over the whole payload.
-    core = F.btrim(text, F.lit(_JSON_SPACE))
-    one_object = core.startswith("{") & core.endswith("}")
+    # The reader stops after the first value. As an element of an array that
+    # a closing 0 follows, the payload must be one value to its very end.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _ARRAY_OPTIONS)
+    one_object = (F.size(elements) == 2) & F.schema_of_variant(F.get(elements, F.lit(0))).startswith("OBJECT")
     not_json = (
         value.isNull()
         | ~F.is_valid_utf8(text)
         | payload.isNull()
         | payload.getField("_corrupt").isNotNull()
-        | ~one_object
+        | ~F.coalesce(one_object, F.lit(False))
     )
     missing = payload.getField("ts").isNull() | payload.getField("server_id").isNull()
     bad_type = ~_is_text_or_null(payload.getField("ts")) | ~_is_text_or_null(payload.getField("server_id"))

@@ -20,7 +20,7 @@ def window_starts(t: Column, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE)
     """Array of the starts of every window holding second ``t``, latest first."""
     if size % slide != 0:
         raise ValueError("window size must be a multiple of the slide")
-    base = F.floor(t / slide) * slide
+    base = t.cast("bigint") - F.pmod(t.cast("bigint"), F.lit(slide))
     return F.array(*[base - k * slide for k in range(size // slide)])
 
 
@@ -49,7 +49,7 @@ def window_grid(
     subqueries), so the grid is generated per server row without a join and
     stays partitioned like ``servers``.
     """
-    first = F.floor(first_t / slide) * slide
+    first = first_t.cast("bigint") - F.pmod(first_t.cast("bigint"), F.lit(slide))
     return servers.select(
         F.col(server_col),
         F.explode(F.sequence(first, last_t.cast("bigint"), F.lit(slide).cast("bigint"))).alias(start_col),

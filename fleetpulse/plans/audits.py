@@ -34,13 +34,15 @@ def landed_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
     Distinct rows come from a ``groupBy`` on all columns (NULL equal to
     NULL), which Spark pre-aggregates map side, so heavy repetition shrinks
-    before the shuffle.
+    before the shuffle. A message is told by its place in the log, so the
+    payloads of the topic log are not shuffled.
     """
     parts = []
     for name in RAW_TABLES:
         df = tables[name]
         has_keys = "ts" in df.columns and "server_id" in df.columns
-        per_row = df.groupBy(*df.columns).agg(
+        identity = ["topic", "partition", "offset"] if name == "topic_log" else df.columns
+        per_row = df.groupBy(*identity).agg(
             F.count(F.lit(1)).alias("_c"),
             *(
                 [
@@ -51,8 +53,8 @@ def landed_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
                 else []
             ),
         )
-        null_ts = F.sum(F.col("_c") * F.col("_nt")) if has_keys else F.lit(None)
-        null_srv = F.sum(F.col("_c") * F.col("_ns")) if has_keys else F.lit(None)
+        null_ts = F.coalesce(F.sum(F.col("_c") * F.col("_nt")), F.lit(0)) if has_keys else F.lit(None)
+        null_srv = F.coalesce(F.sum(F.col("_c") * F.col("_ns")), F.lit(0)) if has_keys else F.lit(None)
         parts.append(
             per_row.agg(
                 F.lit(name).alias("table_name"),

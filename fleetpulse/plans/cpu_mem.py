@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.alerts import CPU_MEM_RULE, AlertRule, classify
 from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
 from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
-from fleetpulse.operators.parallel import spread
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.session import materialize
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, window_grid
@@ -45,7 +44,7 @@ def rounded_side(raw: DataFrame, measure: str) -> DataFrame:
     NULL clock or id can never pair and are dropped here.
     """
     value = F.round(to_float32(measure_value(F.col(measure), raw.schema[measure].dataType)), 2)
-    return spread(raw).select(
+    return raw.select(
         strict_clock_seconds(F.col("ts")).alias("t"),
         F.col("server_id"),
         value.alias(measure),
@@ -238,44 +237,41 @@ def unmatched_cpu_mem(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
 def cpu_mem_correlation(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
     """Sample Pearson correlation of CPU against memory per server over aligned pairs.
 
-    Uses the same pre-aggregated keys idea: per key, the pair sums of x, y,
-    x*x, y*y and x*y follow from each side's sums times the other side's
-    count, so repeats multiply without a join blow-up.
+    Each side is reduced per key to its count, mean and sum of squared
+    deviations. A key with ``a`` CPU and ``b`` memory rows stands for
+    ``a * b`` pairs, whose deviations from the server's means follow from
+    those, so repeats multiply without a join blow-up and no large sums are
+    subtracted from each other.
     """
-    cpu = rounded_side(cpu_raw, "cpu_pct").where(F.col("cpu_pct").isNotNull())
-    mem = rounded_side(mem_raw, "mem_pct").where(F.col("mem_pct").isNotNull())
-    x = F.col("cpu_pct").cast("double")
-    y = F.col("mem_pct").cast("double")
-    cpu_k = cpu.groupBy("t", "server_id").agg(
-        F.count(F.lit(1)).alias("a"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-        F.min(x).alias("x_lo"), F.max(x).alias("x_hi"),
+    keys = _moments(cpu_raw, "cpu_pct", "x").join(_moments(mem_raw, "mem_pct", "y"), ["t", "server_id"])
+    pairs = F.col("n_x") * F.col("n_y")
+    means = keys.groupBy("server_id").agg(
+        F.sum(pairs).alias("n_pairs"),
+        (F.sum(pairs * F.col("mean_x")) / F.sum(pairs)).alias("all_x"),
+        (F.sum(pairs * F.col("mean_y")) / F.sum(pairs)).alias("all_y"),
+        (F.min("low_x") < F.max("high_x")).alias("x_varies"),
+        (F.min("low_y") < F.max("high_y")).alias("y_varies"),
     )
-    mem_k = mem.groupBy("t", "server_id").agg(
-        F.count(F.lit(1)).alias("b"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
-        F.min(y).alias("y_lo"), F.max(y).alias("y_hi"),
+    off_x, off_y = F.col("mean_x") - F.col("all_x"), F.col("mean_y") - F.col("all_y")
+    sums = keys.join(means, "server_id").groupBy("server_id").agg(
+        F.first("n_pairs").alias("n_pairs"),
+        F.sum(pairs * off_x * off_y).alias("cov"),
+        F.sum(F.col("n_y") * (F.col("apart_x") + F.col("n_x") * off_x * off_x)).alias("var_x"),
+        F.sum(F.col("n_x") * (F.col("apart_y") + F.col("n_y") * off_y * off_y)).alias("var_y"),
+        F.first(F.col("x_varies") & F.col("y_varies")).alias("varies"),
     )
-    keys = cpu_k.join(mem_k, ["t", "server_id"], "inner")
-    per_server = keys.groupBy("server_id").agg(
-        F.sum(F.col("a") * F.col("b")).alias("n"),
-        F.sum(F.col("sx") * F.col("b")).alias("sx"),
-        F.sum(F.col("sy") * F.col("a")).alias("sy"),
-        F.sum(F.col("sxx") * F.col("b")).alias("sxx"),
-        F.sum(F.col("syy") * F.col("a")).alias("syy"),
-        F.sum(F.col("sx") * F.col("sy")).alias("sxy"),
-        (F.min("x_lo") < F.max("x_hi")).alias("x_varies"),
-        (F.min("y_lo") < F.max("y_hi")).alias("y_varies"),
+    r = F.col("cov") / (F.sqrt("var_x") * F.sqrt("var_y"))
+    pearson = F.when((F.col("n_pairs") >= 2) & F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return sums.select("server_id", "n_pairs", pearson.alias("pearson"))
+
+
+def _moments(raw: DataFrame, measure: str, side: str) -> DataFrame:
+    """Count, mean, range and sum of squared deviations of a measure per clock and server."""
+    value = F.col(measure).cast("double")
+    return rounded_side(raw, measure).where(F.col(measure).isNotNull()).groupBy("t", "server_id").agg(
+        F.count(F.lit(1)).alias(f"n_{side}"), F.avg(value).alias(f"mean_{side}"), (F.var_pop(value) * F.count(F.lit(1))).alias(f"apart_{side}"),
+        F.min(value).alias(f"low_{side}"), F.max(value).alias(f"high_{side}"),
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    r = cov / F.sqrt(vx * vy)
-    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    # Zero variance is decided exactly (all values equal), not from the
-    # cancellation-prone sums of squares.
-    varies = F.col("x_varies") & F.col("y_varies") & (vx > 0) & (vy > 0)
-    pearson = F.when((F.col("n") >= 2) & varies, clipped)
-    return per_server.select("server_id", F.col("n").alias("n_pairs"), pearson.alias("pearson"))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -311,6 +311,9 @@ def net_disk_batch_update(spark: SparkSession, root: str, version: int, state: D
 
 
 def read_report_table(spark: SparkSession, root: str, columns) -> DataFrame:
+    """The merged report; no rows if no batch has produced any."""
+    if not table_exists(spark, f"{root}/report"):
+        return spark.createDataFrame([], ", ".join(f"{c} {'double' if c.startswith(('avg_', 'max_')) else 'string'}" for c in columns))
     return spark.read.parquet(f"{root}/report").select(*columns)
 
 

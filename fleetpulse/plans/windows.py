@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.clock import lenient_clock_seconds, strict_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import measure_value
-from fleetpulse.operators.parallel import spread
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
 from fleetpulse.sources.families import FAMILIES, FAMILY_BY_NAME, Family
@@ -33,7 +32,7 @@ def clean_family(raw: DataFrame, family: Family) -> DataFrame:
 
     Keeps rows with a non-NULL id; ``t`` is NULL for unusable clock text.
     """
-    return spread(raw).select(
+    return raw.select(
         F.col("ts"),
         normalize_server_id(F.col("server_id")).alias("server_id"),
         lenient_clock_seconds(F.col("ts")).alias("t"),
