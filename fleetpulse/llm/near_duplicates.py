@@ -9,7 +9,8 @@ shingle sets.
 
 Groups of copies are never expanded into all pairs. Sets under one trie node
 are compared with the node's smallest id first. Only sets that this leaves in
-different groups are then compared with each other.
+different groups are then compared with each other, after a sketch of the
+signatures has ruled out the pairs that are clearly below the threshold.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
-from fleetpulse.llm.shingles import powers, scramble, shingle_sets
+from fleetpulse.llm.shingles import STEP, powers, scramble, shingle_sets
 from fleetpulse.llm.storage import read_documents, written
 
 TREES = 40
@@ -39,10 +40,11 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
     return length
 
 
-def trie_nodes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Node of a shingle set in every tree: the hash of its MinHash prefix there.
+def trie_nodes(shingles: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Node of a shingle set in every tree, and a sketch with one bit for each hash function.
 
-    ``factors`` holds a row of hash functions for each tree.
+    ``factors`` holds a row of hash functions for each tree. A node is the
+    hash of the set's MinHash prefix there.
     """
     high, low = (shingles >> np.uint64(32)).astype(np.uint32), np.full(factors.size, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(high), SHINGLES_AT_ONCE):
@@ -50,27 +52,42 @@ def trie_nodes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     mixed = np.arange(len(factors), dtype=np.uint64)
     for label in low.reshape(factors.shape).T:
         mixed = scramble(mixed + label)
-    return mixed.view(np.int64)
+    bits = scramble(low + np.arange(low.size, dtype=np.uint64) * np.uint64(STEP)) & np.uint64(1)
+    return mixed.view(np.int64), np.packbits(bits[: bits.size // 64 * 64].astype(np.uint8)).view(np.int64)
+
+
+def like_enough(a: str, b: str, threshold: float, n_bits: int) -> Column:
+    """Whether two sketches agree on as many bits as a pair at the threshold does, five deviations allowed.
+
+    Sets at the threshold fail with a chance of one in a million or less.
+    """
+    share = (1 + threshold) / 2
+    most_apart = n_bits - (n_bits * share - 5 * (n_bits * share * (1 - share)) ** 0.5)
+    apart = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(n_bits // 64))
+    return apart <= most_apart
 
 
 def _nodes(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, digest, nodes`` of each text with words; digest names the shingle set."""
+    """``doc_id, digest, nodes, sketch`` of each text with words; digest names the shingle set."""
 
     factors = (scramble(powers(3, TREES * length)) >> np.uint64(32)).astype(np.uint32).reshape(TREES, length) | np.uint32(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, digests, nodes = [], [], []
+            ids, digests, nodes, sketches = [], [], [], []
             for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
                 if len(shingles):
                     ids.append(doc_id)
                     digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                    nodes.append(trie_nodes(shingles, factors))
+                    under, sketch = trie_nodes(shingles, factors)
+                    nodes.append(under)
+                    sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", "digest", "nodes"]
+                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "nodes", "sketch"],
             )
 
-    return docs.mapInArrow(sign, "doc_id bigint, digest binary, nodes array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, digest binary, nodes array<bigint>, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -107,8 +124,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     table gives no rows; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = written(_nodes(texts.where("doc_id IS NOT NULL"), prefix_length(threshold, recall)), "signatures")
-    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("nodes").alias("nodes"))
+    length = prefix_length(threshold, recall)
+    signed = written(_nodes(texts.where("doc_id IS NOT NULL"), length), "signatures")
+    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("nodes").alias("nodes"), F.first("sketch").alias("sketch"))
     sets = written(sets, "distinct-sets")
     member = signed.select("doc_id", "digest").join(sets.select("digest", "set_id"), "digest").select("doc_id", "set_id")
 
@@ -121,9 +139,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = under.join(groups, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     parts = placed.groupBy("node", "part").count().groupBy("node").agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("n"))
-    placed = written(placed.join(parts.where("n > 1"), "node").select("node", "set_id", "part", "largest"), "split-nodes")
-    others = placed.where("part != largest").select("node", F.col("set_id").alias("x"), F.col("part").alias("x_part"))
+    placed = placed.join(parts.where("n > 1"), "node").join(sets.select("set_id", "sketch"), "set_id")
+    placed = written(placed.select("node", "set_id", "part", "largest", "sketch"), "split-nodes")
+    others = placed.where("part != largest").select("node", F.col("set_id").alias("x"), F.col("part").alias("x_part"), F.col("sketch").alias("x_sketch"))
     apart = others.join(placed, "node").where("part != x_part AND (part = largest OR x < set_id)")
+    apart = apart.where(like_enough("sketch", "x_sketch", threshold, TREES * length // 64 * 64))
     late = verified(apart.select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")), texts, threshold)
 
     copies = member.where("doc_id != set_id").select(F.col("set_id").alias("a"), F.col("doc_id").alias("b"))
