@@ -33,7 +33,7 @@ def text_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"</?[A-Za-z!][^>]*>", "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", ratio: float = 0.2, fewest_pages: int = 3) -> DataFrame:
