@@ -176,6 +176,8 @@ def _with_bytes(texts: DataFrame, places: DataFrame, min_length: int) -> DataFra
 def _index_shard(min_length: int):
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("tag", "ascending"), ("start", "ascending")])
+        place = np.stack([table[c].to_numpy() for c in ("id", "tag", "start")])
+        table = table.take(np.flatnonzero(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))))
         piece, offset = RunLengthIndex(table["piece"].to_pylist(), min_length).repeated()
         starts = table["start"].to_numpy()[piece] + offset
         return pa.table({"id": table["id"].take(piece), "tag": table["tag"].take(piece), "start": starts, "n": np.ones(len(piece), np.int32)})
@@ -210,7 +212,7 @@ def repeated_strings(texts: DataFrame, min_length: int, shard_bytes: int = SHARD
     sizes = written(sizes.where((F.col("kinds") > 1) | (F.col("most") > within)).select("key", "size"), "mixed-keys")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     firsts = distinct.join(sizes, "key").select("key", "first.*", "size")
-    mixed = written(found.select("key", "id", "tag", "start", "n", "piece").join(firsts, ["key", "id", "tag", "start"]).dropDuplicates(["id", "tag", "start"]), "mixed-pieces")
+    mixed = written(found.select("key", "id", "tag", "start", "n", "piece").join(firsts, ["key", "id", "tag", "start"]), "mixed-pieces")
     shard = F.pmod(F.xxhash64("key"), F.lit(total // shard_bytes + 1))
     indexed = mixed.where(F.col("size") <= shard_bytes).withColumn("shard", shard).groupBy("shard").applyInArrow(_index_shard(min_length), PLACE)
     return copies.unionByName(indexed).unionByName(_single_strings(mixed.where(F.col("size") > shard_bytes), min_length))
