@@ -30,7 +30,7 @@ from fleetpulse.llm.storage import read_documents, written
 
 ANCHOR = 32
 LONGEST_PIECE = 1 << 12
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 SHARD_BYTES = 1 << 20
 BATCH_BYTES = 1 << 22
 SEPARATOR = b"\xff"  # never part of UTF-8
@@ -58,19 +58,31 @@ def _smallest_hashes(text: bytes, min_length: int) -> np.ndarray:
     return low
 
 
-def cut_pieces(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``keys, starts, counts``: pieces of consecutive strings that share a key."""
-    keys, starts, counts = [], [], []
-    for at in range(0, len(text) - min_length + 1, BLOCK):
-        low = _smallest_hashes(text[at : at + BLOCK + min_length - 1], min_length)
-        new = np.empty(len(low), bool)
-        new[0], new[1:] = True, low[1:] != low[:-1]
-        new[::LONGEST_PIECE] = True
-        first = np.flatnonzero(new)
-        keys.append(low[first].view(np.int64))
-        starts.append(first + at)
-        counts.append(np.diff(first, append=len(low)).astype(np.int32))
-    return np.concatenate(keys), np.concatenate(starts), np.concatenate(counts)
+def cut_pieces(texts: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, owners, starts, counts``: runs of consecutive strings of one text that share a key.
+
+    Every text has ``min_length`` bytes or more. They are hashed as one, a block at a time.
+    """
+    joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    begins = np.concatenate([[0], ends[:-1]])
+    cuts, keys, last = [begins, ends - min_length + 1], [], None
+    for at in range(0, len(joined) - min_length + 1, BLOCK):
+        low = _smallest_hashes(joined[at : at + BLOCK + min_length - 1], min_length)
+        changes = np.flatnonzero(low[1:] != low[:-1]) + 1
+        cuts.append(changes + at if low[0] == last else np.append(changes, 0) + at)
+        keys.append(low)
+        last = low[-1]
+    keys, firsts = np.concatenate(keys), np.unique(np.concatenate(cuts))
+    counts = np.diff(firsts, append=len(joined))
+    owners = np.searchsorted(begins, firsts, side="right") - 1
+    inside = firsts <= ends[owners] - min_length
+    firsts, counts, owners = firsts[inside], counts[inside], owners[inside]
+
+    parts = -(-counts // LONGEST_PIECE)
+    part = np.repeat(np.arange(len(firsts)), parts)
+    skipped = (np.arange(len(part)) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_PIECE
+    counts = np.minimum(counts[part] - skipped, LONGEST_PIECE).astype(np.int32)
+    return keys[firsts[part]].view(np.int64), owners[part], firsts[part] - begins[owners[part]] + skipped, counts
 
 
 class RunLengthIndex:
@@ -83,17 +95,20 @@ class RunLengthIndex:
         text = SEPARATOR.join(pieces) + SEPARATOR
         n = len(text)
         rank = np.unique(_words(text + (text * (7 // n + 1))[:7]).byteswap(), return_inverse=True)[1].astype(np.int64)
-        depth, shared, overlap = 8, rank, min_length - 8
+        depth, shared, shared_depth = 8, rank, 8
+        at_once = 3 if n < 1 << 21 else 2  # ranks that fit into one 64-bit number
         while True:
-            joined = rank * n + np.roll(rank, -depth)
+            joined = rank
+            for i in range(1, at_once):
+                joined = joined * n + np.roll(rank, -i * depth)
             order = np.argsort(joined)
             ordered = joined[order]
             new = np.concatenate([[False], ordered[1:] != ordered[:-1]])
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(new)
-            depth *= 2
+            depth *= at_once
             if depth <= min_length:
-                shared, overlap = rank, min_length - depth
+                shared, shared_depth = rank, depth
             elif new[1:].all():
                 break
 
@@ -104,8 +119,12 @@ class RunLengthIndex:
         self.run_targets = np.empty(len(lengths), np.int64)
         self.run_targets[by_symbol] = np.cumsum(lengths[by_symbol]) - lengths[by_symbol]
 
-        head, tail = shared[order], np.roll(shared, -overlap)[order]
-        self.match_starts = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])]))
+        differs = np.zeros(n, bool)
+        differs[0] = True
+        for offset in [*range(0, min_length - shared_depth, shared_depth), min_length - shared_depth]:
+            ranks = np.roll(shared, -offset)[order]
+            differs[1:] |= ranks[1:] != ranks[:-1]
+        self.match_starts = np.flatnonzero(differs)
         self.earliest = np.minimum.reduceat(order, self.match_starts)
         self.sizes = np.array([len(p) for p in pieces])
         self.ends = np.cumsum(self.sizes + 1) - 1
@@ -139,11 +158,12 @@ def _pieces(texts: DataFrame, min_length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [cut_pieces(text.as_py(), min_length) for text in batch.column(2)]
-            if found:
-                keys, starts, counts = (np.concatenate(c) for c in zip(*found))
-                sizes = [len(f[0]) for f in found]
-                yield _batch(schema, [keys, np.repeat(batch.column(0).to_numpy(), sizes), np.repeat(batch.column(1).to_numpy(), sizes), starts, counts])
+            ids, tags, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            sizes = np.cumsum([len(t) for t in texts]) // BATCH_BYTES
+            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
+                if len(group):
+                    keys, owners, starts, counts = cut_pieces(texts[group[0] : group[-1] + 1], min_length)
+                    yield _batch(schema, [keys, ids[group][owners], tags[group][owners], starts, counts])
 
     long_enough = texts.where(F.octet_length("text") >= min_length).select("id", "tag", F.col("text").cast("binary"))
     return long_enough.mapInArrow(cut, f"key bigint, {PLACE}")

@@ -45,11 +45,16 @@ def test_removal_matches_a_plain_search(spark, shard_bytes):
         assert all(a.end < b.start for a, b in zip(rows[i].spans, rows[i].spans[1:]))
 
 
-def test_long_texts_are_cut_in_blocks(spark, monkeypatch):
+def test_blocks_do_not_change_the_pieces(monkeypatch):
+    texts = [b"".join(b"%d," % (i * i) for i in range(200)), b"a" * 9000, b"b" * 100]
+    whole = repeats.cut_pieces(texts, 100)
     monkeypatch.setattr(repeats, "BLOCK", 150)
-    text = b"".join(b"%d," % (i * i) for i in range(200))
-    keys, starts, counts = repeats.cut_pieces(text, 100)
-    assert starts[0] == 0 and (starts[1:] == starts[:-1] + counts[:-1]).all() and starts[-1] + counts[-1] == len(text) - 99
+    keys, owners, starts, counts = repeats.cut_pieces(texts, 100)
+    assert all((a == b).all() for a, b in zip(whole, (keys, owners, starts, counts)))
+    for i, text in enumerate(texts):
+        mine = owners == i
+        ends = starts[mine] + counts[mine]
+        assert starts[mine][0] == 0 and (starts[mine][1:] == ends[:-1]).all() and ends[-1] == len(text) - 99
 
 
 def test_repeated_and_missing_ids(spark):
