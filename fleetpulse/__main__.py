@@ -25,6 +25,7 @@ _MODULES = (
     "fleetpulse.plans.health",
     "fleetpulse.plans.ingest",
     "fleetpulse.plans.merge",
+    "fleetpulse.plans.wide",
     "fleetpulse.streaming.live",
 )
 

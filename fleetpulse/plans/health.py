@@ -7,7 +7,7 @@ per-server windows here are bounded by the windows of one day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.alerts import CPU_MEM_RULE, NET_DISK_RULE
@@ -169,6 +169,31 @@ def combined_server_health(cpu_mem: DataFrame, net_disk: DataFrame) -> DataFrame
     )
 
 
+def server_incidents(cpu_mem: DataFrame, net_disk: DataFrame) -> DataFrame:
+    """Alert windows of both reports merged per normalised server into incidents.
+
+    Windows that overlap or touch belong together. Rows are first reduced to
+    one per server and window start, which bounds a server's rows by the
+    windows of its clock.
+    """
+    rows = cpu_mem.select("server_id", "window_start_sec", "alert", F.lit(1).alias("cpu_mem"), F.lit(0).alias("net_disk")).union(
+        net_disk.select("server_id", "window_start_sec", "alert", F.lit(0), F.lit(1))
+    )
+    starts = rows.where(F.col("alert").isNotNull()).groupBy(normalize_server_id(F.col("server_id")).alias("server_id"), "window_start_sec").agg(
+        F.sum("cpu_mem").alias("cpu_mem"), F.sum("net_disk").alias("net_disk"), F.collect_set("alert").alias("labels")
+    )
+    in_order = Window.partitionBy("server_id").orderBy("window_start_sec")
+    apart = F.col("window_start_sec") - F.lag("window_start_sec").over(in_order) > WINDOW_SIZE
+    numbered = starts.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("incident", F.sum("apart").over(in_order))
+    return numbered.groupBy("server_id", "incident").agg(
+        F.min("window_start_sec").alias("start_sec"),
+        (F.max("window_start_sec") + WINDOW_SIZE).alias("end_sec"),
+        F.sum("cpu_mem").alias("n_cpu_mem"),
+        F.sum("net_disk").alias("n_net_disk"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("labels")))), "; ").alias("alerts"),
+    ).drop("incident")
+
+
 def busiest_net_windows(net_raw: DataFrame, n: int = 10) -> DataFrame:
     stats = window_net_stats(net_raw).where(F.col("max_net_in").isNotNull())
     ranked = top_n(
@@ -225,6 +250,10 @@ def combined_server_health_from(spark: SparkSession, data_dir: str) -> DataFrame
     return combined_server_health(_cpu_mem(spark, data_dir), _net_disk(spark, data_dir))
 
 
+def server_incidents_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    return server_incidents(_cpu_mem(spark, data_dir), _net_disk(spark, data_dir))
+
+
 def busiest_net_windows_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_net_windows(read_table(spark, data_dir, "net_data"))
 
@@ -344,6 +373,20 @@ FROM cm LEFT JOIN nd ON nd.server_id = {sql.normalized('cm.server_id')} AND nd.w
 
 COMBINED_SERVER_HEALTH_SQL = _combined_sql()
 
+SERVER_INCIDENTS_SQL = f"""
+WITH cm AS ({CPU_MEM_ALERTS_SQL}), nd AS ({NET_DISK_ALERTS_UNCAPPED_SQL}),
+w AS (
+  SELECT {sql.normalized('server_id')} AS server_id, {sql.lenient_seconds('window_start')} AS s, 'cm' AS report, alert FROM cm WHERE alert IS NOT NULL
+  UNION ALL
+  SELECT server_id, {sql.lenient_seconds('window_start')}, 'nd', alert FROM nd WHERE alert IS NOT NULL
+),
+flagged AS (SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY server_id ORDER BY s) <= 30 THEN 0 ELSE 1 END AS first FROM w),
+numbered AS (SELECT server_id, s, report, alert, sum(first) OVER (PARTITION BY server_id ORDER BY s) AS incident FROM flagged)
+SELECT server_id, min(s) AS start_sec, max(s) + 30 AS end_sec, count(*) FILTER (WHERE report = 'cm') AS n_cpu_mem,
+       count(*) FILTER (WHERE report = 'nd') AS n_net_disk, string_agg(DISTINCT alert, '; ' ORDER BY alert) AS alerts
+FROM numbered GROUP BY server_id, incident
+"""
+
 ALERT_EPISODES_NET_DISK_SQL = _over_net_disk(
     """
     , secs AS (

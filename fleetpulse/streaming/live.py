@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.alerts import CPU_MEM_RULE, classify
-from fleetpulse.functions.clock import lenient_clock_seconds
+from fleetpulse.functions.clock import lenient_clock_seconds, strict_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import round_half_up, to_float32
 from fleetpulse.operators.windows import WINDOW_SIZE, assign_windows
@@ -114,12 +114,13 @@ def start_rejects(spark: SparkSession, source, topics: tuple[str, ...], out_path
     """Append the messages a live report cannot use, with a reason.
 
     Invalid payloads keep the reason of the message checks (``not_json``,
-    ``missing_field``, ``bad_type``) and their raw text; valid messages with
-    unusable clock text get ``bad_clock``.
+    ``missing_field``, ``bad_type``) and their raw text; valid messages whose
+    clock text the report fed by their topic cannot use get ``bad_clock``.
     """
     stream = subscribe(spark, source, topics)
     rows = classified_messages(stream, topics)
-    bad_clock = F.col("reason").isNull() & lenient_clock_seconds(F.col("ts")).isNull()
+    clock = F.when(F.col("topic").isin(*CPU_MEM_TOPICS), strict_clock_seconds(F.col("ts"))).otherwise(lenient_clock_seconds(F.col("ts")))
+    bad_clock = F.col("reason").isNull() & clock.isNull()
     rejects = rows.where(F.col("reason").isNotNull() | bad_clock).select(
         "topic", "partition", "offset", "ts", "server_id", *MEASURES, "value",
         F.coalesce(F.col("reason"), F.lit("bad_clock")).alias("reason"),
@@ -235,6 +236,12 @@ def stream_net_disk_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame
     return merge.read_report_table(spark, root, NET_DISK_COLUMNS)
 
 
+def stream_rejects_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_rejects")
+    start_rejects(spark, _source(data_dir), ALL_TOPICS, f"{root}/rejects", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema("topic string, partition int, offset bigint, value string, reason string").parquet(f"{root}/rejects")
+
+
 def stream_window_net_stats_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_window_net_stats")
     state = net_window_state(valid_messages(spark, _source(data_dir), ("topic-net",)))

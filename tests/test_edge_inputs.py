@@ -5,6 +5,8 @@ from fleetpulse.functions.clock import clock_label, lenient_clock_seconds
 from fleetpulse.functions.messages import parse_payload, reject_reason
 from fleetpulse.plans import audits, cpu_mem, ingest, merge, net_disk
 from fleetpulse.sources.tables import RAW_TABLES, read_table
+from fleetpulse.plans.topics import quarantine_messages_from
+from fleetpulse.streaming import live
 
 from .conftest import text_frame
 
@@ -60,3 +62,14 @@ def test_ingest_without_a_usable_sample_lands_nothing(spark, scratch):
     columns = ["ts", "server_id", "cpu_pct", "mem_pct", "net_in", "net_out", "disk_io"]
     text_frame(spark, [("10:00:00", "a", "bad", "1", "1", "1", "1")], columns).write.parquet(f"{scratch}/server_samples.parquet")
     assert ingest.ingest_metrics_from(spark, scratch).count() == 0
+
+
+def test_stream_rejects_are_the_quarantined_messages_and_bad_clocks(spark, small_dir):
+    rejects = live.stream_rejects_from(spark, small_dir)
+    invalid = rejects.where("reason != 'bad_clock'")
+    expected = quarantine_messages_from(spark, small_dir)
+    assert invalid.exceptAll(expected).isEmpty() and expected.exceptAll(invalid).isEmpty()
+    clocks = rejects.where("reason = 'bad_clock'").select("topic", F.get_json_object("value", "$.ts").alias("ts"))
+    unpadded = clocks.where(r"ts rlike '^[0-9]:[0-9]+:[0-9]+$'")
+    assert {r.topic for r in unpadded.distinct().collect()} <= {"topic-cpu", "topic-mem"}
+    assert clocks.where("ts rlike '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$'").isEmpty()
