@@ -5,8 +5,8 @@ earlier: in a document with a smaller id, or further ahead in the same one.
 
 Equal strings have the same smallest hash of ``ANCHOR`` bytes inside them. Each
 text is cut where that hash changes from one string to the next, so equal
-strings lie in pieces of the same key, and a key that occurs once rules its
-piece out. Of pieces that are the same throughout, the earliest stands for all.
+strings lie in pieces of the same key. A key that occurs once rules its piece
+out, unless the piece may repeat a string of its own. Of pieces that are the same throughout, the earliest stands for all.
 Different pieces of a key go to one shard, which builds a run-length index: the
 Burrows-Wheeler transform kept as runs, with text positions sampled where
 matches of the full length begin and where pieces end. Every piece is streamed
@@ -43,31 +43,42 @@ def _words(text: bytes) -> np.ndarray:
     return np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
 
 
-def _smallest_hashes(text: bytes, min_length: int) -> np.ndarray:
-    """For each string of ``min_length`` bytes, the smallest hash of ``ANCHOR`` bytes in it."""
+def _smallest_hashes(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each string of ``min_length`` bytes, the smallest hash of ``ANCHOR`` bytes in it.
+
+    Also the strings that have this hash at their start, and those that have it at their end.
+    """
     words, n = _words(text), len(text) - ANCHOR + 1
     low = np.zeros(n, np.uint64)
     for i in range(0, ANCHOR, 8):
         low = (low ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         low ^= low >> np.uint64(29)
     low *= np.uint64(0xBF58476D1CE4E5B9)
-    width, wanted = 1, min_length - ANCHOR + 1
+    hashes, width, wanted = low, 1, min_length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
-    return low
+    return low, np.flatnonzero(hashes[: len(low)] == low), np.flatnonzero(hashes[wanted - 1 :] == low)
 
 
-def cut_pieces(texts: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``keys, owners, starts, counts``: runs of consecutive strings of one text that share a key.
+def cut_pieces(texts: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, owners, starts, counts, loops``: runs of consecutive strings of one text that share a key.
+
+    ``loops`` tells that the piece holds its key's hash twice. Of two equal
+    strings in a piece, the hash in the first lies where a string of the piece
+    starts and the hash in the second where one ends, so only pieces with two
+    such places can repeat a string of their own.
 
     Every text has ``min_length`` bytes or more. They are hashed as one, a block at a time.
     """
     joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
     begins = np.concatenate([[0], ends[:-1]])
     cuts, keys, last = [begins, ends - min_length + 1], [], None
+    at_start, at_end = [], []
     for at in range(0, len(joined) - min_length + 1, BLOCK):
-        low = _smallest_hashes(joined[at : at + BLOCK + min_length - 1], min_length)
+        low, opening, closing = _smallest_hashes(joined[at : at + BLOCK + min_length - 1], min_length)
+        at_start.append(opening + at)
+        at_end.append(closing + at)
         changes = np.flatnonzero(low[1:] != low[:-1]) + 1
         cuts.append(changes + at if low[0] == last else np.append(changes, 0) + at)
         keys.append(low)
@@ -82,7 +93,14 @@ def cut_pieces(texts: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndar
     part = np.repeat(np.arange(len(firsts)), parts)
     skipped = (np.arange(len(part)) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_PIECE
     counts = np.minimum(counts[part] - skipped, LONGEST_PIECE).astype(np.int32)
-    return keys[firsts[part]].view(np.int64), owners[part], firsts[part] - begins[owners[part]] + skipped, counts
+    firsts, owners = firsts[part] + skipped, owners[part]
+
+    none = len(joined)
+    at_start, at_end = np.concatenate([*at_start, [none]]), np.concatenate([[-none], *at_end])
+    opening = at_start[np.searchsorted(at_start, firsts)]
+    closing = at_end[np.searchsorted(at_end, firsts + counts) - 1]
+    loops = (opening < firsts + counts) & (closing >= firsts) & (opening != closing + min_length - ANCHOR)
+    return keys[firsts].view(np.int64), owners, firsts - begins[owners], counts, loops
 
 
 class RunLengthIndex:
@@ -153,8 +171,8 @@ def _batch(schema: dict[str, pa.DataType], columns: list) -> pa.RecordBatch:
 
 
 def _pieces(texts: DataFrame, min_length: int) -> DataFrame:
-    """``key, id, tag, start, n`` of every piece of every text."""
-    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32()}
+    """``key, id, tag, start, n, loops`` of every piece of every text."""
+    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32(), "loops": pa.bool_()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,25 +180,25 @@ def _pieces(texts: DataFrame, min_length: int) -> DataFrame:
             sizes = np.cumsum([len(t) for t in texts]) // BATCH_BYTES
             for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
                 if len(group):
-                    keys, owners, starts, counts = cut_pieces(texts[group[0] : group[-1] + 1], min_length)
-                    yield _batch(schema, [keys, ids[group][owners], tags[group][owners], starts, counts])
+                    keys, owners, starts, counts, loops = cut_pieces(texts[group[0] : group[-1] + 1], min_length)
+                    yield _batch(schema, [keys, ids[group][owners], tags[group][owners], starts, counts, loops])
 
     long_enough = texts.where(F.octet_length("text") >= min_length).select("id", "tag", F.col("text").cast("binary"))
-    return long_enough.mapInArrow(cut, f"key bigint, {PLACE}")
+    return long_enough.mapInArrow(cut, f"key bigint, {PLACE}, loops boolean")
 
 
 def _with_bytes(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
-    """Add ``digest`` and ``piece``, the bytes of each place, to ``key, id, tag, start, n``."""
-    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32(), "digest": pa.binary(), "piece": pa.binary()}
+    """Add ``digest`` and ``piece``, the bytes of each place, to ``key, id, tag, start, n, loops``."""
+    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32(), "loops": pa.bool_(), "digest": pa.binary(), "piece": pa.binary()}
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
             for doc_id, tag, text, places in zip(*(batch.column(i) for i in range(4))):
                 doc_id, tag, text = doc_id.as_py(), tag.as_py(), text.as_py()
-                for key, start, n in zip(*(places.values.field(i).to_pylist() for i in range(3))):
+                for key, start, n, loops in zip(*(places.values.field(i).to_pylist() for i in range(4))):
                     piece = text[start : start + n + min_length - 1]
-                    rows.append((key, doc_id, tag, start, n, xxhash.xxh3_128_digest(piece), piece))
+                    rows.append((key, doc_id, tag, start, n, loops, xxhash.xxh3_128_digest(piece), piece))
                     size += len(piece)
                     if size > BATCH_BYTES:
                         yield _batch(schema, list(zip(*rows)))
@@ -188,9 +206,9 @@ def _with_bytes(texts: DataFrame, places: DataFrame, min_length: int) -> DataFra
             if rows:
                 yield _batch(schema, list(zip(*rows)))
 
-    by_text = places.groupBy("id", "tag").agg(F.collect_set(F.struct("key", "start", "n")).alias("places"))
+    by_text = places.groupBy("id", "tag").agg(F.collect_set(F.struct("key", "start", "n", "loops")).alias("places"))
     joined = texts.join(by_text, ["id", "tag"]).select("id", "tag", F.col("text").cast("binary"), "places")
-    return joined.mapInArrow(take, f"key bigint, {PLACE}, digest binary, piece binary")
+    return joined.mapInArrow(take, f"key bigint, {PLACE}, loops boolean, digest binary, piece binary")
 
 
 def _index_shard(min_length: int):
@@ -217,19 +235,17 @@ def _single_strings(pieces: DataFrame, min_length: int) -> DataFrame:
 def repeated_strings(texts: DataFrame, min_length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``id, tag, start, n``: runs of ``n`` strings of ``texts`` that each start earlier as well."""
     pieces = _pieces(texts, min_length)
-    # A piece with more strings than one anchor can serve holds its anchor twice.
-    within = min_length - ANCHOR + 1
-    keys = pieces.groupBy("key").agg(F.count("*").alias("uses"), F.max("n").alias("most"))
-    keys = written(keys.where((F.col("uses") > 1) | (F.col("most") > within)).select("key"), "repeated-keys")
+    keys = pieces.groupBy("key").agg(F.count("*").alias("uses"), F.max("loops").alias("loops"))
+    keys = written(keys.where("uses > 1 OR loops").select("key"), "repeated-keys")
     found = written(_with_bytes(texts, pieces.join(keys, "key", "left_semi"), min_length), "repeated-pieces")
 
-    distinct = found.groupBy("key", "digest").agg(F.min(F.struct("id", "tag", "start")).alias("first"), F.max("n").alias("n"))
+    distinct = found.groupBy("key", "digest").agg(F.min(F.struct("id", "tag", "start")).alias("first"), F.max("n").alias("n"), F.max("loops").alias("loops"))
     distinct = written(distinct, "distinct-pieces")
     place = F.struct("id", "tag", "start")
     copies = found.drop("piece").join(distinct.select("key", "digest", "first"), ["key", "digest"]).where(place > F.col("first")).select("id", "tag", "start", "n")
 
-    sizes = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + min_length).alias("size"), F.max("n").alias("most"))
-    sizes = written(sizes.where((F.col("kinds") > 1) | (F.col("most") > within)).select("key", "size"), "mixed-keys")
+    sizes = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + min_length).alias("size"), F.max("loops").alias("loops"))
+    sizes = written(sizes.where("kinds > 1 OR loops").select("key", "size"), "mixed-keys")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     firsts = distinct.join(sizes, "key").select("key", "first.*", "size")
     mixed = written(found.select("key", "id", "tag", "start", "n", "piece").join(firsts, ["key", "id", "tag", "start"]), "mixed-pieces")

@@ -45,12 +45,23 @@ def test_removal_matches_a_plain_search(spark, shard_bytes):
         assert all(a.end < b.start for a, b in zip(rows[i].spans, rows[i].spans[1:]))
 
 
+def test_short_periodic_runs_are_removed(spark):
+    units = ["=", "are ", "-+", "0123456789", "seven, ", "a longer unit of the text, with 41 bytes; "]
+    texts = [(unit * 168)[:n] for unit, n in zip(units, (120, 113, 101, 168, 140, 160))]
+    texts += ["Before it " + "#" * 110 + " and after it", "*" * 130, "*" * 130, "~." * 60 + "end", "~." * 60 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    for i, gone in enumerate(plain_removal([t.encode() for t in texts], 100)):
+        assert {p for s in rows[i].spans for p in range(s.start, s.end)} == gone, i
+    assert [tuple(s) for s in rows[0].spans] == [(1, 120)]
+
+
 def test_blocks_do_not_change_the_pieces(monkeypatch):
     texts = [b"".join(b"%d," % (i * i) for i in range(200)), b"a" * 9000, b"b" * 100]
     whole = repeats.cut_pieces(texts, 100)
     monkeypatch.setattr(repeats, "BLOCK", 150)
-    keys, owners, starts, counts = repeats.cut_pieces(texts, 100)
-    assert all((a == b).all() for a, b in zip(whole, (keys, owners, starts, counts)))
+    keys, owners, starts, counts, loops = repeats.cut_pieces(texts, 100)
+    assert all((a == b).all() for a, b in zip(whole, (keys, owners, starts, counts, loops)))
     for i, text in enumerate(texts):
         mine = owners == i
         ends = starts[mine] + counts[mine]
