@@ -11,6 +11,10 @@ Groups of copies are never expanded into all pairs. Sets under one trie node
 are compared with the node's smallest id first. Only sets that this leaves in
 different groups are then compared with each other, after a sketch of the
 signatures has ruled out the pairs that are clearly below the threshold.
+
+That is enough to form the classes, but leaves most links inside a class
+unseen. They are counted afterwards: every set is compared with all others of
+its class, a block of sets with another at a time, without a row for each pair.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from fleetpulse.llm.storage import read_documents, written
 TREES = 40
 LONGEST_PREFIX = 16
 SHINGLES_AT_ONCE = 1 << 11
+BLOCK_SETS = 256
+COLUMNS_AT_ONCE = 1 << 12
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
@@ -109,14 +115,56 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.where(shared >= threshold * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
+def _shared_shingles(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Number of shingles that each two sets share; the sets follow each other in ``shingles``."""
+    order = np.argsort(shingles)
+    owner, ordered = np.repeat(np.arange(len(sizes)), sizes)[order], shingles[order]
+    column = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+    shared = np.zeros((len(sizes), len(sizes)))
+    for at in range(0, int(column[-1]) + 1, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [at, at + COLUMNS_AT_ONCE]))
+        holds = np.zeros((len(sizes), min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - at)), np.float32)
+        holds[owner[part], column[part] - at] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _link_counts(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``set_id, n_links`` of the linked sets ``set_id, class_id``: the sets of the class that are similar enough."""
+
+    def count(table: pa.Table) -> pa.Table:
+        sets, block = table["shingles"].combine_chunks(), table["block"].to_numpy()
+        sizes = sets.value_lengths().to_numpy()
+        shared = _shared_shingles(sets.flatten().to_numpy(), sizes)
+        linked = shared >= threshold * (sizes[:, None] + sizes - shared)
+        if block.min() != block.max():
+            linked &= block[:, None] != block
+        elif table["low"][0] != table["high"][0]:
+            linked[:] = False  # the other block is empty
+        else:
+            np.fill_diagonal(linked, False)
+        return pa.table({"set_id": table["set_id"], "n_links": linked.sum(axis=1)})
+
+    sizes = members.groupBy("class_id").agg(F.count("*").alias("n"))
+    members = written(members.join(sizes, "class_id"), "linked-sets")
+    larger = members.where("n > 2")
+    sets = _sets(texts.join(larger.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    n_blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    placed = larger.withColumn("block", F.pmod(F.xxhash64("set_id"), n_blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)))
+    placed = placed.select("class_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id")
+    cells = placed.join(written(sets.toDF("set_id", "shingles"), "linked-shingles"), "set_id").groupBy("class_id", "low", "high")
+    counts = cells.applyInArrow(count, "set_id bigint, n_links bigint").groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    return counts.union(members.where("n = 2").select("set_id", F.lit(1).cast("bigint")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One row per document: ``doc_id, class_id, set_id, n_links``.
 
     ``class_id`` is the smallest id among the documents connected by links
     of ``threshold`` or more, ``set_id`` the smallest id with the same
-    shingle set, and ``n_links`` the number of other sets that this set was
-    linked to while the classes were formed. A document alone in its class
-    has its own id and no links.
+    shingle set, and ``n_links`` the number of other shingle sets with a
+    similarity of ``threshold`` or more. A document alone in its class has
+    its own id and no links.
 
     Texts that are NULL or without words stand alone. Rows that repeat an id
     count once for it and each get a row; if their texts differ, the class
@@ -149,7 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = member.where("doc_id != set_id").select(F.col("set_id").alias("a"), F.col("doc_id").alias("b"))
     links = written(stars.union(late), "links")
     classes = connected_components(links.union(copies)).toDF("doc_id", "class_id")
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("n_links"))
+    linked = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    degree = _link_counts(linked.join(classes.withColumnRenamed("doc_id", "set_id"), "set_id"), texts, threshold)
     facts = member.groupBy("doc_id").agg(F.min("set_id").alias("set_id")).join(classes, "doc_id", "left").join(degree, "set_id", "left")
     return texts.select("doc_id").join(facts, "doc_id", "left").select(
         "doc_id",

@@ -1,5 +1,6 @@
 """Operators on small made-up texts, with NULLs, empty texts, ties and clashing columns."""
 
+import random
 import re
 
 import pytest
@@ -29,6 +30,24 @@ def test_near_copies_share_a_class(spark):
     assert {r.doc_id: r.n_links for r in rows} == {0: 1, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
 
 
+@pytest.mark.parametrize("block_sets", [near_duplicates.BLOCK_SETS, 7])
+def test_every_link_inside_a_class_is_counted(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
+    rng = random.Random(3)
+    texts = []
+    for i in range(40):
+        words = [f"w{k}" for k in range(200)]
+        for k in rng.sample(range(200), rng.choice([1, 1, 2, 5])):
+            words[k] = f"other{i}"
+        texts.append(words)
+    texts += [texts[0], ["a", "b", "c"]]
+    shingles = [frozenset(tuple(t[k : k + 5]) for k in range(max(1, len(t) - 4))) for t in texts]
+    expected = {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in set(shingles)) for i, a in enumerate(shingles)}
+    rows = near_duplicates.near_duplicates(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.n_links for r in rows} == expected
+    assert len(set(expected.values())) > 3
+
+
 def test_questions_with_other_values_are_found(spark):
     item = "Every morning Alice buys 5 kg of apples, and then Alice sells 3 of them to her friend"
     items = spark.createDataFrame([(1, item), (2, None), (3, "short")], "item_id int, text string")
