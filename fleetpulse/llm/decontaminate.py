@@ -4,12 +4,14 @@ Numbers, names and units become typed placeholders, so a question asked again
 with other values has the same template. Five-word windows of the templates
 are hash-joined between documents and benchmark items. Where an item has
 placeholders, the values must be replaced consistently: the same value by the
-same value everywhere, and different values by different ones.
+same value everywhere, and different values by different ones. Only places in
+matched windows are compared. Where words were added or left out, the parts of
+the item are read together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import read_documents, written
@@ -78,19 +80,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = found.withColumn("covered", F.col("n") / F.col("n_windows")).where(F.col("covered") >= coverage)
 
     with_slots = items.select("item_id", F.explode(slots).alias("slot"))
-    placed = hits.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("item_at").alias("held"))
-    placed = written(placed.join(found.select("doc_id", "item_id"), ["doc_id", "item_id"]).join(with_slots, "item_id"), "benchmark-slots")
+    placed = hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("item_at").alias("windows"))
+    placed = placed.join(found.select("doc_id", "item_id", "n_windows"), ["doc_id", "item_id"]).join(with_slots, "item_id")
+    matched = F.arrays_overlap("windows", F.sequence(F.col("slot.at") - (WINDOW_WORDS - 1), F.col("slot.at")))
+    whole = F.size("windows") >= coverage * F.col("n_windows")
+    placed = placed.select("doc_id", "item_id", "shift", "slot", F.size("windows").alias("held"), whole.alias("whole"), matched.alias("matched"))
+    placed = written(placed, "benchmark-slots")
     needed = written(placed.select("doc_id").distinct(), "benchmark-slot-documents")
     words = texts.join(needed, "doc_id", "left_semi").select("doc_id", values(F.col("text")).alias("words"))
-    new_value = F.get("words", F.col("slot.at") + F.col("shift"))
-    filled = placed.join(words, "doc_id").select("doc_id", "item_id", "shift", "held", F.col("slot.value").alias("old"), new_value.alias("new")).where("new IS NOT NULL")
+    here = F.when(F.col("matched"), F.struct("shift", F.get("words", F.col("slot.at") + F.col("shift")).alias("value")))
+    filled = placed.join(words, "doc_id").select("doc_id", "item_id", "shift", "held", "whole", "slot", here.alias("here"))
+    # A shift that does not hold enough by itself takes its other slots from the nearest shift that matches them.
+    same_slot = Window.partitionBy("doc_id", "item_id", "slot.at").rowsBetween(Window.unboundedPreceding, 0)
+    filled = filled.withColumn("below", F.last("here", ignorenulls=True).over(same_slot.orderBy("shift")))
+    filled = filled.withColumn("above", F.last("here", ignorenulls=True).over(same_slot.orderBy(F.desc("shift"))))
+    below_is_nearer = F.col("above").isNull() | (F.col("shift") - F.col("below.shift") <= F.col("above.shift") - F.col("shift"))
+    new_value = F.when(F.col("whole"), F.col("here.value")).when(below_is_nearer, F.col("below.value")).otherwise(F.col("above.value"))
+    filled = filled.select("doc_id", "item_id", "shift", "held", F.col("slot.kind").alias("kind"), F.col("slot.value").alias("old"), new_value.alias("new")).where("new IS NOT NULL")
     by_place = filled.groupBy("doc_id", "item_id", "shift").agg(
         F.max("held").alias("held"), F.count("*").alias("n_slots"), F.countDistinct("old", "new").alias("n_pairs"),
         F.countDistinct("old").alias("n_old"), F.countDistinct("new").alias("n_new"), F.max(F.col("old") != F.col("new")).alias("changed"),
     )
     consistent = (F.col("n_pairs") == F.col("n_old")) & (F.col("n_pairs") == F.col("n_new"))
     best = by_place.groupBy("doc_id", "item_id").agg(
-        F.max_by(F.struct(consistent.alias("consistent"), "n_slots", "changed"), F.struct("held", consistent, "shift")).alias("best")
+        F.max_by(F.struct(consistent.alias("consistent"), "n_slots", "changed"), F.struct(consistent, "held", "shift")).alias("best")
     )
     return found.join(best, ["doc_id", "item_id"], "left").where("best IS NULL OR best.consistent").select(
         "doc_id", "item_id", "covered", F.coalesce("best.n_slots", F.lit(0)).alias("n_slots"), F.coalesce("best.changed", F.lit(False)).alias("changed")

@@ -56,6 +56,20 @@ def test_questions_with_other_values_are_found(spark):
     assert {r.doc_id: (r.item_id, r.changed) for r in rows} == {0: (1, False), 1: (1, True)}
 
 
+def test_partly_held_questions_are_found(spark):
+    item = (
+        "Every morning the baker Alice fills 12 baskets with bread and takes them to the market, where the farmer Bruno buys 7 of them "
+        "for his guests while the others are sold to people passing by, so how many baskets does Alice take home with 12 loaves each"
+    )
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    words = item.split()
+    cut = " ".join(words[:-5]) + " and nothing else was ever written about it by anyone"
+    added = " ".join(words[:28] + ["hungry"] + words[28:]).replace("Alice", "Clara")
+    mixed = " ".join(words[:28] + ["hungry"] + words[28:]).replace("Alice", "Clara", 1)
+    rows = decontaminate.contaminated(documents(spark, [cut, added, mixed]), items).collect()
+    assert {r.doc_id: r.changed for r in rows} == {0: False, 1: True}
+
+
 def test_flow_fills_overlapping_sources_with_fewest_repeats():
     supply = {"a": (["x"], 10), "ab": (["x", "y"], 10), "b": (["y"], 1)}
     assert mixing.route(supply, {"x": 15, "y": 6}) == {"a": 10, "ab": 10, "b": 1}
