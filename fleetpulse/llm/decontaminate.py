@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders, so a question asked again
 with other values has the same template. Five-word windows of the templates
 are hash-joined between documents and benchmark items. Where an item has
-placeholders, the values must be replaced consistently: the same value by the
-same value everywhere, and different values by different ones. Only places in
+names, they must be replaced consistently: the same name by the same name
+everywhere, and different names by different ones. Numbers and units change
+each by itself. Only places in
 matched windows are compared. Where words were added or left out, the parts of
 the item are read together.
 """
@@ -97,9 +98,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     below_is_nearer = F.col("above").isNull() | (F.col("shift") - F.col("below.shift") <= F.col("above.shift") - F.col("shift"))
     new_value = F.when(F.col("whole"), F.col("here.value")).when(below_is_nearer, F.col("below.value")).otherwise(F.col("above.value"))
     filled = filled.select("doc_id", "item_id", "shift", "held", F.col("slot.kind").alias("kind"), F.col("slot.value").alias("old"), new_value.alias("new")).where("new IS NOT NULL")
+    old_name, new_name = (F.when(F.col("kind") == "_name_", F.col(c)) for c in ("old", "new"))
     by_place = filled.groupBy("doc_id", "item_id", "shift").agg(
-        F.max("held").alias("held"), F.count("*").alias("n_slots"), F.countDistinct("old", "new").alias("n_pairs"),
-        F.countDistinct("old").alias("n_old"), F.countDistinct("new").alias("n_new"), F.max(F.col("old") != F.col("new")).alias("changed"),
+        F.max("held").alias("held"), F.count("*").alias("n_slots"), F.countDistinct(old_name, new_name).alias("n_pairs"),
+        F.countDistinct(old_name).alias("n_old"), F.countDistinct(new_name).alias("n_new"), F.max(F.col("old") != F.col("new")).alias("changed"),
     )
     consistent = (F.col("n_pairs") == F.col("n_old")) & (F.col("n_pairs") == F.col("n_new"))
     best = by_place.groupBy("doc_id", "item_id").agg(

@@ -70,6 +70,13 @@ def test_partly_held_questions_are_found(spark):
     assert {r.doc_id: r.changed for r in rows} == {0: False, 1: True}
 
 
+def test_numbers_change_each_by_itself(spark):
+    items = spark.createDataFrame([(1, "My aunt keeps 2 cats and 2 dogs in her house"), (2, "There were 3 red apples and 5 green pears left")], "item_id int, text string")
+    docs = documents(spark, ["My aunt keeps 3 cats and 4 dogs in her house", "There were 4 red apples and 4 green pears left"])
+    rows = decontaminate.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in rows} == {(0, 1, True), (1, 2, True)}
+
+
 def test_flow_fills_overlapping_sources_with_fewest_repeats():
     supply = {"a": (["x"], 10), "ab": (["x", "y"], 10), "b": (["y"], 1)}
     assert mixing.route(supply, {"x": 15, "y": 6}) == {"a": 10, "ab": 10, "b": 1}
