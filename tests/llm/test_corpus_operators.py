@@ -134,6 +134,21 @@ def test_tool_calls_are_linked_and_checked(spark):
     assert rows["a"].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
 
 
+def test_identifiers_may_start_again_in_every_turn(spark):
+    # The transcript is made up for the test.
+    call = '{"tool_calls": [{"id": "call_0", "name": "f", "arguments": {}}, {"id": "call_1", "name": "f", "arguments": {}, "after": ["call_0"]}]}'
+    answer = '{"tool_call_id": "call_%d", "content": "%s"}'
+    said = [(1, 0, "tool", answer % (0, "early"))]
+    for turn in (1, 4, 7):
+        said += [(1, turn, "assistant", call), (1, turn + 1, "tool", answer % (0, f"a{turn}")), (1, turn + 2, "tool", answer % (1, f"b{turn}"))]
+    params = spark.createDataFrame([("f", "x", "integer", False)], "name string, param string, type string, required boolean")
+    rows = tool_calls.link_tool_calls(spark.createDataFrame(said[:-1], "conv_id int, turn int, role string, text string"), params).collect()
+    linked = {(r.call_id, r.turn, r.result_turn, r.level) for r in rows}
+    assert len(rows) == 7 and linked == {
+        ("call_0", None, 0, None), ("call_0", 1, 2, 0), ("call_1", 1, 3, 1), ("call_0", 4, 5, 0), ("call_1", 4, 6, 1), ("call_0", 7, 8, 0), ("call_1", 7, None, 1)
+    }
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.deduplicate, near_duplicates.near_duplicates, secrets.scan_secrets, licenses.find_notices])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
