@@ -16,6 +16,12 @@ def drop_leading(df: DataFrame, partition_col: str, order_col: str, n: int) -> D
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") > n).drop("_rank")
 
 
+def first_of_each(df: DataFrame, partition_col: str, order_col: str, n: int) -> DataFrame:
+    """The first ``n`` rows of each partition in ``order_col`` order."""
+    w = Window.partitionBy(partition_col).orderBy(F.col(order_col))
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
 def top_n(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank.
 

@@ -144,12 +144,9 @@ def pairs_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def cells_from_state(state: DataFrame, cells: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
-    """Pair sums and counts of the given cells from per-key side totals.
-
-    ``state`` must hold every key whose windows overlap the cells.
-    """
-    return _fill_cells(cells, _window_sums(pairs_from_state(state), size, slide), size)
+def cells_from_pairs(pairs: DataFrame, cells: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
+    """Pair sums and counts of the given cells; ``pairs`` must hold every pair in them."""
+    return _fill_cells(cells, _window_sums(pairs, size, slide), size)
 
 
 def cells_to_report(cells: DataFrame, rule: AlertRule = CPU_MEM_RULE) -> DataFrame:

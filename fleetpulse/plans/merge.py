@@ -1,370 +1,298 @@
-"""Keeping a report table current as landed rows arrive in batches.
-
-Each report is a function of an additive state that is far smaller than
-the raw rows:
-
-- CPU and memory: per exact key ``(t, server_id)``, each side's row count,
-  non-NULL count and sum of rounded 32-bit values (float sums are exact in
-  double precision, so merged sums equal a full recomputation);
-- network and disk: per server window, each family's row count, maxima and
-  sums and counts for the means.
-
-A new batch is aggregated to that shape and merged into the state (union
-and re-aggregate, one shuffle on the key). The report is derived from the
-new state and merged into the report table by key: a full outer join with
-the previous version classifies each key as inserted, updated, deleted or
-untouched. The new version and its change log are written as new folders;
-untouched rows are carried over unchanged.
+"""Keeping the two reports current as rows arrive in batches.
+
+Three kinds of table, all append-only (see :mod:`fleetpulse.sources.parts`):
+
+- ``totals``: each batch's rows in an additive form. For the CPU and memory
+  report these are counts and sums per exact clock time and server (sums of
+  32-bit floats are exact in double precision), for the network and disk
+  report maxima and counts per server window.
+- ``report``: the report rows that each batch inserted, updated or deleted.
+  The newest row of a server window is the one that counts.
+- ``changes``: the same rows without their values, kept as a log.
+
+A batch reads only the hours that its windows lie in, and recomputes only the
+windows that its own rows fall into, and those that enter the report with them:
+windows of a longer grid, or former warm-up windows. Everything becomes visible
+at once, when the new version is committed; a batch that died before that is
+simply run again, and a batch that was committed is skipped.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import lenient_clock_seconds, strict_clock_seconds
-from fleetpulse.operators.windows import WINDOW_SIZE, assign_windows
-from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL
+from fleetpulse.functions.clock import clock_label, lenient_clock_seconds, strict_clock_seconds
+from fleetpulse.functions.ids import normalize_server_id
+from fleetpulse.functions.numbers import measure_value, to_float32
+from fleetpulse.operators.ranking import first_of_each
+from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
+from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL, cells_from_pairs, cells_to_report, pairs_from_state
 from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
-from fleetpulse.plans.cpu_mem import rounded_side
-from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL
+from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL, WARMUP_WINDOWS, label_stats
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
-from fleetpulse.plans.net_disk import stats_to_report
-from fleetpulse.plans.windows import usable_family
-from fleetpulse.session import materialize, run_folder
-from fleetpulse.sources.families import FAMILY_BY_NAME
+from fleetpulse.session import run_folder
+from fleetpulse.sources.parts import Version, commit, current_version, latest_rows, merge_parts, read_parts, write_part
 from fleetpulse.sources.tables import read_table
-from fleetpulse.plans.cpu_mem import cells_from_state, cells_to_report
 
 REPORT_KEY = ["server_id", "window_start"]
+CELL = ["server_id", "window_start_sec"]
+PAIR_KEY = ["t", "server_id"]
 NOON = 12 * 3600
-# The report table is stored in this many server buckets; a batch rewrites
-# only the buckets of the servers it affects.
-REPORT_BUCKETS = 16
 
 
-def _bucket(server_id: Column) -> Column:
-    return F.pmod(F.xxhash64(server_id), F.lit(REPORT_BUCKETS)).cast("int")
+def _hour(seconds: str) -> Column:
+    return F.floor(F.col(seconds) / 3600).cast("int").alias("hour")
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def _in_hours(rows: DataFrame, cells: DataFrame, after: int = 0) -> DataFrame:
+    """Rows of the hours that the cells start in, and of those up to ``after`` seconds later."""
+    hours = cells.select(F.explode(F.array(_hour("window_start_sec"), F.floor((F.col("window_start_sec") + after) / 3600).cast("int")))).distinct()
+    return rows.where(F.col("hour").isin([row[0] for row in hours.collect()]))
 
 
-def diff_rows(old: DataFrame, new: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Key-level changes between two row sets: insert, update, delete or same."""
-    o = old.select(*key, *[F.col(c).alias(f"o_{c}") for c in values], F.lit(True).alias("_in_old"))
-    n = new.select(*key, *[F.col(c).alias(f"n_{c}") for c in values], F.lit(True).alias("_in_new"))
-    joined = o.join(n, key, "full_outer")
-    unchanged = reduce(lambda acc, c: acc & _same(F.col(f"o_{c}"), F.col(f"n_{c}")), values, F.lit(True))
-    change = (
-        F.when(F.col("_in_old").isNull(), F.lit("insert"))
-        .when(F.col("_in_new").isNull(), F.lit("delete"))
-        .when(unchanged, F.lit("same"))
-        .otherwise(F.lit("update"))
-    )
-    return joined.select(*key, change.alias("change"))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the bucketed table has been written (its folder holds a bucket)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.getPath().getName().startswith("bucket=") for st in fs.listStatus(hpath))
-
-
-def merge_into_table(
-    spark: SparkSession,
-    table_path: str,
-    version: int,
-    replaced: DataFrame,
-    recomputed: DataFrame,
-    key: list[str],
-    columns: list[str],
-) -> dict[str, int]:
-    """MERGE ``recomputed`` rows into the bucketed table at ``table_path``.
-
-    ``replaced`` names the keys whose stored rows the batch may have changed
-    (any of them missing from ``recomputed`` is deleted). Only the buckets
-    holding such keys are rewritten, through dynamic partition overwrite;
-    every other bucket keeps its files. Applying the same rows twice leaves
-    the same table. The key-level change log of the batch is written beside
-    the table (one folder per attempt), and its counts are returned.
+def _merged(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Totals of equal keys put together: ``max_`` columns by their maximum, others by their sum."""
+    values = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(*[(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in values])
+
+
+def report_changes(old: DataFrame | None, new: DataFrame, batch: int, key: list[str] = REPORT_KEY) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or holds with other values, and those of ``old`` that ``new`` lacks.
+
+    ``change`` says which: ``insert``, ``update`` or ``delete``. NULL equals NULL.
     """
-    values = [c for c in columns if c not in key]
-    new_rows = materialize(recomputed.select(*columns).withColumn("bucket", _bucket(F.col("server_id"))), "merge_rows")
-    if table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-    else:
-        stored = spark.createDataFrame([], new_rows.schema)
-    touched_keys = replaced.select(*key).unionByName(new_rows.select(*key)).distinct()
-    old_rows = stored.join(touched_keys, key, "left_semi")
-    changes = materialize(diff_rows(old_rows, new_rows, key, values), "merge_changes")
-    buckets = touched_keys.select(_bucket(F.col("server_id")).alias("bucket")).distinct()
-    kept = stored.join(buckets, "bucket", "left_semi").join(touched_keys, key, "left_anti")
-    # The change log and the new contents of the touched buckets are both
-    # taken from the stored files before those files are replaced.
-    changed = changes.where(F.col("change") != F.lit("same"))
-    changed.write.mode("errorifexists").parquet(f"{table_path}_changes/v={version}-{uuid.uuid4().hex}")
-    counts = {"insert": 0, "update": 0, "delete": 0, "same": 0}
-    counts.update({r["change"]: int(r["count"]) for r in changes.groupBy("change").count().collect()})
-    rewritten = materialize(kept.select(*columns, "bucket").unionByName(new_rows), "report_buckets")
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
+    if old is None:
+        return new.withColumns({"batch": F.lit(batch), "change": F.lit("insert")})
+    values = [c for c in new.columns if c not in key]
+    both = old.where("change != 'delete'").select(*key, F.struct(*values).alias("old")).join(new.select(*key, F.struct(*values).alias("new")), key, "full")
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values])
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(~same, "update")
+    kept = F.coalesce("new", "old")
+    changed = both.withColumn("change", change).where("change IS NOT NULL")
+    return changed.select(*[F.col(c) if c in key else kept[c].alias(c) for c in new.columns], F.lit(batch).alias("batch"), "change")
+
+
+def _add_report_changes(spark: SparkSession, root: str, version: Version, new: DataFrame, cells: DataFrame) -> None:
+    """Append what differs between the report's rows at ``cells`` and the rows computed anew."""
+    new = new.withColumn("hour", _hour("window_start_sec"))
+    old = read_parts(spark, root, "report", version.parts.get("report", []))
+    if old is not None:
+        old = latest_rows(_in_hours(old, cells).join(cells, CELL, "left_semi"), REPORT_KEY)
+    part = write_part(report_changes(old, new, version.batch), root, "report")
+    changed = read_parts(spark, root, "report", [part])
+    version.parts.setdefault("report", []).append(part)
+    version.parts.setdefault("changes", []).append(write_part(changed.select("batch", *REPORT_KEY, "change", "hour"), root, "changes"))
+
+
+def _finish(spark: SparkSession, root: str, version: Version, totals_key: list[str]) -> None:
+    commit(spark, root, version)
+    merge_parts(
+        spark, root, version,
+        {"totals": lambda rows: _merged(rows, [*totals_key, "hour"]), "report": lambda rows: latest_rows(rows, REPORT_KEY), "changes": lambda rows: rows},
     )
-    return counts
 
 
-# -- CPU and memory state --------------------------------------------------------
+# -- CPU and memory ----------------------------------------------------------------
 
 
-def cpu_mem_batch_state(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
-    """A batch of landed rows in key-state shape."""
-    cpu = rounded_side(cpu_raw, "cpu_pct").select("t", "server_id", F.lit(True).alias("is_cpu"), F.col("cpu_pct").alias("v"))
-    mem = rounded_side(mem_raw, "mem_pct").select("t", "server_id", F.lit(False).alias("is_cpu"), F.col("mem_pct").alias("v"))
-    rows = cpu.unionByName(mem)
-    return rows.groupBy("t", "server_id").agg(
-        F.count(F.when(F.col("is_cpu"), 1)).alias("c_rows"),
-        F.count(F.when(F.col("is_cpu"), F.col("v"))).alias("c_vals"),
-        F.sum(F.when(F.col("is_cpu"), F.col("v"))).alias("c_sum"),
-        F.count(F.when(~F.col("is_cpu"), 1)).alias("m_rows"),
-        F.count(F.when(~F.col("is_cpu"), F.col("v"))).alias("m_vals"),
-        F.sum(F.when(~F.col("is_cpu"), F.col("v"))).alias("m_sum"),
-    )
+def cpu_mem_rows(cpu: DataFrame, mem: DataFrame) -> DataFrame:
+    """Rows of both tables in the shape of a batch: ``is_cpu, ts, server_id, cpu_pct, mem_pct``."""
+    cpu = cpu.select(F.lit(True).alias("is_cpu"), "ts", "server_id", "cpu_pct")
+    return cpu.unionByName(mem.select(F.lit(False).alias("is_cpu"), "ts", "server_id", "mem_pct"), allowMissingColumns=True)
 
 
-def merge_cpu_mem_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if state is None else state.unionByName(batch)
-    return both.groupBy("t", "server_id").agg(
-        *[F.sum(c).alias(c) for c in ("c_rows", "c_vals", "c_sum", "m_rows", "m_vals", "m_sum")]
-    )
+def cpu_mem_totals(rows: DataFrame) -> DataFrame:
+    """Rows, values and sum of each side per exact clock time and server."""
+    cpu, mem = (F.round(to_float32(measure_value(F.col(c), rows.schema[c].dataType)), 2).alias(c) for c in ("cpu_pct", "mem_pct"))
+    typed = rows.select("is_cpu", strict_clock_seconds(F.col("ts")).alias("t"), "server_id", cpu, mem).where("t IS NOT NULL AND server_id IS NOT NULL")
+    return typed.groupBy(*PAIR_KEY).agg(
+        F.count_if("is_cpu").alias("c_rows"), F.count("cpu_pct").alias("c_vals"), F.sum("cpu_pct").alias("c_sum"),
+        F.count_if(~F.col("is_cpu")).alias("m_rows"), F.count("mem_pct").alias("m_vals"), F.sum("mem_pct").alias("m_sum"),
+    ).withColumn("hour", _hour("t"))
 
 
-# -- network and disk state ------------------------------------------------------
+def _pairs_in(totals: DataFrame, cells: DataFrame) -> DataFrame:
+    """Pairs per clock time and server, for all that lie in the cells."""
+    slots = cells.select("server_id", F.explode(F.sequence("window_start_sec", F.col("window_start_sec") + WINDOW_SIZE - WINDOW_SLIDE, F.lit(WINDOW_SLIDE).cast("bigint"))).alias("slot"))
+    near = _in_hours(totals, cells, after=WINDOW_SIZE).withColumn("slot", F.col("t") - F.pmod(F.col("t"), F.lit(WINDOW_SLIDE)))
+    return pairs_from_state(_merged(near.join(slots.distinct(), ["server_id", "slot"], "left_semi").drop("slot", "hour"), PAIR_KEY))
 
 
-def net_disk_batch_state(net_raw: DataFrame, disk_raw: DataFrame) -> DataFrame:
-    net = assign_windows(usable_family(net_raw, FAMILY_BY_NAME["net"]), "t")
-    disk = assign_windows(usable_family(disk_raw, FAMILY_BY_NAME["disk"]), "t")
-    null = F.lit(None).cast("double")
-    rows = net.select("server_id", "window_start_sec", F.lit(True).alias("is_net"), "net_in", "net_out", null.alias("disk_io")).unionByName(
-        disk.select("server_id", "window_start_sec", F.lit(False).alias("is_net"), null.alias("net_in"), null.alias("net_out"), "disk_io")
-    )
-    return rows.groupBy("server_id", "window_start_sec").agg(
-        F.count(F.when(F.col("is_net"), 1)).alias("n_net"),
-        F.count(F.when(~F.col("is_net"), 1)).alias("n_disk"),
-        F.max("net_in").alias("max_net_in"),
-        F.max("net_out").alias("max_net_out"),
-        F.max("disk_io").alias("max_disk_io"),
-        F.sum("net_in").alias("sum_net_in"),
-        F.count("net_in").alias("cnt_net_in"),
-        F.sum("net_out").alias("sum_net_out"),
-        F.count("net_out").alias("cnt_net_out"),
-        F.sum("disk_io").alias("sum_disk_io"),
-        F.count("disk_io").alias("cnt_disk_io"),
-    )
+def _spread(servers: DataFrame, first: int, last: int) -> DataFrame:
+    """All windows of the servers that start from ``first`` up to ``last``."""
+    return servers.select("server_id", F.explode(F.sequence(*[F.lit(n).cast("bigint") for n in (first, last, WINDOW_SLIDE)])).alias("window_start_sec"))
 
 
-def merge_net_disk_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if state is None else state.unionByName(batch)
-    sums = ("n_net", "n_disk", "sum_net_in", "cnt_net_in", "sum_net_out", "cnt_net_out", "sum_disk_io", "cnt_disk_io")
-    maxes = ("max_net_in", "max_net_out", "max_disk_io")
-    return both.groupBy("server_id", "window_start_sec").agg(
-        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes]
-    )
+def apply_cpu_mem_batch(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> None:
+    """Bring the CPU and memory report under ``root`` up to date with one batch of rows."""
+    version = current_version(spark, root)
+    if version.batch >= batch:
+        return
+    version.batch = batch
+    part = write_part(cpu_mem_totals(rows), root, "totals")
+    version.parts.setdefault("totals", []).append(part)
+    totals = read_parts(spark, root, "totals", version.parts["totals"])
+    touched = assign_windows(read_parts(spark, root, "totals", [part]).select(*PAIR_KEY), "t").select(*CELL).distinct()
+    pairs = _pairs_in(totals, touched).checkpoint()
+    low, high = pairs.agg(F.min("t"), F.max("t")).first()
+    if low is not None:
+        _extend_cpu_mem(spark, root, version, totals, touched, pairs, low - low % WINDOW_SLIDE, high - high % WINDOW_SLIDE)
+    _finish(spark, root, version, PAIR_KEY)
 
 
-def net_disk_report_from_merged_state(state: DataFrame) -> DataFrame:
-    shared = state.where((F.col("n_net") > 0) & (F.col("n_disk") > 0)).select(
-        "server_id",
-        "window_start_sec",
-        (F.col("window_start_sec") + WINDOW_SIZE).alias("window_end_sec"),
-        "max_net_in",
-        "max_disk_io",
-    )
-    return stats_to_report(shared).select(*NET_DISK_COLUMNS)
+def _extend_cpu_mem(spark: SparkSession, root: str, version: Version, totals: DataFrame, touched: DataFrame, pairs: DataFrame, first: int, last: int) -> None:
+    """Report rows of the touched windows, of servers paired for the first time, and of a longer grid."""
+    known = read_parts(spark, root, "servers", version.parts.get("servers", []))
+    new = pairs.select("server_id").distinct()
+    if known is None:
+        cells = _spread(new, first, last)
+    else:
+        old_first, old_last = version.facts["grid"]
+        first, last = min(first, old_first), max(last, old_last)
+        new = new.join(known, "server_id", "left_anti")
+        every = known.select("server_id").union(new)
+        cells = touched.where(F.col("window_start_sec").between(first, last)).join(every, "server_id", "left_semi").union(_spread(new, first, last))
+        if last > old_last:
+            cells = cells.union(_spread(known, old_last + WINDOW_SLIDE, last))
+        if first < old_first:
+            # Windows that start before the old grid can hold samples of servers that are not in this batch.
+            earlier = _spread(known, first, old_first - WINDOW_SLIDE)
+            cells, pairs = cells.union(earlier), pairs.union(_pairs_in(totals, earlier)).distinct()
+    new_servers = write_part(new.withColumn("hour", F.lit(0)), root, "servers")
+    version.parts.setdefault("servers", []).append(new_servers)
+    version.facts["grid"] = [first, last]
+    cells = cells.distinct().checkpoint()
+    report = cells_to_report(cells_from_pairs(pairs, cells)).select(*CPU_MEM_COLUMNS, "window_start_sec")
+    _add_report_changes(spark, root, version, report, cells)
 
 
-# -- batch drivers -----------------------------------------------------------------
+# -- network and disk --------------------------------------------------------------
 
 
-def _grid_starts(lo: int, hi: int, slide: int = 10) -> tuple[int, int]:
-    return (lo // slide) * slide, hi
+def net_disk_rows(net: DataFrame, disk: DataFrame) -> DataFrame:
+    """Rows of both tables in the shape of a batch: ``is_net, ts, server_id, net_in, disk_io``."""
+    net = net.select(F.lit(True).alias("is_net"), "ts", "server_id", "net_in")
+    return net.unionByName(disk.select(F.lit(False).alias("is_net"), "ts", "server_id", "disk_io"), allowMissingColumns=True)
 
 
-def _committed(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Committed versions under ``folder``: attempt folders ``v=N-<id>`` holding ``_SUCCESS``.
+def net_disk_totals(rows: DataFrame) -> DataFrame:
+    """Rows of each family and the two maxima per server window."""
+    net, disk = (measure_value(F.col(c), rows.schema[c].dataType).alias(c) for c in ("net_in", "disk_io"))
+    typed = rows.select("is_net", lenient_clock_seconds(F.col("ts")).alias("t"), normalize_server_id(F.col("server_id")).alias("server_id"), net, disk)
+    return assign_windows(typed.where("t IS NOT NULL AND server_id IS NOT NULL"), "t").groupBy(*CELL).agg(
+        F.count_if("is_net").alias("n_net"), F.count_if(~F.col("is_net")).alias("n_disk"),
+        F.max("net_in").alias("max_net_in"), F.max("disk_io").alias("max_disk_io"),
+    ).withColumn("hour", _hour("window_start_sec"))
 
-    Each write of a version goes to a new attempt folder, so a write that
-    failed half way is never overwritten or removed, only passed over.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return {}
-    out = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out[int(name[2:].split("-")[0])] = status.getPath().toString()
-    return out
-
-
-def _attempt(folder: str, version: int) -> str:
-    return f"{folder}/v={version:012d}-{uuid.uuid4().hex}"
-
-
-def latest_state(spark: SparkSession, root: str, before: int | None = None):
-    """The newest committed state below version ``before``, with its grid bounds, or (None, None, None)."""
-    states = _committed(spark, f"{root}/state")
-    versions = sorted(v for v in states if before is None or v < before)
-    if not versions:
-        return None, None, None
-    v = versions[-1]
-    bounds = None
-    bounds_path = _committed(spark, f"{root}/bounds").get(v)
-    if bounds_path:
-        row = spark.read.parquet(bounds_path).first()
-        bounds = (int(row["first"]), int(row["last"]))
-    return spark.read.parquet(states[v]), bounds, v
-
-
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return version in _committed(spark, f"{root}/state")
-
-
-def _commit_state(spark: SparkSession, root: str, version: int, state: DataFrame, bounds) -> DataFrame:
-    """Write the state version last: its ``_SUCCESS`` marks the batch as applied."""
-    if bounds is not None:
-        spark.createDataFrame([bounds], "first long, last long").write.mode("errorifexists").parquet(
-            _attempt(f"{root}/bounds", version)
-        )
-    path = _attempt(f"{root}/state", version)
-    state.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def cpu_mem_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, bounds, batch: DataFrame):
-    """Apply one batch of CPU and memory rows; returns the new state, bounds and change counts.
-
-    Recomputed cells: every cell of the servers whose keys the batch touched,
-    plus the cells at grid starts the batch added (the grid is shared, so a
-    new earliest or latest pair extends it for every server). Rows are
-    recomputed from the whole new state, so applying a batch again after a
-    failure gives the same table; the state is committed last.
-    """
-    new_state = materialize(merge_cpu_mem_state(state, batch), "cpu_mem_state")
-    paired = new_state.where((F.col("c_rows") > 0) & (F.col("m_rows") > 0))
-    row = paired.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    if row["lo"] is None:
-        return _commit_state(spark, root, version, new_state, bounds), bounds, {"insert": 0, "update": 0, "delete": 0, "same": 0}
-    first, last = _grid_starts(int(row["lo"]), int(row["hi"]))
-    touched = batch.select("server_id").distinct().join(paired.select("server_id").distinct(), "server_id", "left_semi")
-    servers = paired.select("server_id").distinct()
-    cells = touched.select("server_id", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(10))).alias("window_start_sec"))
-    sel_keys = paired.join(touched, "server_id", "left_semi")
-    edge_ranges = []
-    if bounds is not None:
-        old_first, old_last = bounds
-        if first < old_first:
-            edge_ranges.append((first, old_first - 10))
-        if last // 10 * 10 > old_last // 10 * 10:
-            edge_ranges.append((old_last // 10 * 10 + 10, last // 10 * 10))
-    for lo_s, hi_s in edge_ranges:
-        edge = servers.select("server_id", F.explode(F.sequence(F.lit(lo_s), F.lit(hi_s), F.lit(10))).alias("window_start_sec"))
-        cells = cells.unionByName(edge)
-        sel_keys = sel_keys.unionByName(paired.where((F.col("t") >= lo_s) & (F.col("t") < hi_s + 30)))
-    cells = cells.distinct()
-    recomputed = cells_to_report(cells_from_state(sel_keys.distinct(), cells)).select(*CPU_MEM_COLUMNS, "window_start_sec")
-    counts = merge_into_table(
-        spark, f"{root}/report", version, recomputed.select(*REPORT_KEY), recomputed, REPORT_KEY,
-        [*CPU_MEM_COLUMNS, "window_start_sec"],
-    )
-    return _commit_state(spark, root, version, new_state, (first, last)), (first, last), counts
+
+def _shared_windows(totals: DataFrame, cells: DataFrame) -> DataFrame:
+    """Totals of those cells that both families have."""
+    own = _in_hours(totals, cells).join(cells, CELL, "left_semi")
+    return _merged(own.drop("hour"), CELL).where("n_net > 0 AND n_disk > 0")
 
 
-def net_disk_batch_update(spark: SparkSession, root: str, version: int, state: DataFrame | None, batch: DataFrame):
-    """Apply one batch of network and disk rows; returns the new state and change counts.
+def apply_net_disk_batch(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> None:
+    """Bring the uncapped network and disk report under ``root`` up to date with one batch of rows.
 
-    A touched server's rows are all recomputed: new early windows can move
-    which two windows are dropped as warm-up.
+    The first windows of each server are kept apart as its warm-up. Earlier
+    windows can take their place, which brings them into the report.
     """
-    new_state = materialize(merge_net_disk_state(state, batch), "net_disk_state")
-    touched = batch.select("server_id").distinct()
-    recomputed = net_disk_report_from_merged_state(new_state.join(touched, "server_id", "left_semi"))
-    if table_exists(spark, f"{root}/report"):
-        replaced = spark.read.parquet(f"{root}/report").join(touched, "server_id", "left_semi").select(*REPORT_KEY)
-    else:
-        replaced = recomputed.select(*REPORT_KEY)
-    counts = merge_into_table(spark, f"{root}/report", version, replaced, recomputed, REPORT_KEY, list(NET_DISK_COLUMNS))
-    return _commit_state(spark, root, version, new_state, None), counts
+    version = current_version(spark, root)
+    if version.batch >= batch:
+        return
+    version.batch = batch
+    part = write_part(net_disk_totals(rows), root, "totals")
+    version.parts.setdefault("totals", []).append(part)
+    totals = read_parts(spark, root, "totals", version.parts["totals"])
+    touched = read_parts(spark, root, "totals", [part]).select(*CELL)
+    warmup = read_parts(spark, root, "warmup", version.parts.get("warmup", []))
+    cells = touched if warmup is None else touched.union(warmup.join(touched, "server_id", "left_semi").select(*CELL)).distinct()
+    shared = _shared_windows(totals, cells).checkpoint()
+    first = first_of_each(shared, "server_id", "window_start_sec", WARMUP_WINDOWS).select(*CELL, F.lit(0).alias("hour"))
+    others = None if warmup is None else warmup.join(first, "server_id", "left_anti")
+    version.parts["warmup"] = [write_part(first if others is None else first.unionByName(others), root, "warmup")]
+    stats = shared.join(first, CELL, "left_anti").withColumn("window_end_sec", F.col("window_start_sec") + WINDOW_SIZE)
+    _add_report_changes(spark, root, version, label_stats(stats).select(*NET_DISK_COLUMNS, "window_start_sec"), cells.checkpoint())
+    _finish(spark, root, version, CELL)
+
+
+# -- reading -----------------------------------------------------------------------
 
 
 def read_report_table(spark: SparkSession, root: str, columns) -> DataFrame:
     """The merged report; no rows if no batch has produced any."""
-    if not table_exists(spark, f"{root}/report"):
+    rows = read_parts(spark, root, "report", current_version(spark, root).parts.get("report", []))
+    if rows is None:
         return spark.createDataFrame([], ", ".join(f"{c} {'double' if c.startswith(('avg_', 'max_')) else 'string'}" for c in columns))
-    return spark.read.parquet(f"{root}/report").select(*columns)
+    return latest_rows(rows, REPORT_KEY).where("change != 'delete'").select(*columns)
 
 
-def cpu_mem_stand_in_batches(cpu: DataFrame, mem: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """Batch 1: rows with a strict clock before noon; batch 2: all other rows."""
-    def first(df: DataFrame) -> Column:
-        t = strict_clock_seconds(F.col("ts"))
-        return F.coalesce(t < NOON, F.lit(False))
+def read_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """``batch, server_id, window_start, change`` of every change to the report."""
+    rows = read_parts(spark, root, "changes", current_version(spark, root).parts.get("changes", []))
+    if rows is None:
+        return spark.createDataFrame([], "batch int, server_id string, window_start string, change string")
+    return rows.drop("hour")
 
-    return [(cpu.where(first(cpu)), mem.where(first(mem))), (cpu.where(~first(cpu)), mem.where(~first(mem)))]
 
+# -- queries over a data folder ------------------------------------------------------
 
-def net_disk_stand_in_batches(net: DataFrame, disk: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """Batch 1: rows with a usable clock below 43,200 s; batch 2: all other rows."""
-    def first(df: DataFrame) -> Column:
-        t = lenient_clock_seconds(F.col("ts"))
-        return F.coalesce(t < NOON, F.lit(False))
 
-    return [(net.where(first(net)), disk.where(first(disk))), (net.where(~first(net)), disk.where(~first(disk)))]
+def _split(table: DataFrame, is_first: Column) -> tuple[DataFrame, DataFrame]:
+    is_first = F.coalesce(is_first, F.lit(False))
+    return table.where(is_first), table.where(~is_first)
 
 
-def run_cpu_mem_batches(spark: SparkSession, root: str, batches) -> list[dict[str, int]]:
-    state, bounds, history = None, None, []
-    for version, (cpu, mem) in enumerate(batches):
-        state, bounds, counts = cpu_mem_batch_update(spark, root, version, state, bounds, cpu_mem_batch_state(cpu, mem))
-        history.append(counts)
-    return history
+def cpu_mem_stand_in_batches(cpu: DataFrame, mem: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Batch 1: rows with a strict clock before noon; batch 2: all other rows."""
+    before_noon = strict_clock_seconds(F.col("ts")) < NOON
+    return list(zip(_split(cpu, before_noon), _split(mem, before_noon)))
 
 
-def run_net_disk_batches(spark: SparkSession, root: str, batches) -> list[dict[str, int]]:
-    state, history = None, []
-    for version, (net, disk) in enumerate(batches):
-        state, counts = net_disk_batch_update(spark, root, version, state, net_disk_batch_state(net, disk))
-        history.append(counts)
-    return history
+def net_disk_stand_in_batches(net: DataFrame, disk: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Batch 1: rows with a usable clock below 43,200 s; batch 2: all other rows."""
+    before_noon = lenient_clock_seconds(F.col("ts")) < NOON
+    return list(zip(_split(net, before_noon), _split(disk, before_noon)))
 
 
 def merge_cpu_mem_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU and memory report after two batches, divided at noon."""
     root = run_folder(spark, "merge_cpu_mem_report")
-    batches = cpu_mem_stand_in_batches(read_table(spark, data_dir, "cpu_data"), read_table(spark, data_dir, "mem_data"))
-    run_cpu_mem_batches(spark, root, batches)
+    for batch, tables in enumerate(cpu_mem_stand_in_batches(read_table(spark, data_dir, "cpu_data"), read_table(spark, data_dir, "mem_data"))):
+        apply_cpu_mem_batch(spark, root, batch, cpu_mem_rows(*tables))
     return read_report_table(spark, root, CPU_MEM_COLUMNS)
 
 
 def merge_net_disk_report_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncapped network and disk report after two batches, divided at noon."""
     root = run_folder(spark, "merge_net_disk_report")
-    batches = net_disk_stand_in_batches(read_table(spark, data_dir, "net_data"), read_table(spark, data_dir, "disk_data"))
-    run_net_disk_batches(spark, root, batches)
+    for batch, tables in enumerate(net_disk_stand_in_batches(read_table(spark, data_dir, "net_data"), read_table(spark, data_dir, "disk_data"))):
+        apply_net_disk_batch(spark, root, batch, net_disk_rows(*tables))
     return read_report_table(spark, root, NET_DISK_COLUMNS)
 
 
+def merge_change_log_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late rows change in both reports.
+
+    Rows of every tenth minute arrive late, as batch 2. The log names each
+    server window that a batch inserted, updated or deleted.
+    """
+    logs = []
+    for report, names, clock, shape, apply in (
+        ("cpu_mem", ("cpu_data", "mem_data"), strict_clock_seconds, cpu_mem_rows, apply_cpu_mem_batch),
+        ("net_disk", ("net_data", "disk_data"), lenient_clock_seconds, net_disk_rows, apply_net_disk_batch),
+    ):
+        root = run_folder(spark, f"merge_change_log_{report}")
+        on_time = F.coalesce(F.floor(clock(F.col("ts")) / 60) % 10 != 0, F.lit(True))
+        for batch, tables in enumerate(zip(*[_split(read_table(spark, data_dir, name), on_time) for name in names]), 1):
+            apply(spark, root, batch, shape(*tables))
+        logs.append(read_change_log(spark, root).select(F.lit(report).alias("report"), "batch", *REPORT_KEY, "change"))
+    return logs[0].unionByName(logs[1])
+
+
 # Reference SQL (DuckDB dialect): after the last batch each table equals its
 # report over all rows received.
 MERGE_CPU_MEM_REPORT_SQL = CPU_MEM_ALERTS_SQL

@@ -50,8 +50,12 @@ def stats_to_report(stats: DataFrame, rule: AlertRule = NET_DISK_RULE, warmup: i
 
     Keeps ``window_start_sec`` as a helper column.
     """
-    trimmed = drop_leading(stats, "server_id", "window_start_sec", warmup)
-    return trimmed.select(
+    return label_stats(drop_leading(stats, "server_id", "window_start_sec", warmup), rule)
+
+
+def label_stats(stats: DataFrame, rule: AlertRule = NET_DISK_RULE) -> DataFrame:
+    """Report rows of window maxima, with ``window_start_sec``."""
+    return stats.select(
         "server_id",
         clock_label(F.col("window_start_sec")).alias("window_start"),
         clock_label(F.col("window_end_sec")).alias("window_end"),

@@ -1,17 +1,14 @@
 """Live reports straight from the message topics.
 
-Every live report is maintained incrementally, so the work of a micro-batch
-grows with the batch, not with everything seen so far:
-
-- the CPU and memory and the network and disk reports fold each micro-batch
-  of decoded messages into an additive key state (versioned tables) and
-  MERGE the rows of the servers the batch touched into a bucketed report
-  table; rows are recomputed from the whole new state, so replaying a batch
-  after a failure gives the same table, and the state version is committed
-  last;
-- the network window statistics and the server heartbeat are streaming
-  aggregations in update mode (Spark keeps their state in its checkpointed
-  state store) whose changed rows are upserted into a bucketed table.
+- The CPU and memory and the network and disk reports merge each micro-batch of
+  decoded messages into a report table (:mod:`fleetpulse.plans.merge`). The work
+  grows with the server windows that the batch touches.
+- The network window statistics and the server heartbeat are streaming
+  aggregations in update mode. Spark keeps their state in its checkpointed state
+  store, and their changed rows are appended to a table whose latest row counts.
+
+A micro-batch becomes visible with one commit and is skipped when it comes again,
+so a restart neither loses nor repeats messages.
 
 ``live_cpu_mem_alerts`` is the event-time variant: with a watermark, two
 chained aggregations emit each server window once, when event time has
@@ -20,7 +17,6 @@ passed it, and drop its state.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,14 +32,17 @@ from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
 from fleetpulse.plans.topics import classified_messages, event_time, server_heartbeat
 from fleetpulse.sources.families import MEASURES
 from fleetpulse.session import run_folder
+from fleetpulse.sources.parts import commit, current_version, latest_rows, merge_parts, read_parts, write_part
 from fleetpulse.sources.tables import table_path
 from fleetpulse.sources.topics import subscribe
 from fleetpulse.streaming.landing import CPU_MEM_TOPICS, NET_DISK_TOPICS
 
 ALL_TOPICS = CPU_MEM_TOPICS + NET_DISK_TOPICS
+# Files of a file-backed log that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_AT_ONCE = 256
 
 
-def valid_messages(spark: SparkSession, source, topics: tuple[str, ...], max_files_per_trigger: int | None = None) -> DataFrame:
+def valid_messages(spark: SparkSession, source, topics: tuple[str, ...], max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Stream of valid decoded messages of ``topics``."""
     stream = subscribe(spark, source, topics, max_files_per_trigger)
     return classified_messages(stream, topics).where(F.col("reason").isNull())
@@ -58,56 +57,31 @@ def _run(query_df: DataFrame, on_batch, checkpoint: str, mode: str, available_no
     return writer.start()
 
 
-# -- CPU and memory ------------------------------------------------------------
+# -- reports -----------------------------------------------------------------------
 
 
 def start_cpu_mem_alerts(spark: SparkSession, source, out_root: str, checkpoint: str, available_now: bool = True,
-                         processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, max_files_per_trigger: int = FILES_AT_ONCE) -> StreamingQuery:
     """Keep the CPU and memory report table under ``out_root`` current from the topics."""
-    messages = valid_messages(spark, source, CPU_MEM_TOPICS, max_files_per_trigger).select(
-        "topic", "ts", "server_id", "cpu_pct", "mem_pct"
-    )
+    messages = valid_messages(spark, source, CPU_MEM_TOPICS, max_files_per_trigger)
+    rows = messages.select((F.col("topic") == "topic-cpu").alias("is_cpu"), "ts", "server_id", "cpu_pct", "mem_pct")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if merge.is_committed(session, out_root, batch_id):
-            return
-        state, bounds, _ = merge.latest_state(session, out_root, before=batch_id)
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cpu = rows.where(F.col("topic") == "topic-cpu").select("ts", "server_id", "cpu_pct")
-            mem = rows.where(F.col("topic") == "topic-mem").select("ts", "server_id", "mem_pct")
-            merge.cpu_mem_batch_update(session, out_root, batch_id, state, bounds, merge.cpu_mem_batch_state(cpu, mem))
-        finally:
-            rows.unpersist()
-
-    return _run(messages, on_batch, checkpoint, "append", available_now, processing_time)
-
+        merge.apply_cpu_mem_batch(batch.sparkSession, out_root, batch_id, batch)
 
-# -- network and disk ------------------------------------------------------------
+    return _run(rows, on_batch, checkpoint, "append", available_now, processing_time)
 
 
 def start_net_disk_alerts(spark: SparkSession, source, out_root: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          processing_time: str | None = None, max_files_per_trigger: int = FILES_AT_ONCE) -> StreamingQuery:
     """Keep the uncapped network and disk report table under ``out_root`` current from the topics."""
-    messages = valid_messages(spark, source, NET_DISK_TOPICS, max_files_per_trigger).select(
-        "topic", "ts", "server_id", "net_in", "net_out", "disk_io"
-    )
+    messages = valid_messages(spark, source, NET_DISK_TOPICS, max_files_per_trigger)
+    rows = messages.select((F.col("topic") == "topic-net").alias("is_net"), "ts", "server_id", "net_in", "disk_io")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if merge.is_committed(session, out_root, batch_id):
-            return
-        state, _, _ = merge.latest_state(session, out_root, before=batch_id)
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            net = rows.where(F.col("topic") == "topic-net").select("ts", "server_id", "net_in", "net_out")
-            disk = rows.where(F.col("topic") == "topic-disk").select("ts", "server_id", "disk_io")
-            merge.net_disk_batch_update(session, out_root, batch_id, state, merge.net_disk_batch_state(net, disk))
-        finally:
-            rows.unpersist()
+        merge.apply_net_disk_batch(batch.sparkSession, out_root, batch_id, batch)
 
-    return _run(messages, on_batch, checkpoint, "append", available_now, processing_time)
+    return _run(rows, on_batch, checkpoint, "append", available_now, processing_time)
 
 
 def start_rejects(spark: SparkSession, source, topics: tuple[str, ...], out_path: str, checkpoint: str) -> StreamingQuery:
@@ -151,16 +125,27 @@ def net_window_state(messages: DataFrame) -> DataFrame:
     ).withColumn("window_end_sec", F.col("window_start_sec") + WINDOW_SIZE)
 
 
-def start_upsert_query(state: DataFrame, table: str, key: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, upserting changed rows into ``table``."""
-    columns = state.columns
+def start_upsert_query(state: DataFrame, root: str, key: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregation in update mode and append its changed rows to the table under ``root``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_into_table(batch.sparkSession, table, batch_id, batch.select(*key), batch, key, columns)
+        spark = batch.sparkSession
+        version = current_version(spark, root)
+        if version.batch < batch_id:
+            version.batch = batch_id
+            rows = batch.withColumns({"batch": F.lit(batch_id), "hour": F.lit(0)})
+            version.parts.setdefault("rows", []).append(write_part(rows, root, "rows"))
+            commit(spark, root, version)
+            merge_parts(spark, root, version, {"rows": lambda rows: latest_rows(rows, key)})
 
     return _run(state, on_batch, checkpoint, "update", available_now, None)
 
 
+def read_upserted(spark: SparkSession, root: str, key: list[str]) -> DataFrame:
+    """Latest row of each key of a table kept by :func:`start_upsert_query`."""
+    return latest_rows(read_parts(spark, root, "rows", current_version(spark, root).parts["rows"]), key)
+
+
 # -- event-time alerts -------------------------------------------------------------
 
 
@@ -245,16 +230,17 @@ def stream_rejects_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_net_stats_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_window_net_stats")
     state = net_window_state(valid_messages(spark, _source(data_dir), ("topic-net",)))
-    start_upsert_query(state, f"{root}/table", ["server_id", "window_start_sec"], f"{root}/checkpoint").awaitTermination()
-    out = spark.read.parquet(f"{root}/table")
+    key = ["server_id", "window_start_sec"]
+    start_upsert_query(state, root, key, f"{root}/checkpoint").awaitTermination()
+    out = read_upserted(spark, root, key)
     return out.select("server_id", "window_start_sec", "window_end_sec", "max_net_in", "avg_net_in", "max_net_out", "avg_net_out", "n_rows")
 
 
 def stream_server_heartbeat_from(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_server_heartbeat")
     state = server_heartbeat(valid_messages(spark, _source(data_dir), ALL_TOPICS))
-    start_upsert_query(state, f"{root}/table", ["server_id"], f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/table").select("server_id", "n_messages", "last_time", "last_ts")
+    start_upsert_query(state, root, ["server_id"], f"{root}/checkpoint").awaitTermination()
+    return read_upserted(spark, root, ["server_id"]).select("server_id", "n_messages", "last_time", "last_ts")
 
 
 def live_cpu_mem_alerts_watermarked_from(spark: SparkSession, data_dir: str) -> DataFrame:

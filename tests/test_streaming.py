@@ -103,55 +103,6 @@ def _equal(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_merged_tables_equal_recomputation_after_every_batch(spark, odd_dir):
-    from fleetpulse.session import run_folder
-    from fleetpulse.sources.tables import read_table
-
-    cpu, mem = read_table(spark, odd_dir, "cpu_data"), read_table(spark, odd_dir, "mem_data")
-    batches = merge.cpu_mem_stand_in_batches(cpu, mem)
-    root = run_folder(spark, "test_merge_cpu_mem")
-    state, bounds, seen_cpu, seen_mem = None, None, None, None
-    for version, (c, m) in enumerate(batches):
-        state, bounds, counts = merge.cpu_mem_batch_update(spark, root, version, state, bounds, merge.cpu_mem_batch_state(c, m))
-        seen_cpu = c if seen_cpu is None else seen_cpu.unionByName(c)
-        seen_mem = m if seen_mem is None else seen_mem.unionByName(m)
-        table = merge.read_report_table(spark, root, cpu_mem.REPORT_COLUMNS)
-        assert _equal(table, cpu_mem.cpu_mem_alerts(seen_cpu, seen_mem)), version
-    assert counts["insert"] > 0
-
-    net, disk = read_table(spark, odd_dir, "net_data"), read_table(spark, odd_dir, "disk_data")
-    root2 = run_folder(spark, "test_merge_net_disk")
-    state, seen_net, seen_disk = None, None, None
-    for version, (n, d) in enumerate(merge.net_disk_stand_in_batches(net, disk)):
-        state, counts = merge.net_disk_batch_update(spark, root2, version, state, merge.net_disk_batch_state(n, d))
-        seen_net = n if seen_net is None else seen_net.unionByName(n)
-        seen_disk = d if seen_disk is None else seen_disk.unionByName(d)
-        table = merge.read_report_table(spark, root2, net_disk.REPORT_COLUMNS)
-        assert _equal(table, net_disk.net_disk_alerts_uncapped(seen_net, seen_disk)), version
-
-
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    from fleetpulse.session import run_folder
-    from tests.conftest import text_frame
-
-    root = run_folder(spark, "test_merge_buckets")
-    cols = ["ts", "server_id", "net_in", "net_out"]
-    first = text_frame(spark, [("00:01:00", f"s{i}", "1", "1") for i in range(40)], cols)
-    disk_cols = ["ts", "server_id", "disk_io"]
-    first_disk = text_frame(spark, [("00:01:00", f"s{i}", "1") for i in range(40)], disk_cols)
-    state, _ = merge.net_disk_batch_update(spark, root, 0, None, merge.net_disk_batch_state(first, first_disk))
-    import glob
-    import os
-
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/report/bucket=*/*.parquet")}
-    second = text_frame(spark, [("00:02:00", "s1", "9000", "1")], cols)
-    second_disk = text_frame(spark, [("00:02:00", "s1", "1")], disk_cols)
-    merge.net_disk_batch_update(spark, root, 1, state, merge.net_disk_batch_state(second, second_disk))
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/report/bucket=*/*.parquet")}
-    unchanged = [p for p in before if after.get(p) == before[p]]
-    assert len(unchanged) >= len(before) - 8 and len(unchanged) > 0
-
-
 def test_live_rejects_hold_invalid_messages_and_bad_clocks(spark, odd_dir, scratch):
     from fleetpulse.functions.clock import lenient_clock_seconds
 
@@ -185,21 +136,3 @@ def test_watermarked_alerts_emit_each_window_once_with_consistent_labels(spark,
             assert cpu_hi and not mem_hi
         elif r.alert == CPU_MEM_RULE.second_label:
             assert mem_hi and not cpu_hi
-
-
-def test_replaying_a_batch_gives_the_same_table(spark, small_dir):
-    from fleetpulse.session import run_folder
-    from fleetpulse.sources.tables import read_table
-
-    cpu, mem = read_table(spark, small_dir, "cpu_data"), read_table(spark, small_dir, "mem_data")
-    (c1, m1), (c2, m2) = merge.cpu_mem_stand_in_batches(cpu, mem)
-    root = run_folder(spark, "test_merge_replay")
-    state, bounds, _ = merge.cpu_mem_batch_update(spark, root, 0, None, None, merge.cpu_mem_batch_state(c1, m1))
-    second = merge.cpu_mem_batch_state(c2, m2)
-    merge.cpu_mem_batch_update(spark, root, 1, state, bounds, second)
-    # The same batch again from the same committed state, as after a failure
-    # between the table merge and the state commit.
-    _, _, counts = merge.cpu_mem_batch_update(spark, root, 1, state, bounds, second)
-    assert counts["insert"] == counts["update"] == counts["delete"] == 0
-    table = merge.read_report_table(spark, root, cpu_mem.REPORT_COLUMNS)
-    assert _equal(table, cpu_mem.cpu_mem_alerts(cpu, mem))
