@@ -1,9 +1,9 @@
 """JSON message payloads of the metric topics.
 
 A payload is one UTF-8 JSON object holding ``ts``, ``server_id`` and the
-topic's measures. Decoding is done with Spark's JSON reader into VARIANT
-fields, which keeps the JSON type of every value, so each message can be
-checked in order:
+topic's measures. Decoding is done once with Spark's JSON reader into VARIANT,
+which keeps the JSON type of every value, so each message can be checked in
+order:
 
 1. ``not_json``: NULL value, invalid UTF-8, or not exactly one JSON object
    (``NaN`` and ``Infinity`` tokens are accepted);
@@ -20,18 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.families import FAMILIES, MEASURES
+from fleetpulse.sources.families import FAMILIES
 
-_PAYLOAD_SCHEMA = ", ".join(
-    ["ts variant", "server_id variant"] + [f"{m} variant" for m in MEASURES] + ["_corrupt string"]
-)
-_PARSE_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "mode": "PERMISSIVE",
-}
-_ARRAY_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 _INF = float("inf")
 
@@ -42,8 +33,17 @@ def value_text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Struct of VARIANT fields (absent key: NULL; JSON null: variant null)."""
-    return F.from_json(value.cast("string"), _PAYLOAD_SCHEMA, _PARSE_OPTIONS)
+    """The payload and a closing 0 as an array of VARIANT; anything else if the payload is not one JSON value.
+
+    The JSON reader stops after the first value of a text. As an element of an
+    array that something follows, the payload must be one value to its very end.
+    """
+    return F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(",0]")), "array<variant>", _PARSE_OPTIONS)
+
+
+def payload_field(payload: Column, name: str) -> Column:
+    """A field as VARIANT (absent key: NULL; JSON null: variant null)."""
+    return F.try_variant_get(F.get(payload, F.lit(0)), f"$.{name}", "variant")
 
 
 def _is_text_or_null(v: Column) -> Column:
@@ -62,23 +62,13 @@ def _measures_of(topic: Column) -> list[tuple[Column, str]]:
 
 def reject_reason(topic: Column, value: Column, payload: Column) -> Column:
     """First failed check for a message on a metric topic, NULL when valid."""
-    text = value.cast("string")
-    # The reader stops after the first value. As an element of an array that
-    # a closing 0 follows, the payload must be one value to its very end.
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _ARRAY_OPTIONS)
-    one_object = (F.size(elements) == 2) & F.schema_of_variant(F.get(elements, F.lit(0))).startswith("OBJECT")
-    not_json = (
-        value.isNull()
-        | ~F.is_valid_utf8(text)
-        | payload.isNull()
-        | payload.getField("_corrupt").isNotNull()
-        | ~F.coalesce(one_object, F.lit(False))
-    )
-    missing = payload.getField("ts").isNull() | payload.getField("server_id").isNull()
-    bad_type = ~_is_text_or_null(payload.getField("ts")) | ~_is_text_or_null(payload.getField("server_id"))
+    one_object = (F.size(payload) == 2) & F.schema_of_variant(F.get(payload, F.lit(0))).startswith("OBJECT")
+    not_json = value.isNull() | ~F.is_valid_utf8(value.cast("string")) | ~F.coalesce(one_object, F.lit(False))
+    missing = payload_field(payload, "ts").isNull() | payload_field(payload, "server_id").isNull()
+    bad_type = ~_is_text_or_null(payload_field(payload, "ts")) | ~_is_text_or_null(payload_field(payload, "server_id"))
     for is_topic, m in _measures_of(topic):
-        missing = missing | (is_topic & payload.getField(m).isNull())
-        bad_type = bad_type | (is_topic & ~_is_number_or_null(payload.getField(m)))
+        missing = missing | (is_topic & payload_field(payload, m).isNull())
+        bad_type = bad_type | (is_topic & ~_is_number_or_null(payload_field(payload, m)))
     return (
         F.when(not_json, F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
@@ -86,13 +76,13 @@ def reject_reason(topic: Column, value: Column, payload: Column) -> Column:
     )
 
 
-def payload_text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def payload_text(payload: Column, name: str) -> Column:
+    return F.try_variant_get(F.get(payload, F.lit(0)), f"$.{name}", "string")
 
 
-def payload_number(v: Column) -> Column:
+def payload_number(payload: Column, name: str) -> Column:
     """A JSON number as a double; null, NaN and infinities give NULL."""
-    d = F.try_variant_get(v, "$", "double")
+    d = F.try_variant_get(F.get(payload, F.lit(0)), f"$.{name}", "double")
     return F.when(F.abs(d) < F.lit(_INF), d)
 
 

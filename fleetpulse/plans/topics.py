@@ -38,11 +38,11 @@ def checked_messages(log: DataFrame, topics: tuple[str, ...] = METRIC_TOPICS) ->
 def decoded_columns() -> list:
     """Typed columns of a checked message: the topic's own measures, others NULL."""
     cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp")]
-    cols.append(payload_text(F.col("_p.ts")).alias("ts"))
-    cols.append(payload_text(F.col("_p.server_id")).alias("server_id"))
+    cols.append(payload_text(F.col("_p"), "ts").alias("ts"))
+    cols.append(payload_text(F.col("_p"), "server_id").alias("server_id"))
     for m in MEASURES:
         owners = [f.topic for f in FAMILIES if m in f.measures]
-        cols.append(F.when(F.col("topic").isin(*owners), payload_number(F.col("_p").getField(m))).alias(m))
+        cols.append(F.when(F.col("topic").isin(*owners), payload_number(F.col("_p"), m)).alias(m))
     return cols
 
 
