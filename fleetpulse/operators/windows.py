@@ -9,7 +9,7 @@ not a range join, so the aggregation that follows is a plain equi-key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_SIZE = 30
@@ -35,22 +35,24 @@ def assign_windows(
     return df.withColumn(start_col, F.explode(window_starts(F.col(t_col), size, slide)))
 
 
-def window_grid(
-    servers: DataFrame,
-    first_t: Column,
-    last_t: Column,
+def fill_windows(
+    df: DataFrame,
+    first: Column,
+    last: Column,
     slide: int = WINDOW_SLIDE,
-    server_col: str = "server_id",
+    key_col: str = "server_id",
     start_col: str = "window_start_sec",
 ) -> DataFrame:
-    """Every server with every window start from ``first_t`` floored to the slide up to ``last_t``.
+    """Every window of each key from ``first`` up to ``last``; columns of windows that ``df`` lacks are NULL.
 
-    ``first_t`` and ``last_t`` are scalar columns (typically scalar
-    subqueries), so the grid is generated per server row without a join and
-    stays partitioned like ``servers``.
+    Each row also stands for the empty windows up to the next one of its key,
+    so only windows that exist are shuffled, and none is joined.
     """
-    first = first_t.cast("bigint") - F.pmod(first_t.cast("bigint"), F.lit(slide))
-    return servers.select(
-        F.col(server_col),
-        F.explode(F.sequence(first, last_t.cast("bigint"), F.lit(slide).cast("bigint"))).alias(start_col),
-    )
+    ordered = Window.partitionBy(key_col).orderBy(start_col)
+    begin = F.when(F.lag(start_col).over(ordered).isNull(), first).otherwise(F.col(start_col))
+    end = F.coalesce(F.lead(start_col).over(ordered) - slide, last)
+    rows = df.select(key_col, F.struct(*[c for c in df.columns if c != key_col]).alias("_row"), begin.alias("_begin"), end.alias("_end"))
+    starts = F.explode(F.sequence("_begin", "_end", F.lit(slide).cast("bigint")))
+    filled = rows.select(key_col, "_row", starts.alias(start_col))
+    is_own = F.col("_row")[start_col] == F.col(start_col)
+    return filled.select(*[F.col(c) if c in (key_col, start_col) else F.when(is_own, F.col("_row")[c]).alias(c) for c in df.columns])

@@ -14,14 +14,13 @@ How it runs at scale:
 - Sums of 32-bit floats are exact in double precision, so the averages
   equal those of the explicit pairs whatever the summation order.
 - Windows are assigned by ``explode`` and aggregated on
-  ``(server_id, window_start_sec)``; the grid comes from scalar subqueries
-  for the time bounds and a per-server ``sequence``, never from a cross
-  join or from the driver.
+  ``(server_id, window_start_sec)``. Only windows with data are shuffled; the
+  empty ones of the grid are filled in between them afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.alerts import CPU_MEM_RULE, AlertRule, classify
@@ -29,7 +28,7 @@ from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
 from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.session import materialize
-from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, window_grid
+from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, fill_windows
 from fleetpulse.sources.landed import scan_cpu_data, scan_mem_data
 from fleetpulse.sources.tables import read_table
 
@@ -82,19 +81,17 @@ def pair_key_stats(cpu_side: DataFrame, mem_side: DataFrame) -> DataFrame:
     )
 
 
+def sum_pairs(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """Pair counts and sums added up per key."""
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("n_pairs", "n_cpu", "sum_cpu", "n_mem", "sum_mem")])
+
+
 def _window_sums(keys: DataFrame, size: int, slide: int) -> DataFrame:
-    return assign_windows(keys, "t", size, slide).groupBy("server_id", "window_start_sec").agg(
-        F.sum("n_pairs").alias("n_pairs"),
-        F.sum("n_cpu").alias("n_cpu"),
-        F.sum("sum_cpu").alias("sum_cpu"),
-        F.sum("n_mem").alias("n_mem"),
-        F.sum("sum_mem").alias("sum_mem"),
-    )
+    return sum_pairs(assign_windows(keys, "t", size, slide), "server_id", "window_start_sec")
 
 
-def _fill_cells(cells: DataFrame, sums: DataFrame, size: int) -> DataFrame:
-    joined = cells.join(sums, ["server_id", "window_start_sec"], "left")
-    return joined.select(
+def _as_cells(sums: DataFrame, size: int) -> DataFrame:
+    return sums.select(
         "server_id",
         "window_start_sec",
         (F.col("window_start_sec") + size).alias("window_end_sec"),
@@ -106,29 +103,21 @@ def _fill_cells(cells: DataFrame, sums: DataFrame, size: int) -> DataFrame:
     )
 
 
-def window_cells(
-    keys: DataFrame,
-    size: int = WINDOW_SIZE,
-    slide: int = WINDOW_SLIDE,
-) -> DataFrame:
+def window_cells(keys: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
     """Every grid cell (paired server x window) with its pair sums and counts.
 
-    Cells of empty windows have ``n_pairs`` 0 and NULL sums. ``keys`` feeds
-    three branches (window sums, the server list and the time bounds), so it
-    is materialised once instead of being recomputed from the raw tables by
-    each of them.
+    Cells of empty windows have ``n_pairs`` 0 and NULL sums. The window sums
+    feed the grid's bounds as well as its cells, so they are materialised once.
     """
-    keys = materialize(keys, "paired_keys")
-    windowed = _window_sums(keys, size, slide)
-    servers = keys.groupBy("server_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    first_t = servers.select(F.min("lo")).scalar()
-    last_t = servers.select(F.max("hi")).scalar()
-    # The server list is tiny next to the grid it expands into; an explicit
-    # round-robin over the shuffle partitions (which adaptive execution does
-    # not coalesce) lets the expansion, join and labelling run in parallel.
+    sums = materialize(_window_sums(keys, size, slide), "window_sums")
+    # The earliest window that holds the earliest pair starts before the grid does.
+    first = sums.select(F.min("window_start_sec") + size - slide).scalar()
+    last = sums.select(F.max("window_start_sec")).scalar()
+    # A stated number of partitions, which adaptive execution does not reduce
+    # to fit the few rows before they are filled up.
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = window_grid(servers.repartition(partitions), first_t, last_t, slide)
-    return _fill_cells(grid, windowed, size)
+    inside = sums.where(F.col("window_start_sec") >= first).repartition(partitions, "server_id")
+    return _as_cells(fill_windows(inside, first, last, slide), size)
 
 
 def pairs_from_state(state: DataFrame) -> DataFrame:
@@ -146,13 +135,17 @@ def pairs_from_state(state: DataFrame) -> DataFrame:
 
 def cells_from_pairs(pairs: DataFrame, cells: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
     """Pair sums and counts of the given cells; ``pairs`` must hold every pair in them."""
-    return _fill_cells(cells, _window_sums(pairs, size, slide), size)
+    return _as_cells(cells.join(_window_sums(pairs, size, slide), ["server_id", "window_start_sec"], "left"), size)
+
+
+def rounded_averages() -> tuple[Column, Column]:
+    """Average CPU and memory of a row of pair sums, as reported."""
+    return tuple(round_half_up(F.when(F.col(f"n_{side}") > 0, F.col(f"sum_{side}") / F.col(f"n_{side}")), 2) for side in ("cpu", "mem"))
 
 
 def cells_to_report(cells: DataFrame, rule: AlertRule = CPU_MEM_RULE) -> DataFrame:
     """Rounded averages, alert label and wrapped clock labels per cell."""
-    avg_cpu = round_half_up(F.when(F.col("n_cpu") > 0, F.col("sum_cpu") / F.col("n_cpu")), 2)
-    avg_mem = round_half_up(F.when(F.col("n_mem") > 0, F.col("sum_mem") / F.col("n_mem")), 2)
+    avg_cpu, avg_mem = rounded_averages()
     return (
         cells.select("server_id", "window_start_sec", "window_end_sec", avg_cpu.alias("avg_cpu"), avg_mem.alias("avg_mem"))
         .withColumn("alert", classify(F.col("avg_cpu"), F.col("avg_mem"), rule))
