@@ -33,3 +33,19 @@ def top_n(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> DataFra
     w = Window.orderBy(*order)
     ranked = top.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked
+
+
+def running_totals(df: DataFrame, order: list[str], weight: str, total_col: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows up to each one, in ``order``, which must be unique.
+
+    The order is cut into ranges, one a partition. Only the totals of the
+    ranges are added up in one task; the rows of a range stay together. The
+    ranges are written down first, as a partition that is computed again after
+    a lost executor could be cut elsewhere.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("_range").agg(F.sum(weight).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranges.withColumn("_within", F.sum(weight).over(within)).join(before, "_range")
+    return summed.select(*df.columns, (F.col("_before") + F.col("_within")).alias(total_col))
