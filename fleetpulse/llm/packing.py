@@ -33,7 +33,7 @@ from fleetpulse.llm.storage import read_documents
 
 CAPACITY = 2048
 TOKENS_AT_ONCE = 1 << 22
-WORDS_KEPT = 1 << 18
+WORDS_KEPT = 1 << 20
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 PIECE_COLUMNS = [column.split()[0] for column in PIECE_SCHEMA.split(", ")]
 
