@@ -25,6 +25,8 @@ _MODULES = (
     "fleetpulse.plans.health",
     "fleetpulse.plans.ingest",
     "fleetpulse.plans.merge",
+    "fleetpulse.plans.outages",
+    "fleetpulse.plans.tuning",
     "fleetpulse.plans.wide",
     "fleetpulse.streaming.live",
 )

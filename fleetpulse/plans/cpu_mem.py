@@ -27,9 +27,10 @@ from fleetpulse.functions.alerts import CPU_MEM_RULE, AlertRule, classify
 from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
 from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
 from fleetpulse.plans import sql_rules as sql
-from fleetpulse.session import materialize
+from fleetpulse.session import materialize, run_folder
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, fill_windows
 from fleetpulse.sources.landed import scan_cpu_data, scan_mem_data
+from fleetpulse.sources.sinks import written_report
 from fleetpulse.sources.tables import read_table
 
 REPORT_COLUMNS = ("server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "alert")
@@ -268,8 +269,9 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "cpu_data"), read_table(spark, data_dir, "mem_data")
 
 
-def cpu_mem_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cpu_mem_alerts(*_tables(spark, data_dir))
+def cpu_mem_alerts_from(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The report, also written as CSV: in place of the one at ``report_path``, or to a new folder."""
+    return written_report(cpu_mem_alerts(*_tables(spark, data_dir)), report_path or f"{run_folder(spark, 'cpu_mem_alerts')}/report")
 
 
 def align_cpu_mem_from(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,13 @@ from fleetpulse.functions.alerts import NET_DISK_RULE, AlertRule, classify
 from fleetpulse.functions.clock import clock_label
 from fleetpulse.functions.numbers import round_half_up
 from fleetpulse.operators.ranking import drop_leading
+from fleetpulse.operators.windows import WINDOW_SIZE
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.plans.windows import KEY, clock_rejects, family_window_stats
+from fleetpulse.session import run_folder
 from fleetpulse.sources.families import FAMILY_BY_NAME
 from fleetpulse.sources.landed import scan_disk_data, scan_net_data
+from fleetpulse.sources.sinks import written_rejects, written_report
 from fleetpulse.sources.tables import read_table
 
 REPORT_COLUMNS = ("server_id", "window_start", "window_end", "max_net_in", "max_disk_io", "alert")
@@ -35,7 +38,7 @@ def net_disk_window_stats(net_raw: DataFrame, disk_raw: DataFrame) -> DataFrame:
     joined = net.join(disk, KEY, "inner")
     return joined.select(
         *KEY,
-        (F.col("window_start_sec") + 30).alias("window_end_sec"),
+        (F.col("window_start_sec") + WINDOW_SIZE).alias("window_end_sec"),
         "max_net_in",
         "avg_net_in",
         "max_net_out",
@@ -92,8 +95,14 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "net_data"), read_table(spark, data_dir, "disk_data")
 
 
-def net_disk_alerts_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return net_disk_alerts(*_tables(spark, data_dir))
+def net_disk_alerts_from(spark: SparkSession, data_dir: str, report_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
+    """The capped report, also written as CSV: in place of the one at ``report_path``, or to a new folder.
+
+    Rows of unusable clock text become a new table at ``rejects_path``.
+    """
+    root, tables = run_folder(spark, "net_disk_alerts"), _tables(spark, data_dir)
+    written_rejects(net_disk_rejects(*tables), rejects_path or f"{root}/rejects")
+    return written_report(net_disk_alerts(*tables), report_path or f"{root}/report")
 
 
 def net_disk_alerts_uncapped_from(spark: SparkSession, data_dir: str) -> DataFrame:

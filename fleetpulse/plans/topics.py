@@ -20,7 +20,9 @@ from fleetpulse.functions.messages import (
     value_text,
 )
 from fleetpulse.operators.runs import blocked_gaps
+from fleetpulse.session import run_folder
 from fleetpulse.sources.families import FAMILIES, MEASURES
+from fleetpulse.sources.sinks import written_rejects
 from fleetpulse.sources.tables import read_table
 
 METRIC_TOPICS = tuple(f.topic for f in FAMILIES)
@@ -178,8 +180,9 @@ def decode_messages_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_log(spark, data_dir))
 
 
-def quarantine_messages_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_messages(_log(spark, data_dir))
+def quarantine_messages_from(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The rejects, written as a new table at ``rejects_path`` or in a folder of this run."""
+    return written_rejects(quarantine_messages(_log(spark, data_dir)), rejects_path or f"{run_folder(spark, 'quarantine_messages')}/rejects")
 
 
 def topic_message_counts_from(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import cpu_mem, samples
+from fleetpulse.plans import cpu_mem, net_disk, samples
 from fleetpulse.sources.sinks import read_report, write_report
 from tests.conftest import text_frame
 
@@ -47,3 +47,19 @@ def test_single_file_report_keeps_order(spark, small_dir, scratch):
     lines = open(parts[0]).read().splitlines()[1:]
     keys = [tuple(line.split(",")[:2]) for line in lines]
     assert keys == sorted(keys) and len(keys) == report.count()
+
+
+def test_reports_and_rejects_are_written(spark, odd_dir, small_dir, scratch):
+    path = f"{scratch}/cpu_mem"
+    for folder in (odd_dir, small_dir):
+        report = cpu_mem.cpu_mem_alerts_from(spark, folder, path)
+        back = read_report(spark, path, SCHEMA)
+        assert back.exceptAll(report).isEmpty() and report.exceptAll(back).isEmpty()
+    net_disk.net_disk_alerts_from(spark, odd_dir, f"{scratch}/net_disk", f"{scratch}/rejects")
+    header = spark.read.text(f"{scratch}/net_disk").where("value LIKE 'server_id,%'").first()[0]
+    assert header == ",".join(net_disk.REPORT_COLUMNS)
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} == {"bad_clock"}
+    assert rejects.count() == net_disk.net_disk_rejects(*net_disk._tables(spark, odd_dir)).count()
+    samples.quarantine_samples_from(spark, odd_dir, f"{scratch}/samples")
+    assert not spark.read.parquet(f"{scratch}/samples").where("reason IS NOT NULL").isEmpty()

@@ -73,7 +73,7 @@ def _plan(df):
 
 
 def test_reports_stay_in_the_jvm_and_avoid_range_joins(spark, small_dir):
-    for df in (cpu_mem.cpu_mem_alerts_from(spark, small_dir), net_disk.net_disk_alerts_from(spark, small_dir)):
+    for df in (cpu_mem.cpu_mem_alerts(*cpu_mem._tables(spark, small_dir)), net_disk.net_disk_alerts(*net_disk._tables(spark, small_dir))):
         plan = _plan(df)
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan
