@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 WORDS_AT_ONCE = 1 << 17
+TEXTS_AT_ONCE = 256
 STEP = 0x9E3779B97F4A7C15
 STEP_BACK = pow(STEP, -1, 1 << 64)
 
@@ -63,6 +64,6 @@ def shingle_set(text: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Shingle set of each text of an Arrow column; NULL counts as empty."""
-    lowered = pc.utf8_lower(texts.cast(pa.large_string())).fill_null("")
-    for text in lowered:
-        yield shingle_set(np.frombuffer(text.as_buffer(), np.uint8))
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for text in pc.utf8_lower(texts.slice(at, TEXTS_AT_ONCE).cast(pa.large_string())).fill_null(""):
+            yield shingle_set(np.frombuffer(text.as_buffer(), np.uint8))
