@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a question asked again
 with other values has the same template. Five-word windows of the templates
-are hash-joined between documents and benchmark items. Where an item has
+are hash-joined between documents and benchmark items. A window of nothing but
+placeholders says nothing, so it is matched by its values as written. Where an item has
 names, they must be replaced consistently: the same name by the same name
 everywhere, and different names by different ones. Numbers and units change
 each by itself. Only places in
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import read_documents, written
-from fleetpulse.llm.windows import window_hashes
 
 WINDOW_WORDS = 5
 # Units of measure and currency that may follow a number.
@@ -24,6 +24,15 @@ UNITS = (
     "mm cm m km in ft yd mi miles inches feet metres meters kilometres kilometers g kg mg lb lbs oz grams kilograms pounds tons "
     "ml l litres liters gallons s sec seconds min minutes h hours days weeks months years mph kmh percent dollars cents euros usd eur gbp"
 ).split()
+PLACEHOLDERS = ("_unit_", "_num_", "_name_")
+# Common words that often start a sentence and so are no names, in English, German, French and Spanish.
+OPENERS = (
+    "A After All An And Any Are As At Because Before Both But By Can Did Do Does Each Every For From Given Had Has Have He Her His How I If In Is It Its "
+    "Let My No Not Of On One Or Our She So Some Suppose That The Their Then There These They This Those To Under Was We Were What When Where Which While Who "
+    "Why Will With You Your Aber Am Auf Aus Bei Da Das Dass Dem Den Der Die Ein Eine Er Es Für Ich Ihr Im Ist Mit Nach Und Von Wann Warum Was Wenn Wer Wie Wir "
+    "Wo Zu Au Aux Avec Ce Ces Combien Dans De Des Du Elle En Est Et Il Ils Je La Le Les Nous Où Par Pour Quand Que Qui Si Sur Un Une Vous Con Cuando El Ella "
+    "Ellos Las Los Para Pero Por Se Su Una Y"
+).split()
 _UNIT = "(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")\b"
 
 
@@ -45,19 +54,30 @@ def values(text: Column) -> Column:
 def template(text: Column) -> Column:
     """Words in lower case, with placeholders for units, numbers and names.
 
-    A name is a capitalised word inside a sentence.
+    A name is any capitalised word but those that commonly open a sentence.
     """
     text = F.regexp_replace(_separated(text), rf"(?<=\d ){_UNIT}", "_unit_")
     text = F.regexp_replace(text, r"\b\d[\d_]*\b", "_num_")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}_,;] )\p{Lu}\p{Ll}+", "_name_")
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}_])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+", "_name_")
     return _tokens(F.lower(text))
 
 
+def _windows(words: str, written_as: str) -> Column:
+    """Hash of every window of a template, or of its values if it has placeholders only."""
+    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))).otherwise(F.array().cast("array<int>"))
+
+    def hashed(i: Column) -> Column:
+        window = F.slice(words, i, WINDOW_WORDS)
+        return F.when(F.forall(window, lambda w: w.isin(*PLACEHOLDERS)), F.xxhash64(F.slice(written_as, i, WINDOW_WORDS))).otherwise(F.xxhash64(window))
+
+    return F.transform(starts, hashed)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", coverage: float = 0.8) -> DataFrame:
     """``doc_id, item_id, covered, n_slots, changed`` for each benchmark item found in a document.
 
-    ``covered`` is the share of the item's windows that the document holds,
+    ``covered`` is the share of the item's different windows that the document holds,
     at least ``coverage``. ``changed`` tells that values were replaced. Items
     under five words are too short to tell from chance and are not searched.
     NULL texts hold nothing, and rows with a NULL id are not reported. Rows
@@ -68,14 +88,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = items.withColumn("words", template(F.col("item_text"))).where(F.size("words") >= WINDOW_WORDS)
     slots = F.filter(
         F.transform(F.arrays_zip(F.col("words").alias("kind"), values(F.col("item_text")).alias("value")), lambda x, i: F.struct(i.alias("at"), x.kind.alias("kind"), x.value.alias("value"))),
-        lambda s: s.kind.isin("_unit_", "_num_", "_name_"),
+        lambda s: s.kind.isin(*PLACEHOLDERS),
     )
-    hashed = written(items.select("item_id", F.posexplode(window_hashes(F.col("words"), WINDOW_WORDS)).alias("item_at", "window")), "benchmark-windows")
+    hashed = items.withColumn("values", values(F.col("item_text"))).select("item_id", F.posexplode(_windows("words", "values")).alias("item_at", "window"))
+    hashed = written(hashed.groupBy("item_id", "window").agg(F.min("item_at").alias("item_at")), "benchmark-windows")
     sizes = hashed.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    seen = texts.select("doc_id", template(F.col("text")).alias("words"))
-    seen = seen.select("doc_id", F.posexplode(window_hashes(F.col("words"), WINDOW_WORDS)).alias("at", "window"))
+    seen = texts.select("doc_id", template(F.col("text")).alias("words"), values(F.col("text")).alias("values"))
+    seen = seen.select("doc_id", F.posexplode(_windows("words", "values")).alias("at", "window"))
     hits = written(seen.join(hashed, "window").select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")), "benchmark-hits")
     found = hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n")).join(sizes, "item_id")
     found = found.withColumn("covered", F.col("n") / F.col("n_windows")).where(F.col("covered") >= coverage)

@@ -1,10 +1,16 @@
 """Language identification: known words first, then shorter and shorter n-grams.
 
-The model holds, for each language, the log frequency of its commonest words
-and of the character n-grams inside them. A known word is scored by its own
-frequencies. An unseen word is scored by the longest n-grams of it that are
-known. The model is fitted on a bounded number of labelled documents per
-language and is small enough to be sent to every executor.
+The model holds, for each language, the log frequency of its words and of the
+character n-grams inside them. A known word is scored by its own frequencies.
+An unseen word is scored by the longest n-grams of it that are known. The
+model is fitted on a bounded number of labelled texts per language and is
+small enough to be sent to every executor.
+
+The score of a prediction is the language's probability times the familiarity
+of the text: the mean over its words of 1 for a known word, and less the
+shorter and rarer the known n-grams of an unseen one are. It does not grow
+with the length of the text, so letter noise and languages that were not
+learned score low however long they are.
 """
 
 from __future__ import annotations
@@ -15,14 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import read_documents
+from fleetpulse.llm.storage import columns, read_documents
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1 << 15
 
 
 class WordModel:
@@ -36,7 +42,7 @@ class WordModel:
         self.grams = [self._table({lang: self._gram_counts(words, n) for lang, words in counts.items()}) for n in range(1, longest + 1)]
         self.logs = np.concatenate(self.rows) if counts else np.zeros((0, 0))
         self.rows = []
-        self._unseen: dict[str, tuple[int, ...]] = {}
+        self._unseen: dict[str, tuple[tuple[int, ...], float]] = {}
 
     @staticmethod
     def _gram_counts(words: dict[str, int], n: int) -> Counter:
@@ -59,57 +65,54 @@ class WordModel:
         self.rows.append(np.log(seen / seen.sum(axis=0)))
         return known
 
-    def _back_off(self, word: str) -> tuple[int, ...]:
-        """Rows of the longest known n-grams of an unseen word; none if no part of it is known."""
+    def _back_off(self, word: str) -> tuple[tuple[int, ...], float]:
+        """Rows of the longest known n-grams of an unseen word, none if no part of it is known, and its familiarity."""
         padded = f" {word} "
         for n in range(min(self.longest, len(padded)), 0, -1):
-            table = self.grams[n - 1]
-            if known := tuple(table[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in table):
-                return known
-        return ()
+            table, places = self.grams[n - 1], len(padded) - n + 1
+            if known := tuple(table[g] for i in range(places) if (g := padded[i : i + n]) in table):
+                return known, n / (self.longest + 1) * len(known) / places
+        return (), 0.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Best language and its probability given equal priors."""
+        """Best language, and its probability given equal priors times the familiarity of the text."""
         found = Counter(WORD.findall((text or "").lower()))
         if not self.languages or not any(map(str.isalpha, "".join(found))):
             return UNDETERMINED, 0.0
-        rows, weights = [], []
+        rows, weights, familiar = [], [], 0.0
         for word, times in found.items():
             if (row := self.words.get(word)) is not None:
                 rows.append(row)
                 weights.append(times)
+                familiar += times
                 continue
-            if (parts := self._unseen.get(word)) is None:
+            if (seen := self._unseen.get(word)) is None:
                 if len(self._unseen) >= CACHED_WORDS:
                     self._unseen.clear()
-                parts = self._unseen[word] = self._back_off(word)
+                seen = self._unseen[word] = self._back_off(word)
+            parts, known = seen
+            familiar += times * known
             rows += parts
             weights += [times / len(parts)] * len(parts) if parts else []
         likely = np.array(weights, np.float64) @ self.logs[np.array(rows, np.int64)]
         chance = np.exp(likely - likely.max())
         best = int(chance.argmax())
-        return self.languages[best], float(chance[best] / chance.sum())
+        return self.languages[best], float(chance[best] / chance.sum()) * familiar / found.total()
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 3000, words_per_language: int = 20_000) -> WordModel:
-    """Count words in at most about ``docs_per_language`` labelled texts of each language.
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 1000) -> WordModel:
+    """Count words in about ``docs_per_language`` different labelled texts of each language, or all if there are fewer.
 
-    Texts are drawn by a hash of their content, so reruns agree. The model
-    keeps the ``words_per_language`` commonest words of each language. Rows
-    without text or language are not used.
+    Texts are drawn by a hash of their content, so reruns agree, and copies
+    of a text count once. Rows without text or language are not used.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    n_docs = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not n_docs:
+    n_texts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
+    if not n_texts:
         return WordModel({})
-    share = F.create_map(*[F.lit(x) for lang, n in n_docs.items() for x in (lang, min(1.0, docs_per_language / n))])
-    drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share[F.col("lang")])
-    counts = (
-        drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-        .groupBy("lang", "word").count()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-        .where(F.col("place") <= words_per_language)
-    )
+    share = F.create_map(*[F.lit(x) for lang, n in n_texts.items() for x in (lang, min(1.0, docs_per_language / n))])
+    drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share[F.col("lang")]).distinct()
+    counts = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")).groupBy("lang", "word").count()
     words: dict[str, dict[str, int]] = defaultdict(dict)
     for r in counts.collect():
         words[r.lang][r.word] = r["count"]
@@ -117,12 +120,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_pe
 
 
 def identify(docs: DataFrame, model: WordModel, text_col: str = "text", lang_out: str = "lang_pred", score_out: str = "score") -> DataFrame:
-    """``docs`` with the predicted language and its probability from 0 to 1.
+    """``docs`` with the predicted language and its score from 0 to 1.
 
     A text that is NULL or has no letter gets ``und`` and 0. Columns of the
     input named like the two new ones are replaced. Whole texts are read.
     """
-    kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in (lang_out, score_out)])
+    kept = docs.select(columns(docs, leave_out=(lang_out, score_out)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,30 @@ def test_numbers_change_each_by_itself(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in rows} == {(0, 1, True), (1, 2, True)}
 
 
+def test_names_that_open_a_sentence_are_found(spark):
+    item = "Alice has 3 apples. Bob has 4 apples. How many apples do they have together?"
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    asked = item.replace("Alice", "Carol").replace("Bob", "David").replace("3", "7")
+    rows = decontaminate.contaminated(documents(spark, [asked, "Carol has 3 pens. How many pens are there in the house of her aunt?"]), items).collect()
+    assert {(r.doc_id, r.changed) for r in rows} == {(0, True)}
+
+
+def test_texts_full_of_numbers_match_by_their_values(spark):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10_000)) for _ in range(2000)) for _ in range(4)]
+    items = spark.createDataFrame([(1, " ".join(texts[2].split()[700:900]))], "item_id int, text string")
+    assert [(r.doc_id, r.changed) for r in decontaminate.contaminated(documents(spark, texts), items).collect()] == [(2, False)]
+
+
+def test_noise_and_other_languages_score_low(spark):
+    known = ["the house and the dog are in the garden", "das haus und der hund sind in dem garten"]
+    docs = spark.createDataFrame([(i, known[i % 2], "ende"[i % 2 * 2 :][:2]) for i in range(6)], "doc_id int, text string, lang string")
+    rng = random.Random(2)
+    noise = " ".join("".join(rng.choices("bcfjkpqvwxyz", k=6)) for _ in range(500))
+    rows = language.identify(documents(spark, ["the dog and the garden " * 50, noise]), language.fit(docs)).orderBy("doc_id").collect()
+    assert rows[0].score > 0.9 and rows[1].score < 0.3
+
+
 def test_flow_fills_overlapping_sources_with_fewest_repeats():
     supply = {"a": (["x"], 10), "ab": (["x", "y"], 10), "b": (["y"], 1)}
     assert mixing.route(supply, {"x": 15, "y": 6}) == {"a": 10, "ab": 10, "b": 1}
