@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, exact_dedup, language, mixing, near_duplicates
-from fleetpulse.llm.storage import read_documents, without, written
+from fleetpulse.llm.storage import columns, new_name, read_documents, without, written
+
+# Texts in a learned language score above 0.9, letter noise and other languages about 0.2.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or closer to no language than to another."""
-    named = language.identify(docs, language.fit(docs), lang_out="_lang", score_out="_score")
-    return named.where((F.col("_lang") != language.UNDETERMINED) & (F.col("_score") >= 0.5)).select(docs.columns)
+    """Drop documents without a letter, and those in no known language: noise, or words unlike any of the labelled texts."""
+    lang, score = new_name(docs, "found_lang"), new_name(docs, "found_score")
+    named = language.identify(docs, language.fit(docs), lang_out=lang, score_out=score)
+    return named.where((F.col(lang) != language.UNDETERMINED) & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(columns(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Documents of the mix, with their words (``size``) and the words taken, repeats counted."""
     mixed = mixing.mix(docs.select("doc_id", "text", F.array("source").alias("sources")))
     amounts = mixed.where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in ("size", "taken")])
-    return kept.join(amounts.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    kept, mixed_id = docs.select(columns(docs, leave_out=("size", "taken"))), new_name(docs, "mixed_id")
+    return kept.join(amounts.withColumnRenamed("doc_id", mixed_id), F.col("doc_id").eqNullSafe(F.col(mixed_id))).drop(mixed_id)
 
 
 STAGES = [
