@@ -28,12 +28,14 @@ from fleetpulse.functions.clock import strict_clock_seconds, wrapped_clock_label
 from fleetpulse.functions.numbers import measure_value, round_half_up, to_float32
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.session import materialize, run_folder
+from fleetpulse.operators.sizing import deal_out
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows, fill_windows
 from fleetpulse.sources.landed import scan_cpu_data, scan_mem_data
 from fleetpulse.sources.sinks import written_report
 from fleetpulse.sources.tables import read_table
 
 REPORT_COLUMNS = ("server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "alert")
+PAIR_SUMS = ("n_pairs", "n_cpu", "sum_cpu", "n_mem", "sum_mem")
 
 
 def rounded_side(raw: DataFrame, measure: str) -> DataFrame:
@@ -58,33 +60,27 @@ def align_pairs(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
     return cpu.join(mem, ["t", "server_id"], "inner")
 
 
-def _key_stats(side: DataFrame, measure: str, prefix: str) -> DataFrame:
-    return side.groupBy("t", "server_id").agg(
-        F.count(F.lit(1)).alias(f"{prefix}_rows"),
-        F.count(measure).alias(f"{prefix}_vals"),
-        F.sum(measure).alias(f"{prefix}_sum"),
-    )
+def pair_key_stats(cpu_side: DataFrame, mem_side: DataFrame) -> DataFrame:
+    """Per paired key: pair count and the CPU and memory sums and counts over its pairs.
 
+    Both sides are dealt out by key and added up together, without a join.
+    """
+    cpu = cpu_side.select("t", "server_id", F.lit(True).alias("is_cpu"), "cpu_pct")
+    rows = cpu.unionByName(mem_side.select("t", "server_id", F.lit(False).alias("is_cpu"), "mem_pct"), allowMissingColumns=True)
+    return pairs_from_state(side_totals(deal_out(rows, "t", "server_id")))
 
-def pair_key_stats(cpu_side: DataFrame, mem_side: DataFrame) -> DataFrame:
-    """Per paired key: pair count and the CPU and memory sums and counts over its pairs."""
-    cpu_k = _key_stats(cpu_side, "cpu_pct", "c")
-    mem_k = _key_stats(mem_side, "mem_pct", "m")
-    joined = cpu_k.join(mem_k, ["t", "server_id"], "inner")
-    return joined.select(
-        "t",
-        "server_id",
-        (F.col("c_rows") * F.col("m_rows")).alias("n_pairs"),
-        (F.col("c_vals") * F.col("m_rows")).alias("n_cpu"),
-        (F.col("c_sum") * F.col("m_rows")).alias("sum_cpu"),
-        (F.col("m_vals") * F.col("c_rows")).alias("n_mem"),
-        (F.col("m_sum") * F.col("c_rows")).alias("sum_mem"),
+
+def side_totals(rows: DataFrame) -> DataFrame:
+    """Rows, values and sum of each side per exact clock time and server."""
+    return rows.groupBy("t", "server_id").agg(
+        F.count_if("is_cpu").alias("c_rows"), F.count("cpu_pct").alias("c_vals"), F.sum("cpu_pct").alias("c_sum"),
+        F.count_if(~F.col("is_cpu")).alias("m_rows"), F.count("mem_pct").alias("m_vals"), F.sum("mem_pct").alias("m_sum"),
     )
 
 
 def sum_pairs(rows: DataFrame, *key: str | Column) -> DataFrame:
     """Pair counts and sums added up per key."""
-    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("n_pairs", "n_cpu", "sum_cpu", "n_mem", "sum_mem")])
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in PAIR_SUMS])
 
 
 def _window_sums(keys: DataFrame, size: int, slide: int) -> DataFrame:
@@ -107,18 +103,25 @@ def _as_cells(sums: DataFrame, size: int) -> DataFrame:
 def window_cells(keys: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
     """Every grid cell (paired server x window) with its pair sums and counts.
 
-    Cells of empty windows have ``n_pairs`` 0 and NULL sums. The window sums
-    feed the grid's bounds as well as its cells, so they are materialised once.
+    Cells of empty windows have ``n_pairs`` 0 and NULL sums.
+    """
+    return counted_window_cells(keys, size, slide)[0]
+
+
+def counted_window_cells(keys: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> tuple[DataFrame, int]:
+    """The cells of :func:`window_cells` and their number.
+
+    The window sums feed the grid's bounds as well as its cells, so they are
+    materialised once.
     """
     sums = materialize(_window_sums(keys, size, slide), "window_sums")
+    low, last, n_servers = sums.agg(F.min("window_start_sec"), F.max("window_start_sec"), F.count_distinct("server_id")).first()
     # The earliest window that holds the earliest pair starts before the grid does.
-    first = sums.select(F.min("window_start_sec") + size - slide).scalar()
-    last = sums.select(F.max("window_start_sec")).scalar()
-    # A stated number of partitions, which adaptive execution does not reduce
-    # to fit the few rows before they are filled up.
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inside = sums.where(F.col("window_start_sec") >= first).repartition(partitions, "server_id")
-    return _as_cells(fill_windows(inside, first, last, slide), size)
+    first = None if low is None else low + size - slide
+    n_cells = 0 if low is None else n_servers * ((last - first) // slide + 1)
+    # Partitions for the rows that there are once the windows are filled up.
+    inside = deal_out(sums.where(F.col("window_start_sec") >= F.lit(first)), "server_id", n_rows=n_cells)
+    return _as_cells(fill_windows(inside, *[F.lit(n).cast("bigint") for n in (first, last)], slide), size), n_cells
 
 
 def pairs_from_state(state: DataFrame) -> DataFrame:
@@ -134,9 +137,15 @@ def pairs_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def cells_from_pairs(pairs: DataFrame, cells: DataFrame, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
-    """Pair sums and counts of the given cells; ``pairs`` must hold every pair in them."""
-    return _as_cells(cells.join(_window_sums(pairs, size, slide), ["server_id", "window_start_sec"], "left"), size)
+def cells_from_pairs(pairs: DataFrame, cells: DataFrame, n_rows: int, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> DataFrame:
+    """Pair sums and counts of the given cells; ``pairs`` must hold every pair in them.
+
+    Cells and pairs are added up together, ``n_rows`` rows or less, so that
+    neither is sorted for a join.
+    """
+    rows = assign_windows(pairs, "t", size, slide).drop("t").unionByName(cells.withColumn("n_cells", F.lit(1)), allowMissingColumns=True)
+    sums = deal_out(rows, "server_id", "window_start_sec", n_rows=n_rows).groupBy("server_id", "window_start_sec")
+    return _as_cells(sums.agg(*[F.sum(c).alias(c) for c in (*PAIR_SUMS, "n_cells")]).where("n_cells > 0"), size)
 
 
 def rounded_averages() -> tuple[Column, Column]:

@@ -28,8 +28,9 @@ from fleetpulse.functions.clock import clock_label, lenient_clock_seconds, stric
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import measure_value, to_float32
 from fleetpulse.operators.ranking import first_of_each
+from fleetpulse.operators.sizing import deal_out, partitions_for
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, assign_windows
-from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL, cells_from_pairs, cells_to_report, pairs_from_state
+from fleetpulse.plans.cpu_mem import CPU_MEM_ALERTS_SQL, cells_from_pairs, cells_to_report, pairs_from_state, side_totals
 from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
 from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL, WARMUP_WINDOWS, label_stats
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
@@ -53,35 +54,52 @@ def _in_hours(rows: DataFrame, cells: DataFrame, after: int = 0) -> DataFrame:
     return rows.where(F.col("hour").isin([row[0] for row in hours.collect()]))
 
 
-def _merged(rows: DataFrame, key: list[str]) -> DataFrame:
+def _merged(rows: DataFrame, key: list[str], n_rows: int | None = None) -> DataFrame:
     """Totals of equal keys put together: ``max_`` columns by their maximum, others by their sum."""
     values = [c for c in rows.columns if c not in key]
-    return rows.groupBy(*key).agg(*[(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in values])
+    return deal_out(rows, *key, n_rows=n_rows).groupBy(*key).agg(*[(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in values])
 
 
-def report_changes(old: DataFrame | None, new: DataFrame, batch: int, key: list[str] = REPORT_KEY) -> DataFrame:
-    """Rows of ``new`` that ``old`` lacks or holds with other values, and those of ``old`` that ``new`` lacks.
+def _rows_at(rows: DataFrame, places: DataFrame, n_places: int, a_place: int = 1) -> tuple[DataFrame, int]:
+    """Rows of a table in parts at the ``places``, of which each has up to ``a_place`` rows, and a bound to their number.
 
-    ``change`` says which: ``insert``, ``update`` or ``delete``. NULL equals NULL.
+    The places of a small batch are looked up. A large one touches most places of
+    its hours, so all rows are returned and none is sorted for a join.
+    """
+    if partitions_for(n_places) > 1:
+        return rows, rows.count()
+    return rows.join(F.broadcast(places.distinct()), places.columns, "left_semi"), n_places * a_place
+
+
+def report_changes(old: DataFrame | None, new: DataFrame, batch: int) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or holds with other values, and those of ``old`` that have gone.
+
+    ``new`` has a row for every cell that can have changed, without a
+    ``window_end`` where the report has none. ``change`` says what happened:
+    ``insert``, ``update`` or ``delete``. NULL equals NULL.
     """
     if old is None:
-        return new.withColumns({"batch": F.lit(batch), "change": F.lit("insert")})
-    values = [c for c in new.columns if c not in key]
-    both = old.where("change != 'delete'").select(*key, F.struct(*values).alias("old")).join(new.select(*key, F.struct(*values).alias("new")), key, "full")
+        return new.where("window_end IS NOT NULL").withColumns({"batch": F.lit(batch), "change": F.lit("insert")})
+    values = [c for c in new.columns if c not in CELL]
+    both = new.select(*CELL, F.struct(*values).alias("new")).join(old.where("change != 'delete'").select(*CELL, F.struct(*values).alias("old")), CELL, "left")
     same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values])
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(~same, "update")
-    kept = F.coalesce("new", "old")
+    is_there = F.col("new.window_end").isNotNull()
+    change = F.when(F.col("old").isNull() & is_there, "insert").when(F.col("old").isNotNull() & ~is_there, "delete").when(F.col("old").isNotNull() & ~same, "update")
+    kept = F.when(is_there, F.col("new")).otherwise(F.col("old"))
     changed = both.withColumn("change", change).where("change IS NOT NULL")
-    return changed.select(*[F.col(c) if c in key else kept[c].alias(c) for c in new.columns], F.lit(batch).alias("batch"), "change")
+    return changed.select(*[F.col(c) if c in CELL else kept[c].alias(c) for c in new.columns], F.lit(batch).alias("batch"), "change")
 
 
-def _add_report_changes(spark: SparkSession, root: str, version: Version, new: DataFrame, cells: DataFrame) -> None:
-    """Append what differs between the report's rows at ``cells`` and the rows computed anew."""
-    new = new.withColumn("hour", _hour("window_start_sec"))
+def _old_report(spark: SparkSession, root: str, version: Version, cells: DataFrame, n_cells: int) -> tuple[DataFrame | None, int]:
+    """Report rows written so far at the cells, and perhaps at others, with a bound to their number."""
     old = read_parts(spark, root, "report", version.parts.get("report", []))
-    if old is not None:
-        old = latest_rows(_in_hours(old, cells).join(cells, CELL, "left_semi"), REPORT_KEY)
-    part = write_part(report_changes(old, new, version.batch), root, "report")
+    return (None, 0) if old is None else _rows_at(_in_hours(old, cells), cells, n_cells)
+
+
+def _add_report_changes(spark: SparkSession, root: str, version: Version, old: DataFrame | None, new: DataFrame, n_rows: int) -> None:
+    """Append what differs between the report's old rows and those computed anew, both dealt out by cell for ``n_rows`` rows."""
+    new = new.withColumn("hour", _hour("window_start_sec"))
+    part = write_part(report_changes(None if old is None else latest_rows(old, CELL, n_rows), new, version.batch), root, "report")
     changed = read_parts(spark, root, "report", [part])
     version.parts.setdefault("report", []).append(part)
     version.parts.setdefault("changes", []).append(write_part(changed.select("batch", *REPORT_KEY, "change", "hour"), root, "changes"))
@@ -108,22 +126,28 @@ def cpu_mem_totals(rows: DataFrame) -> DataFrame:
     """Rows, values and sum of each side per exact clock time and server."""
     cpu, mem = (F.round(to_float32(measure_value(F.col(c), rows.schema[c].dataType)), 2).alias(c) for c in ("cpu_pct", "mem_pct"))
     typed = rows.select("is_cpu", strict_clock_seconds(F.col("ts")).alias("t"), "server_id", cpu, mem).where("t IS NOT NULL AND server_id IS NOT NULL")
-    return typed.groupBy(*PAIR_KEY).agg(
-        F.count_if("is_cpu").alias("c_rows"), F.count("cpu_pct").alias("c_vals"), F.sum("cpu_pct").alias("c_sum"),
-        F.count_if(~F.col("is_cpu")).alias("m_rows"), F.count("mem_pct").alias("m_vals"), F.sum("mem_pct").alias("m_sum"),
-    ).withColumn("hour", _hour("t"))
+    return side_totals(typed).withColumn("hour", _hour("t"))
+
+
+def _pairs_in(totals: DataFrame, cells: DataFrame, n_cells: int) -> DataFrame:
+    """Pairs per clock time and server, for all that lie in the cells, and perhaps others."""
+    slot = F.explode(F.sequence("window_start_sec", F.col("window_start_sec") + WINDOW_SIZE - WINDOW_SLIDE, F.lit(WINDOW_SLIDE).cast("bigint")))
+    slotted = _in_hours(totals, cells, after=WINDOW_SIZE).withColumn("slot", F.col("t") - F.pmod(F.col("t"), F.lit(WINDOW_SLIDE)))
+    near, n_rows = _rows_at(slotted, cells.select("server_id", slot.alias("slot")), n_cells, WINDOW_SLIDE)
+    return pairs_from_state(_merged(near.drop("slot", "hour"), PAIR_KEY, n_rows))
 
 
-def _pairs_in(totals: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pairs per clock time and server, for all that lie in the cells."""
-    slots = cells.select("server_id", F.explode(F.sequence("window_start_sec", F.col("window_start_sec") + WINDOW_SIZE - WINDOW_SLIDE, F.lit(WINDOW_SLIDE).cast("bigint"))).alias("slot"))
-    near = _in_hours(totals, cells, after=WINDOW_SIZE).withColumn("slot", F.col("t") - F.pmod(F.col("t"), F.lit(WINDOW_SLIDE)))
-    return pairs_from_state(_merged(near.join(slots.distinct(), ["server_id", "slot"], "left_semi").drop("slot", "hour"), PAIR_KEY))
+def _n_windows(first: int, last: int) -> int:
+    return max(0, (last - first) // WINDOW_SLIDE + 1)
 
 
 def _spread(servers: DataFrame, first: int, last: int) -> DataFrame:
-    """All windows of the servers that start from ``first`` up to ``last``."""
-    return servers.select("server_id", F.explode(F.sequence(*[F.lit(n).cast("bigint") for n in (first, last, WINDOW_SLIDE)])).alias("window_start_sec"))
+    """All windows of the servers that start from ``first`` up to ``last``.
+
+    The servers, a table in parts, are dealt out before their windows are made.
+    """
+    dealt = deal_out(servers, n_rows=servers.count() * _n_windows(first, last))
+    return dealt.select("server_id", F.explode(F.sequence(*[F.lit(n).cast("bigint") for n in (first, last, WINDOW_SLIDE)])).alias("window_start_sec"))
 
 
 def apply_cpu_mem_batch(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> None:
@@ -135,38 +159,48 @@ def apply_cpu_mem_batch(spark: SparkSession, root: str, batch: int, rows: DataFr
     part = write_part(cpu_mem_totals(rows), root, "totals")
     version.parts.setdefault("totals", []).append(part)
     totals = read_parts(spark, root, "totals", version.parts["totals"])
-    touched = assign_windows(read_parts(spark, root, "totals", [part]).select(*PAIR_KEY), "t").select(*CELL).distinct()
-    pairs = _pairs_in(totals, touched).checkpoint()
-    low, high = pairs.agg(F.min("t"), F.max("t")).first()
+    own = read_parts(spark, root, "totals", [part])
+    n_touched = WINDOW_SIZE // WINDOW_SLIDE * own.count()
+    touched = deal_out(assign_windows(own.select(*PAIR_KEY), "t").select(*CELL), *CELL, n_rows=n_touched).distinct()
+    if len(version.parts["totals"]) == 1:
+        pairs = pairs_from_state(own)
+    else:
+        touched = touched.checkpoint()
+        pairs = _pairs_in(totals, touched, n_touched).checkpoint()
+    low, high, n_pairs = pairs.agg(F.min("t"), F.max("t"), F.count("t")).first()
     if low is not None:
-        _extend_cpu_mem(spark, root, version, totals, touched, pairs, low - low % WINDOW_SLIDE, high - high % WINDOW_SLIDE)
+        _extend_cpu_mem(spark, root, version, totals, touched, n_touched, pairs, n_pairs, low - low % WINDOW_SLIDE, high - high % WINDOW_SLIDE)
     _finish(spark, root, version, PAIR_KEY)
 
 
-def _extend_cpu_mem(spark: SparkSession, root: str, version: Version, totals: DataFrame, touched: DataFrame, pairs: DataFrame, first: int, last: int) -> None:
+def _extend_cpu_mem(spark: SparkSession, root: str, version: Version, totals: DataFrame, touched: DataFrame, n_touched: int,
+                    pairs: DataFrame, n_pairs: int, first: int, last: int) -> None:
     """Report rows of the touched windows, of servers paired for the first time, and of a longer grid."""
     known = read_parts(spark, root, "servers", version.parts.get("servers", []))
     new = pairs.select("server_id").distinct()
+    new_servers = write_part((new if known is None else new.join(known, "server_id", "left_anti")).withColumn("hour", F.lit(0)), root, "servers")
+    new = read_parts(spark, root, "servers", [new_servers])
     if known is None:
-        cells = _spread(new, first, last)
+        cells, n_cells = _spread(new, first, last), new.count() * _n_windows(first, last)
     else:
         old_first, old_last = version.facts["grid"]
         first, last = min(first, old_first), max(last, old_last)
-        new = new.join(known, "server_id", "left_anti")
-        every = known.select("server_id").union(new)
-        cells = touched.where(F.col("window_start_sec").between(first, last)).join(every, "server_id", "left_semi").union(_spread(new, first, last))
+        n_cells = n_touched + new.count() * _n_windows(first, last) + known.count() * (_n_windows(first, last) - _n_windows(old_first, old_last))
+        cells = touched.where(F.col("window_start_sec").between(old_first, old_last)).join(known, "server_id", "left_semi").union(_spread(new, first, last))
         if last > old_last:
             cells = cells.union(_spread(known, old_last + WINDOW_SLIDE, last))
         if first < old_first:
             # Windows that start before the old grid can hold samples of servers that are not in this batch.
             earlier = _spread(known, first, old_first - WINDOW_SLIDE)
-            cells, pairs = cells.union(earlier), pairs.union(_pairs_in(totals, earlier)).distinct()
-    new_servers = write_part(new.withColumn("hour", F.lit(0)), root, "servers")
+            more = _pairs_in(totals, earlier, known.count() * _n_windows(first, old_first - WINDOW_SLIDE)).checkpoint()
+            n_pairs += more.count()
+            cells, pairs = cells.union(earlier), deal_out(pairs.union(more), *PAIR_KEY, n_rows=n_pairs).distinct()
     version.parts.setdefault("servers", []).append(new_servers)
     version.facts["grid"] = [first, last]
-    cells = cells.distinct().checkpoint()
-    report = cells_to_report(cells_from_pairs(pairs, cells)).select(*CPU_MEM_COLUMNS, "window_start_sec")
-    _add_report_changes(spark, root, version, report, cells)
+    old, n_old = _old_report(spark, root, version, cells, n_cells)
+    n_rows = max(n_old, n_cells + WINDOW_SIZE // WINDOW_SLIDE * n_pairs)
+    report = cells_to_report(cells_from_pairs(pairs, cells, n_rows)).select(*CPU_MEM_COLUMNS, "window_start_sec")
+    _add_report_changes(spark, root, version, old, report, n_rows)
 
 
 # -- network and disk --------------------------------------------------------------
@@ -188,10 +222,12 @@ def net_disk_totals(rows: DataFrame) -> DataFrame:
     ).withColumn("hour", _hour("window_start_sec"))
 
 
-def _shared_windows(totals: DataFrame, cells: DataFrame) -> DataFrame:
-    """Totals of those cells that both families have."""
-    own = _in_hours(totals, cells).join(cells, CELL, "left_semi")
-    return _merged(own.drop("hour"), CELL).where("n_net > 0 AND n_disk > 0")
+def _totals_of_cells(totals: DataFrame, cells: DataFrame, n_cells: int) -> tuple[DataFrame, int]:
+    """Totals of each of the cells, and a bound to the rows that went into them."""
+    own, n_rows = _rows_at(_in_hours(totals, cells), cells, n_cells)
+    n_rows += n_cells
+    merged = _merged(own.drop("hour").unionByName(cells.withColumn("n_cells", F.lit(1)), allowMissingColumns=True), CELL, n_rows)
+    return merged.where("n_cells > 0").drop("n_cells"), n_rows
 
 
 def apply_net_disk_batch(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> None:
@@ -207,15 +243,24 @@ def apply_net_disk_batch(spark: SparkSession, root: str, batch: int, rows: DataF
     part = write_part(net_disk_totals(rows), root, "totals")
     version.parts.setdefault("totals", []).append(part)
     totals = read_parts(spark, root, "totals", version.parts["totals"])
-    touched = read_parts(spark, root, "totals", [part]).select(*CELL)
+    cells = read_parts(spark, root, "totals", [part]).select(*CELL)
+    n_cells = cells.count()
     warmup = read_parts(spark, root, "warmup", version.parts.get("warmup", []))
-    cells = touched if warmup is None else touched.union(warmup.join(touched, "server_id", "left_semi").select(*CELL)).distinct()
-    shared = _shared_windows(totals, cells).checkpoint()
-    first = first_of_each(shared, "server_id", "window_start_sec", WARMUP_WINDOWS).select(*CELL, F.lit(0).alias("hour"))
+    if warmup is not None:
+        cells = cells.union(warmup.join(cells.select("server_id").distinct(), "server_id", "left_semi").select(*CELL))
+        n_cells += warmup.count()
+    sums, n_rows = _totals_of_cells(totals, cells, n_cells)
+    sums = sums.withColumn("is_shared", (F.col("n_net") > 0) & (F.col("n_disk") > 0)).checkpoint()
+    first = first_of_each(sums.where("is_shared").select(*CELL), "server_id", "window_start_sec", WARMUP_WINDOWS).withColumn("hour", F.lit(0))
     others = None if warmup is None else warmup.join(first, "server_id", "left_anti")
-    version.parts["warmup"] = [write_part(first if others is None else first.unionByName(others), root, "warmup")]
-    stats = shared.join(first, CELL, "left_anti").withColumn("window_end_sec", F.col("window_start_sec") + WINDOW_SIZE)
-    _add_report_changes(spark, root, version, label_stats(stats).select(*NET_DISK_COLUMNS, "window_start_sec"), cells.checkpoint())
+    warmup_part = write_part(first if others is None else first.unionByName(others), root, "warmup")
+    version.parts["warmup"] = [warmup_part]
+    old, n_old = _old_report(spark, root, version, cells, n_cells)
+    n_rows = max(n_rows, n_old)
+    warmup = read_parts(spark, root, "warmup", [warmup_part]).select(*CELL, F.lit(True).alias("is_warmup"))
+    stats = deal_out(sums, *CELL, n_rows=n_rows).join(deal_out(warmup, *CELL, n_rows=n_rows), CELL, "left")
+    end = F.when(F.col("is_shared") & F.col("is_warmup").isNull(), F.col("window_start_sec") + WINDOW_SIZE)
+    _add_report_changes(spark, root, version, old, label_stats(stats.withColumn("window_end_sec", end)).select(*NET_DISK_COLUMNS, "window_start_sec"), n_rows)
     _finish(spark, root, version, CELL)
 
 

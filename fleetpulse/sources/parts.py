@@ -22,6 +22,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.sizing import deal_out
+
 PARTS_TO_MERGE = 8
 
 
@@ -115,8 +117,8 @@ def unused_parts(spark: SparkSession, root: str) -> list[str]:
     ]
 
 
-def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The row of the newest ``batch`` for each key."""
+def latest_rows(rows: DataFrame, key: list[str], n_rows: int | None = None) -> DataFrame:
+    """The row of the newest ``batch`` for each key of a table in parts (see :func:`deal_out` for ``n_rows``)."""
     values = [c for c in rows.columns if c not in key]
-    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    newest = deal_out(rows, *key, n_rows=n_rows).groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
     return newest.select(*[F.col(c) if c in key else F.col(f"newest.{c}").alias(c) for c in rows.columns])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.operators import sizing
 from fleetpulse.plans import cpu_mem, merge, net_disk
 from fleetpulse.sources import parts
 from fleetpulse.sources.tables import read_table
@@ -45,6 +46,23 @@ def test_cells_of_other_servers_enter_with_an_earlier_sample(spark, scratch):
     assert table.where("server_id = 'a' AND window_start = '09:59:40'").first()["avg_cpu"] == 90
 
 
+@pytest.mark.parametrize("report", [CPU_MEM, NET_DISK])
+def test_large_batches_are_shared_out_among_tasks(spark, scratch, monkeypatch, report):
+    monkeypatch.setattr(sizing, "ROWS_A_TASK", 500)
+    apply, shape, whole, columns = report
+    measures = (("cpu_pct", "mem_pct") if report is CPU_MEM else ("net_in", "disk_io"))
+    halves = []
+    for number, minutes in enumerate([range(0, 20, 2), range(1, 20, 2)]):
+        rows = [(f"10:{m:02d}:{s}", f"s{i}", f"{i + m}") for i in range(15) for m in minutes for s in ("05", "35")]
+        halves.append([text_frame(spark, rows, ["ts", "server_id", measure]) for measure in measures])
+        apply(spark, scratch, number, shape(*halves[-1]))
+        part = parts.current_version(spark, scratch).parts["report"][-1]
+        written = parts.read_parts(spark, scratch, "report", [part]).groupBy(F.input_file_name()).count()
+        assert written.count() > 1 and written.agg(F.max("count")).first()[0] <= 1000
+    everything = [a.union(b).withColumns({c: F.lit("1") for c in ("net_out",) if "net_in" in a.columns}) for a, b in zip(*halves)]
+    assert same(merge.read_report_table(spark, scratch, columns), whole(*everything))
+
+
 def test_small_batch_changes_only_its_own_windows(spark, scratch):
     rows = [(f"10:{minute:02d}:00", server, "50", "50") for minute in range(30) for server in ("a", "b", "c")]
     merge.apply_cpu_mem_batch(spark, scratch, 0, merge.cpu_mem_rows(*samples(spark, rows)))
