@@ -7,6 +7,8 @@ count mismatches between the three raw forms of the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fleetpulse.functions.clock import clock_label, lenient_clock_seconds
 from fleetpulse.functions.ids import normalize_server_id
 from fleetpulse.functions.numbers import parse_number
 from fleetpulse.operators.runs import consecutive_gaps
+from fleetpulse.operators.sizing import deal_out
 from fleetpulse.plans import sql_rules as sql
 from fleetpulse.plans.samples import usable_samples
 from fleetpulse.plans.topics import checked_messages
@@ -68,20 +71,19 @@ def landed_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_sample_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Raw ``(ts, server_id)`` keys carried by two or more rows of a landed table."""
-    parts = []
-    for fam in FAMILIES:
-        df = tables[fam.name].where(F.col("ts").isNotNull() & F.col("server_id").isNotNull())
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        per_key = per_row.groupBy("ts", "server_id").agg(
-            F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-        )
-        parts.append(
-            per_key.where(F.col("n_rows") >= 2).select(
-                F.lit(fam.name).alias("family"), "ts", "server_id", "n_rows", "n_distinct"
-            )
-        )
-    return _union_all(parts)
+    """Raw ``(ts, server_id)`` keys carried by two or more rows of a landed table.
+
+    Nearly all keys are unique, so the rows of all tables are dealt out by key
+    once, for both aggregations, instead of being combined before a shuffle.
+    """
+    rows = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [tables[f.name].where("ts IS NOT NULL AND server_id IS NOT NULL").withColumn("family", F.lit(f.name)) for f in FAMILIES],
+    )
+    key = ["family", "ts", "server_id"]
+    per_row = deal_out(rows, *key, n_rows=sum(tables[f.name].count() for f in FAMILIES)).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_key = per_row.groupBy(*key).agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    return per_key.where("n_rows >= 2")
 
 
 def server_id_variants(tables: dict[str, DataFrame]) -> DataFrame:
