@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import wrapped_clock_label
 from fleetpulse.functions.ids import normalize_server_id
-from fleetpulse.plans.cpu_mem import pair_key_stats, rounded_side, window_cells
+from fleetpulse.operators.sizing import deal_out
+from fleetpulse.plans.cpu_mem import counted_window_cells, pair_key_stats, rounded_side
 from fleetpulse.plans.windows import usable_family
 from fleetpulse.sources.families import FAMILY_BY_NAME
 from fleetpulse.sources.tables import read_table
@@ -25,12 +26,12 @@ def server_outage_windows(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
     which running extremes give each window the samples next to it. A host has
     at most one sample time a second there, however many rows it sent.
     """
-    cells = window_cells(pair_key_stats(rounded_side(cpu_raw, "cpu_pct"), rounded_side(mem_raw, "mem_pct")))
+    cells, n_cells = counted_window_cells(pair_key_stats(rounded_side(cpu_raw, "cpu_pct"), rounded_side(mem_raw, "mem_pct")))
     empty = cells.where("n_pairs = 0").select(
         normalize_server_id(F.col("server_id")).alias("host"), F.col("window_start_sec").alias("at"), "server_id", "window_start_sec", "window_end_sec"
     )
     samples = usable_family(cpu_raw, FAMILY_BY_NAME["cpu"]).select(F.col("server_id").alias("host"), F.col("t").alias("at")).distinct()
-    timeline = empty.unionByName(samples.withColumn("sample", F.col("at")), allowMissingColumns=True)
+    timeline = deal_out(empty.unionByName(samples.withColumn("sample", F.col("at")), allowMissingColumns=True), "host", n_rows=n_cells + cpu_raw.count())
     # A sample at the very start of a window lies in it, so it comes after the window.
     is_sample = F.col("sample").isNotNull()
     before = F.max("sample").over(Window.partitionBy("host").orderBy("at", is_sample))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import sizing
 from fleetpulse.plans.audits import duplicate_sample_keys
+from fleetpulse.plans.outages import server_outage_windows
 from fleetpulse.sources.families import FAMILIES
 from tests.conftest import text_frame
 
@@ -27,3 +28,10 @@ def test_repeated_keys(spark, scratch):
         ("cpu", 2, 1, 500), ("disk", 2, 1, 500), ("mem", 2, 1, 500), ("net", 2, 2, 500),
     ]
     assert most_rows_of_a_task(spark, keys, f"{scratch}/keys") <= 250
+
+
+def test_empty_windows(spark, scratch):
+    rows = [(ts, f"s{i}", "1") for ts in ("10:00:00", "10:20:00") for i in range(30)]
+    windows = server_outage_windows(text_frame(spark, rows, ["ts", "server_id", "cpu_pct"]), text_frame(spark, rows, ["ts", "server_id", "mem_pct"]))
+    assert windows.where("cause = 'silence'").count() == windows.count() > 30 * 100
+    assert most_rows_of_a_task(spark, windows, f"{scratch}/windows") <= 1000
