@@ -35,7 +35,7 @@ from fleetpulse.plans.cpu_mem import REPORT_COLUMNS as CPU_MEM_COLUMNS
 from fleetpulse.plans.net_disk import NET_DISK_ALERTS_UNCAPPED_SQL, WARMUP_WINDOWS, label_stats
 from fleetpulse.plans.net_disk import REPORT_COLUMNS as NET_DISK_COLUMNS
 from fleetpulse.session import run_folder
-from fleetpulse.sources.parts import Version, commit, current_version, latest_rows, merge_parts, read_parts, write_part
+from fleetpulse.sources.parts import Version, commit, current_version, latest_rows, merge_parts, read_parts, staged, write_part
 from fleetpulse.sources.tables import read_table
 
 REPORT_KEY = ["server_id", "window_start"]
@@ -122,11 +122,14 @@ def cpu_mem_rows(cpu: DataFrame, mem: DataFrame) -> DataFrame:
     return cpu.unionByName(mem.select(F.lit(False).alias("is_cpu"), "ts", "server_id", "mem_pct"), allowMissingColumns=True)
 
 
-def cpu_mem_totals(rows: DataFrame) -> DataFrame:
-    """Rows, values and sum of each side per exact clock time and server."""
+def cpu_mem_totals(rows: DataFrame, root: str) -> DataFrame:
+    """Rows, values and sum of each side per exact clock time and server.
+
+    Few rows share a key, so they are dealt out before they are added up.
+    """
     cpu, mem = (F.round(to_float32(measure_value(F.col(c), rows.schema[c].dataType)), 2).alias(c) for c in ("cpu_pct", "mem_pct"))
     typed = rows.select("is_cpu", strict_clock_seconds(F.col("ts")).alias("t"), "server_id", cpu, mem).where("t IS NOT NULL AND server_id IS NOT NULL")
-    return side_totals(typed).withColumn("hour", _hour("t"))
+    return side_totals(deal_out(staged(typed, root), *PAIR_KEY)).withColumn("hour", _hour("t"))
 
 
 def _pairs_in(totals: DataFrame, cells: DataFrame, n_cells: int) -> DataFrame:
@@ -156,7 +159,7 @@ def apply_cpu_mem_batch(spark: SparkSession, root: str, batch: int, rows: DataFr
     if version.batch >= batch:
         return
     version.batch = batch
-    part = write_part(cpu_mem_totals(rows), root, "totals")
+    part = write_part(cpu_mem_totals(rows, root), root, "totals")
     version.parts.setdefault("totals", []).append(part)
     totals = read_parts(spark, root, "totals", version.parts["totals"])
     own = read_parts(spark, root, "totals", [part])
@@ -212,11 +215,12 @@ def net_disk_rows(net: DataFrame, disk: DataFrame) -> DataFrame:
     return net.unionByName(disk.select(F.lit(False).alias("is_net"), "ts", "server_id", "disk_io"), allowMissingColumns=True)
 
 
-def net_disk_totals(rows: DataFrame) -> DataFrame:
+def net_disk_totals(rows: DataFrame, root: str) -> DataFrame:
     """Rows of each family and the two maxima per server window."""
     net, disk = (measure_value(F.col(c), rows.schema[c].dataType).alias(c) for c in ("net_in", "disk_io"))
     typed = rows.select("is_net", lenient_clock_seconds(F.col("ts")).alias("t"), normalize_server_id(F.col("server_id")).alias("server_id"), net, disk)
-    return assign_windows(typed.where("t IS NOT NULL AND server_id IS NOT NULL"), "t").groupBy(*CELL).agg(
+    usable = staged(typed.where("t IS NOT NULL AND server_id IS NOT NULL"), root)
+    return deal_out(assign_windows(usable, "t"), *CELL, n_rows=WINDOW_SIZE // WINDOW_SLIDE * usable.count()).groupBy(*CELL).agg(
         F.count_if("is_net").alias("n_net"), F.count_if(~F.col("is_net")).alias("n_disk"),
         F.max("net_in").alias("max_net_in"), F.max("disk_io").alias("max_disk_io"),
     ).withColumn("hour", _hour("window_start_sec"))
@@ -240,7 +244,7 @@ def apply_net_disk_batch(spark: SparkSession, root: str, batch: int, rows: DataF
     if version.batch >= batch:
         return
     version.batch = batch
-    part = write_part(net_disk_totals(rows), root, "totals")
+    part = write_part(net_disk_totals(rows, root), root, "totals")
     version.parts.setdefault("totals", []).append(part)
     totals = read_parts(spark, root, "totals", version.parts["totals"])
     cells = read_parts(spark, root, "totals", [part]).select(*CELL)

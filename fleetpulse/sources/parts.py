@@ -80,6 +80,16 @@ def write_part(df: DataFrame, root: str, table: str, level: int = 0) -> dict:
     return {"path": name, "level": level, "schema": df.schema.json()}
 
 
+def staged(rows: DataFrame, root: str) -> DataFrame:
+    """Write the rows of a batch to a part that no version will list, and read them back.
+
+    They are parsed once, and their number is known before they are dealt out.
+    """
+    path = f"{root}/staged/part={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_parts(spark: SparkSession, root: str, table: str, parts: list[dict]) -> DataFrame | None:
     """Rows of the given parts; None without parts."""
     from pyspark.sql.types import StructType
@@ -107,7 +117,7 @@ def merge_parts(spark: SparkSession, root: str, version: Version, merged: dict[s
 
 
 def unused_parts(spark: SparkSession, root: str) -> list[str]:
-    """Folders that the current version does not list: merged parts, and those of batches that failed or still run."""
+    """Folders that the current version does not list: merged and staged parts, and those of batches that failed or still run."""
     parts = current_version(spark, root).parts
     return [
         f"{root}/{table}/{name}"

@@ -56,9 +56,10 @@ def test_large_batches_are_shared_out_among_tasks(spark, scratch, monkeypatch, r
         rows = [(f"10:{m:02d}:{s}", f"s{i}", f"{i + m}") for i in range(15) for m in minutes for s in ("05", "35")]
         halves.append([text_frame(spark, rows, ["ts", "server_id", measure]) for measure in measures])
         apply(spark, scratch, number, shape(*halves[-1]))
-        part = parts.current_version(spark, scratch).parts["report"][-1]
-        written = parts.read_parts(spark, scratch, "report", [part]).groupBy(F.input_file_name()).count()
-        assert written.count() > 1 and written.agg(F.max("count")).first()[0] <= 1000
+        for table in ("totals", "report"):
+            part = parts.current_version(spark, scratch).parts[table][-1]
+            written = parts.read_parts(spark, scratch, table, [part]).groupBy(F.input_file_name()).count()
+            assert written.count() > 1 and written.agg(F.max("count")).first()[0] <= 1000
     everything = [a.union(b).withColumns({c: F.lit("1") for c in ("net_out",) if "net_in" in a.columns}) for a, b in zip(*halves)]
     assert same(merge.read_report_table(spark, scratch, columns), whole(*everything))
 
