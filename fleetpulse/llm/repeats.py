@@ -18,7 +18,7 @@ passage that a third of all documents share, is resolved string by string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -187,28 +187,28 @@ def _pieces(texts: DataFrame, min_length: int) -> DataFrame:
     return long_enough.mapInArrow(cut, f"key bigint, {PLACE}, loops boolean")
 
 
-def _with_bytes(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
-    """Add ``digest`` and ``piece``, the bytes of each place, to ``key, id, tag, start, n, loops``."""
-    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32(), "loops": pa.bool_(), "digest": pa.binary(), "piece": pa.binary()}
+def _with_bytes(texts: DataFrame, places: DataFrame, min_length: int, name: str, of: Callable[[bytes], bytes]) -> DataFrame:
+    """Add the column ``name``, made from the bytes of each place, to ``key, id, tag, start, n, mark``."""
+    schema = {"key": pa.int64(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int64(), "n": pa.int32(), "mark": pa.bool_(), name: pa.binary()}
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
             for doc_id, tag, text, places in zip(*(batch.column(i) for i in range(4))):
                 doc_id, tag, text = doc_id.as_py(), tag.as_py(), text.as_py()
-                for key, start, n, loops in zip(*(places.values.field(i).to_pylist() for i in range(4))):
-                    piece = text[start : start + n + min_length - 1]
-                    rows.append((key, doc_id, tag, start, n, loops, xxhash.xxh3_128_digest(piece), piece))
-                    size += len(piece)
+                for key, start, n, mark in zip(*(places.values.field(i).to_pylist() for i in range(4))):
+                    made = of(text[start : start + n + min_length - 1])
+                    rows.append((key, doc_id, tag, start, n, mark, made))
+                    size += len(made) + 32
                     if size > BATCH_BYTES:
                         yield _batch(schema, list(zip(*rows)))
                         rows, size = [], 0
             if rows:
                 yield _batch(schema, list(zip(*rows)))
 
-    by_text = places.groupBy("id", "tag").agg(F.collect_set(F.struct("key", "start", "n", "loops")).alias("places"))
+    by_text = places.groupBy("id", "tag").agg(F.collect_set(F.struct("key", "start", "n", "mark")).alias("places"))
     joined = texts.join(by_text, ["id", "tag"]).select("id", "tag", F.col("text").cast("binary"), "places")
-    return joined.mapInArrow(take, f"key bigint, {PLACE}, loops boolean, digest binary, piece binary")
+    return joined.mapInArrow(take, f"key bigint, {PLACE}, mark boolean, {name} binary")
 
 
 def _index_shard(min_length: int):
@@ -237,21 +237,23 @@ def repeated_strings(texts: DataFrame, min_length: int, shard_bytes: int = SHARD
     pieces = _pieces(texts, min_length)
     keys = pieces.groupBy("key").agg(F.count("*").alias("uses"), F.max("loops").alias("loops"))
     keys = written(keys.where("uses > 1 OR loops").select("key"), "repeated-keys")
-    found = written(_with_bytes(texts, pieces.join(keys, "key", "left_semi"), min_length), "repeated-pieces")
+    repeated = pieces.join(keys, "key", "left_semi").withColumnRenamed("loops", "mark")
+    found = written(_with_bytes(texts, repeated, min_length, "digest", xxhash.xxh3_128_digest).withColumnRenamed("mark", "loops"), "repeated-pieces")
 
     distinct = found.groupBy("key", "digest").agg(F.min(F.struct("id", "tag", "start")).alias("first"), F.max("n").alias("n"), F.max("loops").alias("loops"))
     distinct = written(distinct, "distinct-pieces")
     place = F.struct("id", "tag", "start")
-    copies = found.drop("piece").join(distinct.select("key", "digest", "first"), ["key", "digest"]).where(place > F.col("first")).select("id", "tag", "start", "n")
+    copies = found.join(distinct.select("key", "digest", "first"), ["key", "digest"]).where(place > F.col("first")).select("id", "tag", "start", "n")
 
     sizes = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + min_length).alias("size"), F.max("loops").alias("loops"))
     sizes = written(sizes.where("kinds > 1 OR loops").select("key", "size"), "mixed-keys")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    firsts = distinct.join(sizes, "key").select("key", "first.*", "size")
-    mixed = written(found.select("key", "id", "tag", "start", "n", "piece").join(firsts, ["key", "id", "tag", "start"]), "mixed-pieces")
+    # Most repeated pieces are copies throughout, so only the bytes of the others are written down.
+    firsts = distinct.join(sizes, "key").select("key", "first.*", "n", (F.col("size") > shard_bytes).alias("mark"))
+    mixed = written(_with_bytes(texts, firsts, min_length, "piece", bytes), "mixed-pieces")
     shard = F.pmod(F.xxhash64("key"), F.lit(total // shard_bytes + 1))
-    indexed = mixed.where(F.col("size") <= shard_bytes).withColumn("shard", shard).groupBy("shard").applyInArrow(_index_shard(min_length), PLACE)
-    return copies.unionByName(indexed).unionByName(_single_strings(mixed.where(F.col("size") > shard_bytes), min_length))
+    indexed = mixed.where("NOT mark").withColumn("shard", shard).groupBy("shard").applyInArrow(_index_shard(min_length), PLACE)
+    return copies.unionByName(indexed).unionByName(_single_strings(mixed.where("mark"), min_length))
 
 
 def _remove(min_length: int):

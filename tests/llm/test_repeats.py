@@ -77,3 +77,19 @@ def test_repeated_and_missing_ids(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_bytes_of_plain_copies_are_not_written_down(spark, monkeypatch):
+    text = " ".join(str(i * i) for i in range(900))
+    kept, written = [], repeats.written
+
+    def watched(df, name):
+        table = written(df, name)
+        if "piece" in table.columns:
+            kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "written", watched)
+    docs = spark.createDataFrame([(i, text) for i in range(20)], "doc_id int, text string")
+    assert sorted(len(r.kept) for r in repeats.remove_repeats(docs).collect()) == [0] * 19 + [len(text)]
+    assert kept == [0]
