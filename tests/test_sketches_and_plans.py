@@ -3,7 +3,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import cpu_mem, net_disk, samples, windows
+from fleetpulse.plans import cpu_mem, net_disk, samples, topics, windows
 from fleetpulse.sources.tables import table_path
 
 
@@ -79,6 +79,11 @@ def test_reports_stay_in_the_jvm_and_avoid_range_joins(spark, small_dir):
             assert node not in plan
 
 
+def test_fields_of_a_message_are_taken_out_together(spark, small_dir):
+    log = spark.read.parquet(table_path(small_dir, "topic_log"))
+    assert 1 <= _plan(topics.decode_messages(log)).count("variant_get(") <= 2
+
+
 def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
