@@ -1,4 +1,5 @@
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def test_reports_stay_in_the_jvm_and_avoid_range_joins(spark, small_dir):
             assert node not in plan
 
 
+def test_report_in_server_order_deals_out_its_cells_once(spark, small_dir):
+    plan = _plan(cpu_mem.cpu_mem_alerts(*cpu_mem._tables(spark, small_dir)))
+    assert not re.search(r"rangepartitioning\(server_id[^,)]*, window_start_sec", plan)
+
+
+def test_servers_are_dealt_out_whole_and_evenly(spark):
+    windows = spark.range(3000).select(F.when(F.col("id") < 2961, "s00").otherwise(F.format_string("s%02d", F.col("id") - 2960)).alias("server_id"), F.col("id").alias("window_start_sec"))
+    dealt = cpu_mem._in_server_order(windows, 4).withColumn("part", F.spark_partition_id())
+    servers = dealt.groupBy("part").agg(F.count_distinct("server_id").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r["n"] for r in servers) == 40 and sum(r["rows"] for r in servers) == 3000
+    assert max(r["n"] for r in servers) <= 20
+
+
 def test_fields_of_a_message_are_taken_out_together(spark, small_dir):
     log = spark.read.parquet(table_path(small_dir, "topic_log"))
     assert 1 <= _plan(topics.decode_messages(log)).count("variant_get(") <= 2
